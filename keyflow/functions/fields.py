@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Trailing commas; \z anchors at the very end, so a final newline is kept.
-_TRAILING_COMMAS = r",+\z"
-
 
 def split_fields(value: Column | str) -> Column:
-    """``array<string>`` of the comma-separated fields of ``value``."""
+    """``array<string>`` of the comma-separated fields of ``value``.
+
+    Trailing commas are trimmed (only commas at the very end; a final
+    newline is kept), then the text is cut at every comma.
+    """
     value = F.col(value) if isinstance(value, str) else value
-    return F.split(F.regexp_replace(value, _TRAILING_COMMAS, ""), ",", -1)
+    return F.split(F.rtrim(value, F.lit(",")), ",", -1)
 
 
 def field_at(fields: Column, index: int) -> Column:

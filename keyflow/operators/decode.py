@@ -64,24 +64,22 @@ def decode(
     ``keep`` names extra input columns to carry along (such as ``value``).
     """
     carried = [*POSITION, *[c for c in keep if c not in POSITION and c != "value"]]
-    names = [name for name, _ in layout]
     with_fields = messages.select(*carried, "value", split_fields("value").alias(_FIELDS))
-    typed = with_fields.select(
-        *carried,
-        "value",
-        F.size(_FIELDS).alias("_n"),
-        *[_parsed(field_at(F.col(_FIELDS), i), kind).alias(name) for i, (name, kind) in enumerate(layout)],
-    )
+    fields = F.col(_FIELDS)
+    typed = {name: _parsed(field_at(fields, i), kind) for i, (name, kind) in enumerate(layout)}
     reason = F.when(F.col("value").isNull(), F.lit("null value")).when(
-        F.col("_n") < len(layout), F.lit(f"fewer than {len(layout)} fields")
+        F.size(fields) < len(layout), F.lit(f"fewer than {len(layout)} fields")
     )
     for name, kind in layout:
         if kind != "text":
-            reason = reason.when(F.col(name).isNull(), F.lit(f"bad {name}"))
+            reason = reason.when(typed[name].isNull(), F.lit(f"bad {name}"))
         elif name in nonempty:
-            reason = reason.when(F.col(name) == "", F.lit(f"empty {name}"))
+            reason = reason.when(typed[name] == "", F.lit(f"empty {name}"))
+    record = F.struct(*[typed[name].alias(name) for name, _ in layout], reason.alias(REASON))
     raw = ["value"] if "value" in keep else []
-    return typed.select(*carried, *raw, *names, reason.alias(REASON))
+    # The one-row inline keeps later filters on the decoded fields above it,
+    # so each line is split and parsed once rather than once per reference.
+    return with_fields.select(*carried, *raw, F.inline(F.array(record)))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

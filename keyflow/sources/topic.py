@@ -85,9 +85,13 @@ def read_topic_stream(
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per message: redelivered copies count once.
 
-    Copies are equal in every column, so keeping any one of them is exact.
+    A redelivered copy has the same ``(msg_partition, msg_offset)`` and is
+    equal in every column, so a plain ``distinct`` is exact.  It runs as a
+    hash aggregation on the whole row with partial de-duplication before
+    the shuffle, which is cheaper than keeping the first row per id (that
+    needs a sort-based aggregation).
     """
-    return messages.dropDuplicates(list(MESSAGE_ID))
+    return messages.distinct()
 
 
 def publish(
