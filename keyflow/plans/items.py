@@ -407,7 +407,7 @@ def stream_items_upsert(
 ) -> DataFrame:
     """Stream the stock topic into the lifetime table from the stored rows; live rows at ``as_of``."""
     run = files.new_run_dir(spark, "stream-items")
-    table = initial_table(spark, f"{run}/table", ITEMS, _stored(spark, base_dir))
+    table = initial_table(spark, f"{run}/table", ITEMS, c.path_of(base_dir, c.STOCK_STATE))
     stream = read_topic_stream(spark, c.path_of(base_dir, c.STOCK_TOPIC), max_files_per_trigger=max_files_per_trigger)
     query = start_ingest(
         stream, table, f"{run}/checkpoint", Quarantine(f"{run}/quarantine"),

@@ -245,7 +245,7 @@ def stream_racks_insert(
 ) -> DataFrame:
     """Stream the stock topic into the rack table, starting from the stored rows."""
     run = files.new_run_dir(spark, "stream-racks")
-    table = initial_table(spark, f"{run}/table", RACKS, _stored(spark, base_dir))
+    table = initial_table(spark, f"{run}/table", RACKS, c.path_of(base_dir, c.RACK_STATE))
     stream = read_topic_stream(spark, c.path_of(base_dir, c.STOCK_TOPIC), max_files_per_trigger=max_files_per_trigger)
     query = start_ingest(
         stream, table, f"{run}/checkpoint", Quarantine(f"{run}/quarantine"),

@@ -204,7 +204,7 @@ def stream_visits_upsert(
 ) -> DataFrame:
     """Stream the visit topic into the per-user table, starting from the stored rows."""
     run = files.new_run_dir(spark, "stream-visits")
-    table = initial_table(spark, f"{run}/table", VISITS, _stored(spark, base_dir))
+    table = initial_table(spark, f"{run}/table", VISITS, c.path_of(base_dir, c.VISIT_STATE))
     stream = read_topic_stream(spark, c.path_of(base_dir, c.VISIT_TOPIC), max_files_per_trigger=max_files_per_trigger)
     query = start_ingest(
         stream,

@@ -51,6 +51,7 @@ class Commit:
     stream: str | None = None
     batch_id: int | None = None
     note: str | None = None
+    path: str | None = None
 
 
 class SnapshotTable:
@@ -82,6 +83,9 @@ class SnapshotTable:
         latest = self.latest()
         if latest is None:
             raise FileNotFoundError(f"no committed snapshot under {self.root}")
+        if latest.path is not None:
+            adopted = self.spark.read.parquet(latest.path).select(*self.spec.stored_columns)
+            return with_stored_order(adopted)
         return self.spark.read.parquet(self._snapshot_path(latest.version))
 
     def rows(self) -> DataFrame:
@@ -95,6 +99,20 @@ class SnapshotTable:
                 return commit.batch_id
         return -1
 
+    def adopt(self, path: str, note: str | None = None) -> Commit:
+        """Make existing stored rows at ``path`` the next version, without copying them.
+
+        The folder is only read, never changed; the next write makes a new
+        snapshot of its own.
+        """
+        latest = self.latest()
+        version = 0 if latest is None else latest.version + 1
+        commit = Commit(version=version, note=note, path=path)
+        files.write_text(
+            self.spark, f"{self.root}/{COMMITS}/{version:010d}.json", json.dumps(commit.__dict__)
+        )
+        return commit
+
     def commit(
         self, df: DataFrame, stream: str | None = None, batch_id: int | None = None, note: str | None = None
     ) -> Commit:

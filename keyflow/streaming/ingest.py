@@ -142,9 +142,14 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def initial_table(spark: SparkSession, root: str, spec: TableSpec, rows: DataFrame) -> SnapshotTable:
-    """A snapshot table under ``root`` holding ``rows``, unless one exists there."""
+def initial_table(spark: SparkSession, root: str, spec: TableSpec, stored_path: str) -> SnapshotTable:
+    """A snapshot table under ``root`` starting from the stored rows at ``stored_path``.
+
+    The stored folder is adopted as the first version rather than copied, so
+    starting a stream costs nothing in proportion to the table.  A table
+    already under ``root`` is resumed as it is.
+    """
     table = SnapshotTable(spark, root, spec)
     if table.latest() is None:
-        table.commit(rows, note="initial")
+        table.adopt(stored_path, note="stored rows")
     return table
