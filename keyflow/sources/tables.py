@@ -65,18 +65,32 @@ class SnapshotTable:
     def _snapshot_path(self, version: int) -> str:
         return f"{self.root}/snap-{version:010d}"
 
-    def commits(self) -> list[Commit]:
+    def _commit_names(self) -> list[str]:
         names = files.list_names(self.spark, f"{self.root}/{COMMITS}")
-        out = []
-        for name in names:
-            if name.endswith(".json"):
-                text = files.read_text(self.spark, f"{self.root}/{COMMITS}/{name}")
-                out.append(Commit(**json.loads(text)))
-        return sorted(out, key=lambda c: c.version)
+        return [n for n in names if n.endswith(".json")]
+
+    def _load(self, name: str) -> Commit:
+        return Commit(**json.loads(files.read_text(self.spark, f"{self.root}/{COMMITS}/{name}")))
+
+    def commits(self) -> list[Commit]:
+        """Every commit, oldest first."""
+        return [self._load(n) for n in self._commit_names()]
 
     def latest(self) -> Commit | None:
-        commits = self.commits()
-        return commits[-1] if commits else None
+        names = self._commit_names()
+        return self._load(names[-1]) if names else None
+
+    def last_batch(self, stream: str) -> int:
+        """The last micro-batch of ``stream`` applied to this table, or -1.
+
+        Reads commits from the newest back to the latest one of ``stream``,
+        which is usually the newest itself.
+        """
+        for name in reversed(self._commit_names()):
+            commit = self._load(name)
+            if commit.stream == stream and commit.batch_id is not None:
+                return commit.batch_id
+        return -1
 
     def read(self) -> DataFrame:
         """The current rows, with ``write_ts`` and ``write_order``."""
@@ -92,13 +106,6 @@ class SnapshotTable:
         """The current rows as readers see them: data columns and ``write_ts``."""
         return self.read().select(*self.spec.stored_columns)
 
-    def last_batch(self, stream: str) -> int:
-        """The last micro-batch of ``stream`` applied to this table, or -1."""
-        for commit in reversed(self.commits()):
-            if commit.stream == stream and commit.batch_id is not None:
-                return commit.batch_id
-        return -1
-
     def adopt(self, path: str, note: str | None = None) -> Commit:
         """Make existing stored rows at ``path`` the next version, without copying them.
 
