@@ -22,7 +22,15 @@ from keyflow.sources import files
 from keyflow.sources.tables import SnapshotTable
 from keyflow.sources.topic import distinct_messages, publish, read_topic, read_topic_stream
 from keyflow.spec import ITEMS
-from keyflow.streaming.ingest import Quarantine, initial_table, merge_items, run_until_caught_up, start_ingest
+from keyflow.streaming.ingest import (
+    IngestRun,
+    Quarantine,
+    initial_table,
+    merge_items,
+    run_until_caught_up,
+    start_ingest,
+    wait_if_bounded,
+)
 
 # The instant the stored table is read at: the start of the feed's week.
 STATE_AS_OF = "2026-03-02T00:00:00+00:00"
@@ -432,7 +440,7 @@ def run_items_job(
     trigger: dict | None = None,
     strict: bool = False,
     max_files_per_trigger: int | None = None,
-) -> SnapshotTable:
+) -> IngestRun:
     """The whole stock job; a rerun with the same ``run_dir`` resumes.
 
     Before ingestion, on the rows alive at ``start``, it reports three reads
@@ -460,21 +468,21 @@ def run_items_job(
         pruned = delete_where(pruned, F.col("item_brand_name") == delete_brand)
         pruned = delete_columns(pruned, ITEMS, _expired_of(null_brand), ["available_units"])
         table.commit(pruned, note="before ingestion")
+    trigger = trigger or {"availableNow": True}
     stream = read_topic_stream(spark, topic, max_files_per_trigger=max_files_per_trigger)
     query = start_ingest(
         stream, table, f"{run_dir}/checkpoint", Quarantine(f"{run_dir}/quarantine", strict=strict),
-        trigger or {"availableNow": True}, preview=True, merge=merge_items,
+        trigger, preview=True, merge=merge_items,
     )
-    if (trigger or {"availableNow": True}).get("availableNow"):
-        run_until_caught_up(query)
-    return table
+    wait_if_bounded(query, trigger)
+    return IngestRun(table, query)
 
 
 def items_job(spark: SparkSession, base_dir: str, as_of: str = INGEST_AS_OF) -> DataFrame:
     """Run the stock job over the stored table and the whole topic; live rows at ``as_of``."""
     run = files.new_run_dir(spark, "items-job")
-    table = run_items_job(spark, _stored(spark, base_dir), c.path_of(base_dir, c.STOCK_TOPIC), run)
-    return expire(table.rows(), ITEMS, as_of)
+    job = run_items_job(spark, _stored(spark, base_dir), c.path_of(base_dir, c.STOCK_TOPIC), run)
+    return expire(job.table.rows(), ITEMS, as_of)
 
 
 _JOB_PRUNED_SQL = (

@@ -22,7 +22,15 @@ from keyflow.sources import files
 from keyflow.sources.tables import SnapshotTable
 from keyflow.sources.topic import distinct_messages, read_topic_stream
 from keyflow.spec import RACKS
-from keyflow.streaming.ingest import Quarantine, initial_table, merge_racks, run_until_caught_up, start_ingest
+from keyflow.streaming.ingest import (
+    IngestRun,
+    Quarantine,
+    initial_table,
+    merge_racks,
+    run_until_caught_up,
+    start_ingest,
+    wait_if_bounded,
+)
 
 BRAND = "MIVENWYN"
 # The (brand, item) pairs read, and the rack looked up.
@@ -266,7 +274,7 @@ def run_racks_job(
     trigger: dict | None = None,
     strict: bool = False,
     max_files_per_trigger: int | None = None,
-) -> SnapshotTable:
+) -> IngestRun:
     """The whole rack job; a rerun with the same ``run_dir`` resumes.
 
     Before ingestion it reports the three reads (under ``run_dir/reports``),
@@ -294,20 +302,21 @@ def run_racks_job(
         pruned = delete_partition(pruned, RACKS, item_brand_name=DELETE_PAIR[0], item_name=DELETE_PAIR[1])
         pruned = delete_columns(pruned, RACKS, _pair(*NULL_PAIR), ["available_units"])
         table.commit(pruned, note="before ingestion")
+    trigger = trigger or {"availableNow": True}
     stream = read_topic_stream(spark, topic, max_files_per_trigger=max_files_per_trigger)
     query = start_ingest(
         stream, table, f"{run_dir}/checkpoint", Quarantine(f"{run_dir}/quarantine", strict=strict),
-        trigger or {"availableNow": True}, preview=True, merge=merge_racks,
+        trigger, preview=True, merge=merge_racks,
     )
-    if (trigger or {"availableNow": True}).get("availableNow"):
-        run_until_caught_up(query)
-    return table
+    wait_if_bounded(query, trigger)
+    return IngestRun(table, query)
 
 
 def racks_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the rack job over the stored table and the whole topic; return the table."""
     run = files.new_run_dir(spark, "racks-job")
-    return run_racks_job(spark, _stored(spark, base_dir), c.path_of(base_dir, c.STOCK_TOPIC), run).rows()
+    job = run_racks_job(spark, _stored(spark, base_dir), c.path_of(base_dir, c.STOCK_TOPIC), run)
+    return job.table.rows()
 
 
 _JOB_PRUNED_SQL = _sql_nulled_pair(

@@ -108,6 +108,8 @@ def stream_preview_batches(
             .start()
         )
         query.awaitTermination()
+    if not files.exists(spark, f"{run}/preview"):
+        return spark.createDataFrame([], PREVIEW_SCHEMA)
     return spark.read.schema(PREVIEW_SCHEMA).parquet(f"{run}/preview/*")
 
 

@@ -21,7 +21,15 @@ from keyflow.sources import files
 from keyflow.sources.tables import SnapshotTable
 from keyflow.sources.topic import distinct_messages, publish, read_topic, read_topic_stream
 from keyflow.spec import VISITS
-from keyflow.streaming.ingest import Quarantine, initial_table, merge_visits, run_until_caught_up, start_ingest
+from keyflow.streaming.ingest import (
+    IngestRun,
+    Quarantine,
+    initial_table,
+    merge_visits,
+    run_until_caught_up,
+    start_ingest,
+    wait_if_bounded,
+)
 
 # The user whose last visit is read, and the user whose row is deleted.
 READ_USER = "usr_efa80ca6c0462d5c"
@@ -231,7 +239,7 @@ def run_visits_job(
     trigger: dict | None = None,
     strict: bool = False,
     max_files_per_trigger: int | None = None,
-) -> SnapshotTable:
+) -> IngestRun:
     """The whole visit job; a rerun with the same ``run_dir`` resumes.
 
     Before ingestion it reports ``read_user``'s site and IP (written under
@@ -245,26 +253,26 @@ def run_visits_job(
         report.write.mode("overwrite").parquet(f"{run_dir}/reports/user_last_visit")
         pruned = delete_where(stored_rows, F.col("user_id") == delete_user)
         table.commit(pruned, note="before ingestion")
+    trigger = trigger or {"availableNow": True}
     stream = read_topic_stream(spark, topic, max_files_per_trigger=max_files_per_trigger)
     query = start_ingest(
         stream,
         table,
         f"{run_dir}/checkpoint",
         Quarantine(f"{run_dir}/quarantine", strict=strict),
-        trigger or {"availableNow": True},
+        trigger,
         preview=True,
         merge=merge_visits,
     )
-    if (trigger or {"availableNow": True}).get("availableNow"):
-        run_until_caught_up(query)
-    return table
+    wait_if_bounded(query, trigger)
+    return IngestRun(table, query)
 
 
 def visits_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the visit job over the stored table and the whole topic; return the table."""
     run = files.new_run_dir(spark, "visits-job")
-    table = run_visits_job(spark, _stored(spark, base_dir), c.path_of(base_dir, c.VISIT_TOPIC), run)
-    return table.rows()
+    job = run_visits_job(spark, _stored(spark, base_dir), c.path_of(base_dir, c.VISIT_TOPIC), run)
+    return job.table.rows()
 
 
 VISITS_JOB_SQL = _sql_upsert(

@@ -135,6 +135,20 @@ def start_ingest(
     )
 
 
+@dataclass
+class IngestRun:
+    """A started ingest: the table it writes and its streaming query."""
+
+    table: SnapshotTable
+    query: StreamingQuery
+
+
+def wait_if_bounded(query: StreamingQuery, trigger: dict) -> None:
+    """Block until an ``availableNow`` stream has caught up; leave other triggers running."""
+    if trigger.get("availableNow") or trigger.get("once"):
+        run_until_caught_up(query)
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Block until an ``availableNow`` stream stops; re-raise its failure."""
     query.awaitTermination()
