@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyflow.operators import decode as dec
 from keyflow.operators.decode import split_messages
 from keyflow.operators.deletes import delete_where
 from keyflow.operators.monitor import partition_summary
@@ -113,6 +114,40 @@ def stream_preview_batches(
     return spark.read.schema(PREVIEW_SCHEMA).parquet(f"{run}/preview/*")
 
 
+def _reject_counts(rejects: DataFrame, topic: str) -> DataFrame:
+    return rejects.groupBy("msg_partition", dec.REASON).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+    ).select(F.lit(topic).alias("topic"), "msg_partition", dec.REASON, "messages", "first_offset", "last_offset")
+
+
+def reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic, partition and reason: how many distinct messages fail to decode, and where.
+
+    Feed-quality monitoring beside the partition summary: a new reason, or a
+    jump in a count, points at a producer change.
+    """
+    visits = dec.rejected(dec.decode_visits(distinct_messages(c.messages(spark, base_dir, c.VISIT_TOPIC))))
+    stock = dec.rejected(dec.decode_items(distinct_messages(c.messages(spark, base_dir, c.STOCK_TOPIC))))
+    return _reject_counts(visits, c.VISIT_TOPIC).unionByName(_reject_counts(stock, c.STOCK_TOPIC))
+
+
+def _sql_reject_counts(topic: str, decoded_sql: str) -> str:
+    return (
+        f"SELECT '{topic}' AS topic, msg_partition, reason, count(*) AS messages, "
+        f"min(msg_offset) AS first_offset, max(msg_offset) AS last_offset "
+        f"FROM {decoded_sql} WHERE reason IS NOT NULL GROUP BY msg_partition, reason"
+    )
+
+
+REJECT_SUMMARY_SQL = (
+    _sql_reject_counts(c.VISIT_TOPIC, c.DECODED_VISITS_SQL)
+    + " UNION ALL "
+    + _sql_reject_counts(c.STOCK_TOPIC, c.DECODED_ITEMS_SQL)
+)
+
+
 # General predicate delete, shown on the rack table: expired goods on
 # racks 0 to 4 with fewer than 50 units go.
 DELETE_WHERE_CONDITION = "expired AND rack_number < 5 AND available_units < 50"

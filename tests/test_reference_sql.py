@@ -24,6 +24,7 @@ PAIRS = [
     (topics.split_visit_fields, topics.SPLIT_VISIT_FIELDS_SQL),
     (topics.split_stock_fields, topics.SPLIT_STOCK_FIELDS_SQL),
     (topics.topic_partition_summary, topics.TOPIC_PARTITION_SUMMARY_SQL),
+    (topics.reject_summary, topics.REJECT_SUMMARY_SQL),
     (topics.delete_where_query, topics.DELETE_WHERE_SQL),
     (visits.decode_visits, visits.DECODE_VISITS_SQL),
     (visits.visit_rejects, visits.VISIT_REJECTS_SQL),
