@@ -51,9 +51,8 @@ def visit_changes(messages: DataFrame, quarantine: Quarantine, batch_id: int | N
 def item_changes(
     messages: DataFrame, spec: TableSpec, quarantine: Quarantine, batch_id: int | None = None
 ) -> DataFrame:
-    decoded = dec.decode_items(messages, keep=("value",))
-    if spec.ascii_columns or len(spec.partition_key) == 1:
-        decoded = conform(decoded, spec)
+    """Stamped rows of the stock messages a stock table accepts (decoding and table rules)."""
+    decoded = conform(dec.decode_items(messages, keep=("value",)), spec)
     return stamp_messages(quarantine.handle(decoded, batch_id), spec)
 
 
