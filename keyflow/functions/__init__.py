@@ -9,7 +9,7 @@ from keyflow.functions.parse import (
     parse_int,
     parse_smallint,
 )
-from keyflow.functions.render import render
+from keyflow.functions.render import epoch_millis, render
 
 __all__ = [
     "field_at",
@@ -21,4 +21,5 @@ __all__ = [
     "parse_int",
     "parse_smallint",
     "render",
+    "epoch_millis",
 ]

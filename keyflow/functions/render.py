@@ -9,7 +9,13 @@ included), which the parsers in :mod:`keyflow.functions.parse` accept.
 from __future__ import annotations
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def render(value: Column) -> Column:
     return value.cast("string")
+
+
+def epoch_millis(ts: Column) -> Column:
+    """Milliseconds since 1970-01-01 UTC of a timestamp, as a visit's ``time`` field holds."""
+    return F.unix_millis(ts)

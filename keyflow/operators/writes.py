@@ -34,6 +34,26 @@ def to_instant(value: datetime | str) -> datetime:
     return value
 
 
+def hold_to_types(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Cast rows to the table's declared types, with ``reason`` for values that do not fit.
+
+    For rows that do not come from the decoder (another table, a file): each
+    data column is cast to its declared type; a non-null value the type
+    cannot hold (an ``int`` over the ``smallint`` range, text that is not a
+    number) gets a reason instead of being silently nulled.  Columns beyond
+    the spec's are carried unchanged.
+    """
+    cast = {c: F.col(c).try_cast(spec.type_of(c)) for c in spec.columns}
+    reason = None
+    for c in spec.columns:
+        bad = F.col(c).isNotNull() & cast[c].isNull()
+        reason = F.when(bad, F.lit(f"bad {c}")) if reason is None else reason.when(bad, F.lit(f"bad {c}"))
+    if REASON in rows.columns:
+        reason = F.coalesce(F.col(REASON), reason)
+    extra = [c for c in rows.columns if c not in spec.columns and c != REASON]
+    return rows.select(*[cast[c].alias(c) for c in spec.columns], *extra, reason.alias(REASON))
+
+
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Add ``reason`` for rows the table refuses: null or empty key, non-ASCII text.
 

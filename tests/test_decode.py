@@ -147,3 +147,25 @@ def test_item_round_trip_floats(spark):
     for r in back:
         assert r["item_price"] == r["p0"]
         assert r["available_units"] == r["u0"] or (r["u0"] != r["u0"] and r["available_units"] != r["available_units"])
+
+
+def test_hold_to_types_flags_values_that_do_not_fit(spark):
+    from keyflow.operators.writes import hold_to_types
+    from keyflow.spec import RACKS
+
+    rows = spark.createDataFrame(
+        [("B", "n", 3, 5.0, True, 1.5), ("B", "n", 40000, 5.0, True, 1.5), ("B", "n", None, 5.0, True, 1.5)],
+        "item_brand_name string, item_name string, rack_number int, available_units double, "
+        "expired boolean, item_price double",
+    )
+    held = hold_to_types(rows, RACKS).collect()
+    assert [r["reason"] for r in held] == [None, "bad rack_number", None]
+    assert dict(hold_to_types(rows, RACKS).dtypes)["rack_number"] == "smallint"
+
+
+def test_epoch_millis(spark):
+    from keyflow.functions import epoch_millis
+    from tests.conftest import at
+
+    df = spark.createDataFrame([(at(1),)], "ts timestamp")
+    assert df.select(epoch_millis(F.col("ts"))).collect()[0][0] == 1000
