@@ -78,7 +78,7 @@ def decode(
     record = F.struct(*[typed[name].alias(name) for name, _ in layout], reason.alias(REASON))
     raw = ["value"] if "value" in keep else []
     # The one-row inline keeps later filters on the decoded fields above it,
-    # so each line is split and parsed once rather than once per reference.
+    # so each line is split and parsed once rather than once per use.
     return with_fields.select(*carried, *raw, F.inline(F.array(record)))
 
 

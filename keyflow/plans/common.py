@@ -1,4 +1,4 @@
-"""Loading the inputs of the ready-made jobs, and DuckDB reference fragments."""
+"""Loading the inputs of the ready-made jobs, and fragments of their DuckDB expected-result SQL."""
 
 from __future__ import annotations
 
@@ -56,8 +56,8 @@ def visible(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*spec.columns, WRITE_TS)
 
 
-# --- DuckDB reference fragments -------------------------------------------
-# Decoding written out in DuckDB's SQL, used by the reference queries of the
+# --- DuckDB expected-result fragments --------------------------------------
+# Decoding written out in DuckDB's SQL, used by the expected-result queries of the
 # jobs below: split at commas after trailing commas, fields by position,
 # strict number patterns.
 

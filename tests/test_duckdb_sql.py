@@ -1,4 +1,4 @@
-"""Every ready-made job against its DuckDB reference query, as multisets of rows.
+"""Every ready-made job against its DuckDB expected-result query, as multisets of rows.
 
 Runs on the smallest scale and on the copy with nulls, repeated rows and
 repeated keys.  Floats are compared at 32-bit precision and timestamps as
@@ -110,7 +110,7 @@ def scale(request):
 
 
 @pytest.mark.parametrize("query,sql", PAIRS, ids=[q.__name__ for q, _ in PAIRS])
-def test_matches_reference(spark, scale, query, sql):
+def test_matches_duckdb(spark, scale, query, sql):
     base, con = scale
     df = query(spark, base)
     expected = con.sql(sql)
