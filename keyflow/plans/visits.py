@@ -33,7 +33,7 @@ from keyflow.streaming.ingest import (
 
 # The user whose last visit is read, and the user whose row is deleted.
 READ_USER = "usr_efa80ca6c0462d5c"
-DELETE_USER = "usr_33aa3275ae4c67ed"
+DELETE_USER = "usr_003e8e91da6be4a6"
 
 VISIT_COLUMNS = ["msg_partition", "msg_offset", "msg_ts", "event_id", "time", "site", "ip", "user_id"]
 
