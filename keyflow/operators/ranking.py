@@ -7,6 +7,12 @@ a large group is spread over many consecutive ranges.  Each row is numbered
 within its (range, group) piece, which is bounded by the range size, and the
 row counts of the earlier pieces of its group are added.  The piece counts
 form a small table (at most ranges + groups rows).
+
+The range-partitioned rows are checkpointed once (written to the session's
+checkpoint folder) and both the numbering and the counting read that copy:
+range boundaries come from sampling, and two separate evaluations of a
+shuffled input need not sample the same rows, so they could disagree on
+which range a row falls in.
 """
 
 from __future__ import annotations
@@ -14,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.sources import files
+
 _PIECE = "_piece"
 _LOCAL = "_local"
 _COUNT = "_count"
@@ -35,9 +43,12 @@ def number_within_groups(
     spark = df.sparkSession
     if ranges is None:
         ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # An explicit range count is kept as is by adaptive execution, so the
-    # piece ids of both branches below agree.
-    pieces = df.repartitionByRange(ranges, *group, *order).withColumn(_PIECE, F.spark_partition_id())
+    files.work_root(spark)
+    pieces = (
+        df.repartitionByRange(ranges, *group, *order)
+        .withColumn(_PIECE, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     local = pieces.withColumn(
         _LOCAL, F.row_number().over(Window.partitionBy(_PIECE, *group).orderBy(*order))
     )
