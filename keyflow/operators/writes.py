@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.decode import REASON
 from keyflow.spec import WRITE_ORDER, WRITE_ORDER_TYPE, WRITE_TS, TableSpec
-from keyflow.sources.tables import with_stored_order
+from keyflow.sources.tables import bucket_keys, normalize_keys, with_bucket_keys, with_stored_order
 
 ASCII_ONLY = r"\A[\x00-\x7F]+\z"
 
@@ -78,15 +78,6 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.withColumn(REASON, reason)
 
 
-def normalize_keys(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Treat ``-0.0`` and ``0.0`` in floating-point key columns as one key."""
-    fixes = {
-        c: F.when(F.col(c) == 0, F.lit(0.0).cast(spec.type_of(c))).otherwise(F.col(c))
-        for c in spec.float_key_columns()
-    }
-    return df.withColumns(fixes) if fixes else df
-
-
 def stamp_messages(decoded: DataFrame, spec: TableSpec) -> DataFrame:
     """Table rows from decoded messages, written at the message's time and place."""
     order = F.struct(
@@ -126,6 +117,42 @@ def insert_if_absent(current: DataFrame, changes: DataFrame, spec: TableSpec) ->
     return _merge(current, changes, spec, F.min)
 
 
+def merge_batch(current: DataFrame, changes: DataFrame, spec: TableSpec, last: bool = True) -> DataFrame:
+    """Merge a micro-batch into a table: last write wins (``last``) or first write wins.
+
+    The result carries the table's bucket-key columns (see
+    :func:`keyflow.sources.tables.bucket_keys`) beside its stored columns.
+
+    Gives the same rows as :func:`upsert` / :func:`insert_if_absent`, but is
+    shaped for a small batch and a large table: the batch is reduced to one
+    row per key (its only shuffle), then joined to the table on the primary
+    key.  When the table is bucketed by its primary key (see
+    :class:`keyflow.sources.tables.SnapshotTable`), the join reads it bucket
+    by bucket and the table itself is not shuffled.
+    """
+    keys = bucket_keys(spec)
+    cols = [*spec.stored_columns, WRITE_ORDER]
+    extra = [k for k in keys if k not in cols]
+    rest = [c for c in cols if c not in keys]
+    pick = F.max if last else F.min
+    stamped = normalize_keys(with_stored_order(changes).select(*cols), spec)
+    reduced = (
+        with_bucket_keys(stamped, spec)
+        .groupBy(*keys)
+        .agg(pick(F.struct(F.col(WRITE_ORDER).alias("_o"), *[F.col(c) for c in rest])).alias("_n"))
+    )
+    table = with_bucket_keys(with_stored_order(current), spec).select(*cols, *extra)
+    joined = table.alias("_c").join(reduced.alias("_r"), keys, "full_outer")
+    new_order, old_order = F.col("_r._n._o"), F.col(f"_c.{WRITE_ORDER}")
+    better = new_order > old_order if last else new_order < old_order
+    take_new = F.col("_r._n").isNotNull() & (old_order.isNull() | better)
+    merged = joined.select(
+        *keys, *[F.when(take_new, F.col(f"_r._n.{c}")).otherwise(F.col(f"_c.{c}")).alias(c) for c in rest]
+    )
+    # Stored rows adopted as they were may still hold -0.0 in a key column.
+    return normalize_keys(merged, spec).select(*cols, *extra)
+
+
 def lifetime_filter(spec: TableSpec, as_of: datetime | str) -> Column:
     """True for rows alive at ``as_of``: ``write_ts + ttl > as_of``."""
     if spec.ttl_seconds is None:

@@ -19,7 +19,6 @@ from keyflow.operators.reads import clustering_rank, first_n_per_partition, look
 from keyflow.operators.writes import conform, expire, stamp_messages, upsert
 from keyflow.plans import common as c
 from keyflow.sources import files
-from keyflow.sources.tables import SnapshotTable
 from keyflow.sources.topic import distinct_messages, publish, read_topic, read_topic_stream
 from keyflow.spec import ITEMS
 from keyflow.streaming.ingest import (
@@ -29,6 +28,7 @@ from keyflow.streaming.ingest import (
     merge_items,
     run_until_caught_up,
     start_ingest,
+    stream_table,
     wait_if_bounded,
 )
 
@@ -449,7 +449,7 @@ def run_items_job(
     ``null_brand``'s expired goods.  Then it streams the topic in,
     last write wins, refusing empty and non-ASCII brands.
     """
-    table = SnapshotTable(spark, f"{run_dir}/table", ITEMS)
+    table = stream_table(spark, f"{run_dir}/table", ITEMS)
     if table.latest() is None:
         live = expire(stored_rows, ITEMS, start)
         reports = {

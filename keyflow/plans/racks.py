@@ -19,7 +19,6 @@ from keyflow.operators.reads import bounded_clustering_rank, lookup, read
 from keyflow.operators.writes import insert_if_absent, stamp_messages
 from keyflow.plans import common as c
 from keyflow.sources import files
-from keyflow.sources.tables import SnapshotTable
 from keyflow.sources.topic import distinct_messages, read_topic_stream
 from keyflow.spec import RACKS
 from keyflow.streaming.ingest import (
@@ -29,6 +28,7 @@ from keyflow.streaming.ingest import (
     merge_racks,
     run_until_caught_up,
     start_ingest,
+    stream_table,
     wait_if_bounded,
 )
 
@@ -282,7 +282,7 @@ def run_racks_job(
     nulls the units of a third.  Then it streams the topic in,
     first write wins.
     """
-    table = SnapshotTable(spark, f"{run_dir}/table", RACKS)
+    table = stream_table(spark, f"{run_dir}/table", RACKS)
     if table.latest() is None:
         reports = {
             "rack_pair_items": read(

@@ -18,7 +18,6 @@ from keyflow.operators.reads import read
 from keyflow.operators.writes import stamp_messages, upsert
 from keyflow.plans import common as c
 from keyflow.sources import files
-from keyflow.sources.tables import SnapshotTable
 from keyflow.sources.topic import distinct_messages, publish, read_topic, read_topic_stream
 from keyflow.spec import VISITS
 from keyflow.streaming.ingest import (
@@ -28,6 +27,7 @@ from keyflow.streaming.ingest import (
     merge_visits,
     run_until_caught_up,
     start_ingest,
+    stream_table,
     wait_if_bounded,
 )
 
@@ -247,7 +247,7 @@ def run_visits_job(
     streams the topic into the table until caught up (or every 5 seconds
     with a processing-time trigger).
     """
-    table = SnapshotTable(spark, f"{run_dir}/table", VISITS)
+    table = stream_table(spark, f"{run_dir}/table", VISITS)
     if table.latest() is None:
         report = read(stored_rows, VISITS, columns=["site", "ip"], where=F.col("user_id") == read_user)
         report.write.mode("overwrite").parquet(f"{run_dir}/reports/user_last_visit")

@@ -4,18 +4,26 @@ Parquet files cannot be updated in place, so every change writes a new
 snapshot of the whole table (``snap-<version>``) and then records a small
 commit file (``_commits/<version>.json``).  Readers load the highest
 committed version; a snapshot without its commit file is ignored, so a
-failed write is never visible.  The commit file also records which stream
+failed write is never visible.
+
+A table may be kept bucketed by its primary key.  Its snapshots are then
+written with ``bucketBy`` and registered in the session catalog, so that
+Spark knows every row's bucket; merging a micro-batch into such a table
+joins the batch against it bucket by bucket, and only the batch moves
+across the network.  The commit file also records which stream
 and micro-batch produced the snapshot, which lets a restarted stream skip
 batches it has already applied.  One writer per table is assumed.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyflow.sources import files
 from keyflow.spec import WRITE_ORDER, WRITE_ORDER_TYPE, WRITE_TS, TableSpec
@@ -23,6 +31,40 @@ from keyflow.spec import WRITE_ORDER, WRITE_ORDER_TYPE, WRITE_TS, TableSpec
 COMMITS = "_commits"
 
 
+KEY_TEXT_PREFIX = "_key_"
+
+
+def normalize_keys(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Treat ``-0.0`` and ``0.0`` in floating-point key columns as one key."""
+    fixes = {
+        c: F.when(F.col(c) == 0, F.lit(0.0).cast(spec.type_of(c))).otherwise(F.col(c))
+        for c in spec.float_key_columns()
+    }
+    return df.withColumns(fixes) if fixes else df
+
+
+def bucket_keys(spec: TableSpec) -> list[str]:
+    """Columns a table is bucketed and joined on: its primary key, with each
+    floating-point column replaced by its exact text.
+
+    Spark normalises floating-point join keys with an expression, which hides
+    a bucketed layout on the raw column; the text of a normalised float is
+    an exact stand-in that needs no such step.
+    """
+    floats = set(spec.float_key_columns())
+    return [f"{KEY_TEXT_PREFIX}{c}" if c in floats else c for c in spec.primary_key]
+
+
+def with_bucket_keys(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add the text twins of floating-point key columns, unless present."""
+    fixes = {
+        f"{KEY_TEXT_PREFIX}{c}": F.when(F.col(c) == 0, F.lit("0.0")).otherwise(F.col(c).cast("string"))
+        for c in spec.float_key_columns()
+        if f"{KEY_TEXT_PREFIX}{c}" not in df.columns
+    }
+    return df.withColumns(fixes) if fixes else df
+
+
 def load_stored_rows(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Read a table as earlier runs stored it: data columns plus ``write_ts``.
 
@@ -52,15 +94,41 @@ class Commit:
     batch_id: int | None = None
     note: str | None = None
     path: str | None = None
+    buckets: int | None = None
 
 
 class SnapshotTable:
     """A keyed table kept as committed Parquet snapshots under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.spec = spec
+        self.buckets = buckets
+
+    def _catalog_name(self, version: int) -> str:
+        digest = hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:16]
+        return f"keyflow_{digest}_v{version:010d}"
+
+    def _extra_keys(self) -> list[str]:
+        return [k for k in bucket_keys(self.spec) if k not in self.spec.columns]
+
+    def _columns_ddl(self) -> str:
+        fields = [*self.spec.schema.fields, T.StructField(WRITE_TS, T.TimestampType())]
+        fields.append(T.StructField(WRITE_ORDER, WRITE_ORDER_TYPE))
+        fields.extend(T.StructField(k, T.StringType()) for k in self._extra_keys())
+        return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+
+    def _bucketed(self, commit: Commit) -> DataFrame:
+        """A bucketed snapshot, registered in this session's catalog if need be."""
+        name = self._catalog_name(commit.version)
+        keys = ", ".join(f"`{c}`" for c in bucket_keys(self.spec))
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({self._columns_ddl()}) USING parquet "
+            f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {commit.buckets} BUCKETS "
+            f"LOCATION '{self._snapshot_path(commit.version)}'"
+        )
+        return self.spark.table(name)
 
     def _snapshot_path(self, version: int) -> str:
         return f"{self.root}/snap-{version:010d}"
@@ -100,6 +168,8 @@ class SnapshotTable:
         if latest.path is not None:
             adopted = self.spark.read.parquet(latest.path).select(*self.spec.stored_columns)
             return with_stored_order(adopted)
+        if latest.buckets:
+            return self._bucketed(latest)
         return self.spark.read.parquet(self._snapshot_path(latest.version))
 
     def rows(self) -> DataFrame:
@@ -126,10 +196,25 @@ class SnapshotTable:
         """Write ``df`` as the next snapshot and record its commit."""
         latest = self.latest()
         version = 0 if latest is None else latest.version + 1
-        df = with_stored_order(df).select(*self.spec.stored_columns, WRITE_ORDER)
-        df = df.sortWithinPartitions(*self.spec.primary_key)
-        df.write.mode("overwrite").parquet(self._snapshot_path(version))
-        commit = Commit(version=version, stream=stream, batch_id=batch_id, note=note)
+        df = with_stored_order(df)
+        if self.buckets:
+            # Rows merged into a bucketed table arrive partitioned by these
+            # keys, so each task writes one file for its one bucket.
+            keys = bucket_keys(self.spec)
+            df = with_bucket_keys(df, self.spec).select(*self.spec.stored_columns, WRITE_ORDER, *self._extra_keys())
+            (
+                df.write.mode("overwrite")
+                .bucketBy(self.buckets, *keys)
+                .sortBy(*keys)
+                .option("path", self._snapshot_path(version))
+                .saveAsTable(self._catalog_name(version))
+            )
+        else:
+            df = df.select(*self.spec.stored_columns, WRITE_ORDER)
+            df.sortWithinPartitions(*self.spec.primary_key).write.mode("overwrite").parquet(
+                self._snapshot_path(version)
+            )
+        commit = Commit(version=version, stream=stream, batch_id=batch_id, note=note, buckets=self.buckets)
         files.write_text(
             self.spark, f"{self.root}/{COMMITS}/{version:010d}.json", json.dumps(commit.__dict__)
         )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.operators import decode as dec
-from keyflow.operators.writes import conform, insert_if_absent, stamp_messages, upsert
+from keyflow.operators.writes import conform, merge_batch, stamp_messages
 from keyflow.sources.tables import SnapshotTable
 from keyflow.spec import ITEMS, RACKS, VISITS, TableSpec
 
@@ -57,15 +57,15 @@ def item_changes(
 
 
 def merge_visits(current: DataFrame, messages: DataFrame, quarantine: Quarantine, batch_id=None) -> DataFrame:
-    return upsert(current, visit_changes(messages, quarantine, batch_id), VISITS)
+    return merge_batch(current, visit_changes(messages, quarantine, batch_id), VISITS, last=True)
 
 
 def merge_items(current: DataFrame, messages: DataFrame, quarantine: Quarantine, batch_id=None) -> DataFrame:
-    return upsert(current, item_changes(messages, ITEMS, quarantine, batch_id), ITEMS)
+    return merge_batch(current, item_changes(messages, ITEMS, quarantine, batch_id), ITEMS, last=True)
 
 
 def merge_racks(current: DataFrame, messages: DataFrame, quarantine: Quarantine, batch_id=None) -> DataFrame:
-    return insert_if_absent(current, item_changes(messages, RACKS, quarantine, batch_id), RACKS)
+    return merge_batch(current, item_changes(messages, RACKS, quarantine, batch_id), RACKS, last=False)
 
 
 MERGES = {VISITS.name: merge_visits, ITEMS.name: merge_items, RACKS.name: merge_racks}
@@ -155,6 +155,17 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def stream_buckets(spark: SparkSession) -> int:
+    """Bucket count for tables that streams merge into: one per shuffle partition,
+    so a reduced micro-batch lines up with the table's buckets without a re-shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def stream_table(spark: SparkSession, root: str, spec: TableSpec) -> SnapshotTable:
+    """A snapshot table for a stream to merge into, bucketed by primary key."""
+    return SnapshotTable(spark, root, spec, buckets=stream_buckets(spark))
+
+
 def initial_table(spark: SparkSession, root: str, spec: TableSpec, stored_path: str) -> SnapshotTable:
     """A snapshot table under ``root`` starting from the stored rows at ``stored_path``.
 
@@ -162,7 +173,7 @@ def initial_table(spark: SparkSession, root: str, spec: TableSpec, stored_path:
     starting a stream costs nothing in proportion to the table.  A table
     already under ``root`` is resumed as it is.
     """
-    table = SnapshotTable(spark, root, spec)
+    table = stream_table(spark, root, spec)
     if table.latest() is None:
         table.adopt(stored_path, note="stored rows")
     return table

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators import decode as dec
 from keyflow.operators.deletes import delete_columns, delete_partition
-from keyflow.operators.writes import expire, insert_if_absent, stamp_messages, upsert
+from keyflow.operators.writes import expire, insert_if_absent, merge_batch, stamp_messages, upsert
 from keyflow.spec import ITEMS, RACKS, VISITS
 from tests.conftest import EPOCH, at, topic_rows
 
@@ -138,3 +138,22 @@ def test_redelivered_copies_count_once(spark):
     t = upsert(_items(spark, []).limit(0), _items(spark, lines), ITEMS)
     assert [r["available_units"] for r in t.collect()] == [7.0]
     assert t.where(F.col("item_name") == "n").count() == 1
+
+
+@given(st.lists(message, max_size=20), st.lists(message, max_size=20), st.booleans())
+def test_batch_merge_equals_aggregate_merge(spark, first, second, last):
+    first, second = _dedup_by_id(first), _dedup_by_id(second)
+    second = [m for m in second if (m[0], m[1]) not in {(f[0], f[1]) for f in first}]
+    changes = lambda ms: stamp_messages(dec.accepted(dec.decode_visits(_visits_df(spark, ms))), VISITS)
+    stored = _stored(spark, {"a": "old", "z": "keep"})
+    whole = upsert if last else insert_if_absent
+    expected = whole(stored, changes(first + second), VISITS)
+    stepwise = merge_batch(merge_batch(stored, changes(first), VISITS, last), changes(second), VISITS, last)
+    assert _table(stepwise) == _table(expected)
+
+
+def test_batch_merge_folds_zero_signs(spark):
+    t = merge_batch(_items(spark, []).limit(0), _items(spark, ["0|0|B,n,-0.0,5.0,true,1"]), ITEMS)
+    t = merge_batch(t, _items(spark, ["1|1|B,n,0.0,6.0,true,1"]), ITEMS)
+    rows = t.collect()
+    assert len(rows) == 1 and rows[0]["available_units"] == 6.0 and str(rows[0]["item_price"]) == "0.0"

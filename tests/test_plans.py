@@ -50,3 +50,18 @@ def test_per_brand_limit_is_bounded_per_task(spark, base):
 def test_no_python_evaluation(spark, base, query):
     plan = _plan(query(spark, base))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+@pytest.mark.parametrize("which", ["visits", "items"])
+def test_batch_merge_does_not_shuffle_a_bucketed_table(spark, base, tmp_path, which):
+    from keyflow.sources.tables import SnapshotTable
+    from keyflow.operators.writes import merge_batch
+    from keyflow.spec import ITEMS, VISITS
+
+    spec, module = (VISITS, visits) if which == "visits" else (ITEMS, items)
+    table = SnapshotTable(spark, str(tmp_path / "t"), spec, buckets=8)
+    table.commit(module._stored(spark, base))
+    plan = _plan(merge_batch(table.read(), module._changes(spark, base), spec))
+    assert "Bucketed: true" in plan
+    # The only shuffle is the batch's own reduction by key.
+    assert plan.count("Exchange") == 1
