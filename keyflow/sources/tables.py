@@ -119,6 +119,16 @@ class SnapshotTable:
         fields.extend(T.StructField(k, T.StringType()) for k in self._extra_keys())
         return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
 
+    def _forget(self, version: int) -> None:
+        """Drop an older version's catalog entry; its files stay where they are.
+
+        Only external entries (those naming a location) are dropped, and
+        dropping those never touches the data.
+        """
+        name = self._catalog_name(version)
+        if self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {name}")
+
     def _bucketed(self, commit: Commit) -> DataFrame:
         """A bucketed snapshot, registered in this session's catalog if need be."""
         name = self._catalog_name(commit.version)
@@ -215,6 +225,8 @@ class SnapshotTable:
                 self._snapshot_path(version)
             )
         commit = Commit(version=version, stream=stream, batch_id=batch_id, note=note, buckets=self.buckets)
+        if latest is not None and latest.buckets:
+            self._forget(latest.version)
         files.write_text(
             self.spark, f"{self.root}/{COMMITS}/{version:010d}.json", json.dumps(commit.__dict__)
         )

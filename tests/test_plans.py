@@ -65,3 +65,20 @@ def test_batch_merge_does_not_shuffle_a_bucketed_table(spark, base, tmp_path, wh
     assert "Bucketed: true" in plan
     # The only shuffle is the batch's own reduction by key.
     assert plan.count("Exchange") == 1
+
+
+def test_bucketed_table_is_registered_again_in_a_new_catalog(spark, base, tmp_path):
+    from keyflow.operators.writes import merge_batch
+    from keyflow.sources.tables import SnapshotTable
+    from keyflow.spec import VISITS
+
+    table = SnapshotTable(spark, str(tmp_path / "t"), VISITS, buckets=8)
+    first = table.commit(visits._stored(spark, base))
+    table.commit(table.read())
+    # The older entry was dropped from the catalog; its files remain readable.
+    assert not spark.catalog.tableExists(table._catalog_name(first.version))
+    latest = table.latest()
+    spark.sql(f"DROP TABLE {table._catalog_name(latest.version)}")
+    plan = _plan(merge_batch(table.read(), visits._changes(spark, base), VISITS))
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+    assert table.rows().count() == visits._stored(spark, base).count()
