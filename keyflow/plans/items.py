@@ -9,6 +9,8 @@ only, and a predicate that is null for a row never matches it.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -433,7 +435,7 @@ def run_items_job(
     stored_rows: DataFrame,
     topic: str,
     run_dir: str,
-    start: str = STATE_AS_OF,
+    start: datetime | str | None = None,
     brand: str = BRAND,
     delete_brand: str = DELETE_BRAND,
     null_brand: str = NULL_BRAND,
@@ -443,7 +445,7 @@ def run_items_job(
 ) -> IngestRun:
     """The whole stock job; a rerun with the same ``run_dir`` resumes.
 
-    Before ingestion, on the rows alive at ``start``, it reports three reads
+    Before ingestion, on the rows alive at ``start`` (by default, now), it reports three reads
     of ``brand`` (under ``run_dir/reports``), deletes that brand's rows over
     100 units, deletes ``delete_brand`` whole and nulls the units of
     ``null_brand``'s expired goods.  Then it streams the topic in,
@@ -451,7 +453,7 @@ def run_items_job(
     """
     table = stream_table(spark, f"{run_dir}/table", ITEMS)
     if table.latest() is None:
-        live = expire(stored_rows, ITEMS, start)
+        live = expire(stored_rows, ITEMS, start or datetime.now(timezone.utc))
         reports = {
             "brand_items": read(live, ITEMS, ["item_name", "available_units"], F.col("item_brand_name") == brand),
             "brand_items_over_100": read(
@@ -481,7 +483,9 @@ def run_items_job(
 def items_job(spark: SparkSession, base_dir: str, as_of: str = INGEST_AS_OF) -> DataFrame:
     """Run the stock job over the stored table and the whole topic; live rows at ``as_of``."""
     run = files.new_run_dir(spark, "items-job")
-    job = run_items_job(spark, _stored(spark, base_dir), c.path_of(base_dir, c.STOCK_TOPIC), run)
+    job = run_items_job(
+        spark, _stored(spark, base_dir), c.path_of(base_dir, c.STOCK_TOPIC), run, start=STATE_AS_OF
+    )
     return expire(job.table.rows(), ITEMS, as_of)
 
 
