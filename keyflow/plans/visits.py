@@ -8,7 +8,7 @@ payload's own ``time`` and ``event_id`` never decide the order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import decode as dec
@@ -73,6 +73,45 @@ VISIT_REJECTS_SQL = (
 )
 
 
+def _count_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, 1).otherwise(0)).cast("bigint")
+
+
+def visit_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per site, how far accepted visits' own times lag their message times.
+
+    Lag is ``msg_ts`` minus the payload's ``time`` in milliseconds, counted in
+    bands: ahead (negative), under a minute, under an hour, under a day, and a
+    day or more.  Sizes how late events arrive before any time-based logic
+    is built on ``time``.  One hash aggregation by site, partial before the
+    shuffle, so a dominant site does not load one task.
+    """
+    lag = (F.unix_millis("msg_ts") - F.col("time")).alias("lag_ms")
+    visits = decode_visits(spark, base_dir).select("site", lag)
+    return visits.groupBy("site").agg(
+        F.count(F.lit(1)).alias("visits"),
+        _count_where(F.col("lag_ms") < 0).alias("ahead"),
+        _count_where((F.col("lag_ms") >= 0) & (F.col("lag_ms") < 60_000)).alias("under_minute"),
+        _count_where((F.col("lag_ms") >= 60_000) & (F.col("lag_ms") < 3_600_000)).alias("under_hour"),
+        _count_where((F.col("lag_ms") >= 3_600_000) & (F.col("lag_ms") < 86_400_000)).alias("under_day"),
+        _count_where(F.col("lag_ms") >= 86_400_000).alias("day_or_more"),
+        F.max("lag_ms").alias("max_lag_ms"),
+    )
+
+
+VISIT_LATENESS_SQL = f"""
+SELECT site, count(*) AS visits,
+       count(*) FILTER (WHERE lag_ms < 0) AS ahead,
+       count(*) FILTER (WHERE lag_ms >= 0 AND lag_ms < 60000) AS under_minute,
+       count(*) FILTER (WHERE lag_ms >= 60000 AND lag_ms < 3600000) AS under_hour,
+       count(*) FILTER (WHERE lag_ms >= 3600000 AND lag_ms < 86400000) AS under_day,
+       count(*) FILTER (WHERE lag_ms >= 86400000) AS day_or_more,
+       max(lag_ms) AS max_lag_ms
+FROM (SELECT site, epoch_us(msg_ts) // 1000 - time AS lag_ms FROM {c.ACCEPTED_VISITS_SQL})
+GROUP BY site
+"""
+
+
 def user_last_visit(spark: SparkSession, base_dir: str, user: str = READ_USER) -> DataFrame:
     """Site and IP of one user's stored visit; no row if the user has none."""
     return read(_stored(spark, base_dir), VISITS, columns=["site", "ip"], where=F.col("user_id") == user)

@@ -28,6 +28,7 @@ PAIRS = [
     (topics.delete_where_query, topics.DELETE_WHERE_SQL),
     (visits.decode_visits, visits.DECODE_VISITS_SQL),
     (visits.visit_rejects, visits.VISIT_REJECTS_SQL),
+    (visits.visit_lateness, visits.VISIT_LATENESS_SQL),
     (visits.user_last_visit, visits.USER_LAST_VISIT_SQL),
     (visits.delete_user_visit, visits.DELETE_USER_VISIT_SQL),
     (visits.erase_requested_users, visits.ERASE_REQUESTED_USERS_SQL),
