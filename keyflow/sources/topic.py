@@ -46,9 +46,10 @@ def from_kafka_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def _file_source_path(spark: SparkSession, path: str) -> str:
+def _file_source_path(spark: SparkSession, path: str, streaming: bool = False) -> str:
     if files.is_file(spark, path):
-        return files.exact_file_glob(path)
+        # The file stream source wants a directory or a glob; batch reads take the file.
+        return files.exact_file_glob(path) if streaming else path
     if files.exists(spark, path) and any(
         n.startswith(LANDING_PREFIX) for n in files.list_names(spark, path)
     ):
@@ -80,7 +81,7 @@ def read_topic_stream(
     reader = spark.readStream.format(fmt).schema(TOPIC_SCHEMA).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(_file_source_path(spark, path))
+    return reader.load(_file_source_path(spark, path, streaming=True))
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
