@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from keyflow.operators import decode as dec
 from keyflow.sources import files
 from keyflow.sources.tables import SnapshotTable, load_stored_rows
 from keyflow.sources.topic import read_topic
@@ -51,6 +52,20 @@ def save_new_table(spark: SparkSession, rows: DataFrame, spec: TableSpec, purpos
     return table.rows()
 
 
+def quarantine(spark: SparkSession, decoded: DataFrame, purpose: str, strict: bool = False) -> DataFrame:
+    """Write the rejected rows of ``decoded`` to a fresh quarantine folder; return them as written.
+
+    With ``strict`` the first rejected row fails the run instead, and nothing
+    is written.
+    """
+    if strict:
+        dec.accepted(dec.fail_on_reject(decoded)).write.format("noop").mode("overwrite").save()
+        return spark.createDataFrame([], dec.reject_rows(decoded).schema)
+    target = files.new_run_dir(spark, purpose)
+    dec.reject_rows(decoded).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def visible(df: DataFrame, spec: TableSpec) -> DataFrame:
     """The table's public columns: data columns and ``write_ts``."""
     return df.select(*spec.columns, WRITE_TS)

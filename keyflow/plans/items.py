@@ -94,13 +94,7 @@ def item_rejects(spark: SparkSession, base_dir: str, strict: bool = False) -> Da
 
     With ``strict`` the first reject fails the run instead.
     """
-    decoded = _decoded(spark, base_dir)
-    if strict:
-        dec.accepted(dec.fail_on_reject(decoded)).count()
-        return spark.createDataFrame([], dec.reject_rows(decoded).schema)
-    target = files.new_run_dir(spark, "quarantine-items")
-    dec.reject_rows(decoded).write.parquet(target)
-    return spark.read.parquet(target)
+    return c.quarantine(spark, _decoded(spark, base_dir), "quarantine-items", strict)
 
 
 ITEM_REJECTS_SQL = (
@@ -113,9 +107,9 @@ def conform_itemdata_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Records refused by the table's rules are written to a quarantine folder.
     """
-    checked = conform(dec.accepted(_decoded(spark, base_dir)).withColumn(dec.REASON, F.lit(None).cast("string")), ITEMS)
-    target = files.new_run_dir(spark, "quarantine-itemdata")
-    dec.reject_rows(checked).write.parquet(target)
+    decoded = dec.accepted(_decoded(spark, base_dir)).withColumn(dec.REASON, F.lit(None).cast("string"))
+    checked = conform(decoded, ITEMS)
+    c.quarantine(spark, checked, "quarantine-itemdata")
     return dec.accepted(checked).select(*ITEM_MESSAGE_COLUMNS)
 
 
@@ -457,7 +451,10 @@ def run_items_job(
         reports = {
             "brand_items": read(live, ITEMS, ["item_name", "available_units"], F.col("item_brand_name") == brand),
             "brand_items_over_100": read(
-                live, ITEMS, ["item_name", "available_units"], [F.col("item_brand_name") == brand, F.col("available_units") > 100]
+                live,
+                ITEMS,
+                ["item_name", "available_units"],
+                [F.col("item_brand_name") == brand, F.col("available_units") > 100],
             ),
             "brand_first_two_at_most_80": read(
                 live, ITEMS, ["item_name", "available_units"],

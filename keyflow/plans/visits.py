@@ -59,13 +59,7 @@ def visit_rejects(spark: SparkSession, base_dir: str, strict: bool = False) -> D
 
     With ``strict`` the first reject fails the run instead.
     """
-    decoded = _decoded(spark, base_dir)
-    if strict:
-        dec.accepted(dec.fail_on_reject(decoded)).count()
-        return spark.createDataFrame([], dec.reject_rows(decoded).schema)
-    target = files.new_run_dir(spark, "quarantine-visits")
-    dec.reject_rows(decoded).write.parquet(target)
-    return spark.read.parquet(target)
+    return c.quarantine(spark, _decoded(spark, base_dir), "quarantine-visits", strict)
 
 
 VISIT_REJECTS_SQL = (

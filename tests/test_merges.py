@@ -102,7 +102,8 @@ def _racks(spark, lines):
 
 
 def test_delete_then_insert_again(spark):
-    first = insert_if_absent(_racks(spark, ["0|0|B,n,1.0,5.0,true,1"]).limit(0), _racks(spark, ["0|0|B,n,1.0,5.0,true,1"]), RACKS)
+    feed = _racks(spark, ["0|0|B,n,1.0,5.0,true,1"])
+    first = insert_if_absent(feed.limit(0), feed, RACKS)
     deleted = delete_partition(first, RACKS, item_brand_name="B", item_name="n")
     assert deleted.count() == 0
     again = insert_if_absent(deleted, _racks(spark, ["1|5|B,n,2.0,7.0,false,1"]), RACKS)
