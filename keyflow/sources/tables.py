@@ -162,7 +162,9 @@ class SnapshotTable:
         """The last micro-batch of ``stream`` applied to this table, or -1.
 
         Reads commits from the newest back to the latest one of ``stream``,
-        which is usually the newest itself.
+        which is usually the newest itself.  Commits made outside the stream
+        (a delete run while it is stopped) carry no batch id and are passed
+        over, so the record survives them.
         """
         for name in reversed(self._commit_names()):
             commit = self._load(name)
