@@ -16,9 +16,9 @@ from keyflow.operators.deletes import key_condition
 from keyflow.operators.ranking import number_within_groups
 from keyflow.spec import TableSpec
 
-# Above this many rows per group a per-group limit no longer runs as a
-# bounded per-task top-k (Spark's window group-limit threshold).
-_GROUP_LIMIT_MAX = 1000
+# Spark plans a per-group limit as a bounded per-task top-k only up to this
+# many rows per group.
+_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def _as_column(condition: Column | str) -> Column:
@@ -94,7 +94,7 @@ def first_n_per_partition(
     conditions = [] if where is None else where if isinstance(where, list) else [where]
     for condition in conditions:
         rows = rows.where(_as_column(condition))
-    if n <= _GROUP_LIMIT_MAX:
+    if n <= int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING, "1000")):
         w = Window.partitionBy(*spec.partition_key).orderBy(*spec.clustering_key)
         ranked = rows.withColumn(out, F.row_number().over(w))
     else:
