@@ -75,12 +75,13 @@ def visit_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per site, how far accepted visits' own times lag their message times.
 
     Lag is ``msg_ts`` minus the payload's ``time`` in milliseconds, counted in
-    bands: ahead (negative), under a minute, under an hour, under a day, and a
+    bands (a visit whose lag overflows a long counts in no band): ahead (negative), under a minute, under an hour, under a day, and a
     day or more.  Sizes how late events arrive before any time-based logic
     is built on ``time``.  One hash aggregation by site, partial before the
     shuffle, so a dominant site does not load one task.
     """
-    lag = (F.unix_millis("msg_ts") - F.col("time")).alias("lag_ms")
+    # An extreme payload time would overflow the difference; it then has no lag.
+    lag = F.try_subtract(F.unix_millis("msg_ts"), F.col("time")).alias("lag_ms")
     visits = decode_visits(spark, base_dir).select("site", lag)
     return visits.groupBy("site").agg(
         F.count(F.lit(1)).alias("visits"),
@@ -101,7 +102,9 @@ SELECT site, count(*) AS visits,
        count(*) FILTER (WHERE lag_ms >= 3600000 AND lag_ms < 86400000) AS under_day,
        count(*) FILTER (WHERE lag_ms >= 86400000) AS day_or_more,
        max(lag_ms) AS max_lag_ms
-FROM (SELECT site, epoch_us(msg_ts) // 1000 - time AS lag_ms FROM {c.ACCEPTED_VISITS_SQL})
+FROM (SELECT site,
+             CASE WHEN d BETWEEN -9223372036854775808 AND 9223372036854775807 THEN d::BIGINT END AS lag_ms
+      FROM (SELECT site, (epoch_us(msg_ts) // 1000)::HUGEINT - time::HUGEINT AS d FROM {c.ACCEPTED_VISITS_SQL}))
 GROUP BY site
 """
 

@@ -76,3 +76,14 @@ def test_kafka_columns_map_onto_the_topic_schema(spark):
     )
     row = from_kafka_columns(kafka).collect()[0]
     assert (row["msg_partition"], row["msg_offset"], row["msg_key"], row["value"]) == (3, 42, "10.0.0.1", "1,2,s,i,u")
+
+
+def test_lateness_survives_extreme_payload_times(spark, tmp_path):
+    from tests.conftest import topic_rows
+
+    # Made-up visits: one ordinary, one with the smallest long as its time.
+    feed = topic_rows(spark, ["0|100|1,50000,s,i,u", "1|100|2,-9223372036854775808,s,i,v"])
+    folder = tmp_path / "in"
+    feed.write.parquet(str(folder / "visit_messages.parquet"))
+    row = visits.visit_lateness(spark, str(folder)).collect()[0]
+    assert row["visits"] == 2 and row["under_minute"] == 1 and row["max_lag_ms"] == 50000
