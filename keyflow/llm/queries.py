@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.best_fit import pack
 from keyflow.llm.exact_dedup import exact_duplicates
 from keyflow.llm.line_rules import quality_rules
 from keyflow.llm.size_shards import size_shards
+from keyflow.llm.subword_quality import quality_scores
 from keyflow.llm.tables import read_table
 from keyflow.llm.token_lengths import length_histogram
+from keyflow.llm.toxicity import toxicity_scores
 
 
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,3 +41,32 @@ def document_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents packed into sequences of at most 2048 tokens."""
     return pack(read_table(spark, sf_dir, "documents"))
+
+
+def _split_by_id(folds: int, held_out: int) -> Column:
+    """Whether a document is held out of learning, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == held_out
+
+
+def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def quality_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality labels that may be learned from."""
+    return read_table(spark, sf_dir, "labels").where(~_split_by_id(5, 0)).select("doc_id", F.col("quality").alias("label"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is a good text; a fifth of the labels is held out."""
+    scores = quality_scores(read_table(spark, sf_dir, "documents"), quality_labels(spark, sf_dir))
+    return _judged(scores, _split_by_id(5, 0))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic; a quarter of the labels is held out."""
+    held_out = _split_by_id(4, 2)
+    labels = read_table(spark, sf_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    return _judged(toxicity_scores(read_table(spark, sf_dir, "documents"), labels), held_out)
