@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from keyflow.llm.best_fit import pack
 from keyflow.llm.exact_dedup import exact_duplicates
 from keyflow.llm.line_rules import quality_rules
+from keyflow.llm.near_duplicates import near_duplicates
+from keyflow.llm.page_text import page_texts
 from keyflow.llm.size_shards import size_shards
 from keyflow.llm.subword_quality import quality_scores
 from keyflow.llm.tables import read_table
@@ -70,3 +72,13 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = _split_by_id(4, 2)
     labels = read_table(spark, sf_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
     return _judged(toxicity_scores(read_table(spark, sf_dir, "documents"), labels), held_out)
+
+
+def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each document the class of near duplicates that it belongs to."""
+    return near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def extracted_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return page_texts(read_table(spark, sf_dir, "pages"))
