@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Quoted values and attributes are bounded so that a stray quote costs little; the last line takes longer ones.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|svg|iframe|select|textarea|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
-    r"|</?[a-z!?][^>]*>",
+    r"|<(script|style|noscript|template|title|svg|iframe|select|textarea|button)\b[^<>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']++|\"[^\"]{0,2000}\"|'[^']{0,2000}'){0,50}+)>"
+    r"|</?[a-z!?][^<>]*>",
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
@@ -99,6 +101,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int, int]]:
     """Text, words, words in links, depth in furniture, and whether it is in an article, for each block."""
     blocks: list[tuple[str, int, int, int, int]] = []
     stack: list[tuple[str, bool]] = []  # open elements that hold blocks, and whether they are furniture
+    is_open: Counter[str] = Counter()
     parts: list[str] = []
     words = linked = furniture = article = links = 0
 
@@ -135,11 +138,13 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int, int]]:
         if not match[2]:
             marked = _marks(tag, match[4], article > 0)
             stack.append((tag, marked))
+            is_open[tag] += 1
             furniture += marked
             article += tag in ("article", "main")
-        elif any(tag == name for name, _ in stack):
+        elif is_open[tag]:
             while True:
                 name, marked = stack.pop()
+                is_open[name] -= 1
                 furniture -= marked
                 article -= name in ("article", "main")
                 if name == tag:
