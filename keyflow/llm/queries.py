@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keyflow.llm.best_fit import pack
 from keyflow.llm.exact_dedup import exact_duplicates
+from keyflow.llm.lattice_samples import sampled_segmentations
 from keyflow.llm.line_rules import quality_rules
 from keyflow.llm.near_duplicates import near_duplicates
 from keyflow.llm.page_text import page_texts
@@ -82,3 +83,9 @@ def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def extracted_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page."""
     return page_texts(read_table(spark, sf_dir, "pages"))
+
+
+def document_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Two sampled segmentations of each document, with a hash in place of their piece ids."""
+    samples = sampled_segmentations(read_table(spark, sf_dir, "documents"))
+    return samples.withColumns({"n_pieces": F.size("piece_ids"), "pieces_hash": F.xxhash64("piece_ids")}).drop("piece_ids")
