@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from keyflow.spec import TableSpec
+from keyflow.spec import WRITE_ORDER, TableSpec
 
 
 def hit(condition: Column | str) -> Column:
@@ -36,7 +37,12 @@ def key_condition(spec: TableSpec, **values) -> Column:
     """Conjunction of equalities on the named columns of ``spec``."""
     cond = F.lit(True)
     for c, v in values.items():
-        cond = cond & (F.col(c) == F.lit(v).cast(spec.type_of(c)))
+        if v == 0 and isinstance(spec.type_of(c), (T.FloatType, T.DoubleType)):
+            # A range, as an equality pushed down to Parquet tells 0.0 from -0.0.
+            zero = [F.lit(z).cast(spec.type_of(c)) for z in (-0.0, 0.0)]
+            cond = cond & (F.col(c) >= zero[0]) & (F.col(c) <= zero[1])
+        else:
+            cond = cond & (F.col(c) == F.lit(v).cast(spec.type_of(c)))
     return cond
 
 
@@ -55,11 +61,17 @@ def delete_keys(rows: DataFrame, keys: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def delete_columns(rows: DataFrame, spec: TableSpec, condition: Column | str, columns: list[str]) -> DataFrame:
-    """Null ``columns`` of the rows hit by ``condition``; rows and write times stay."""
+    """Null ``columns`` of the rows hit by ``condition``; rows and write times stay.
+
+    Where the first write wins, a row that was hit ranks before every message
+    from then on, so a late one can't bring the old values back.
+    """
     bad = [c for c in columns if c in spec.primary_key]
     if bad:
         raise ValueError(f"key columns cannot be deleted: {bad}")
     hits = hit(condition)
-    return rows.withColumns(
-        {c: F.when(hits, F.lit(None).cast(spec.type_of(c))).otherwise(F.col(c)) for c in columns}
-    )
+    changes = {c: F.when(hits, F.lit(None).cast(spec.type_of(c))).otherwise(F.col(c)) for c in columns}
+    if spec.first_write_wins and WRITE_ORDER in rows.columns:
+        order = F.col(WRITE_ORDER)
+        changes[WRITE_ORDER] = F.when(hits, order.withField("tier", F.lit(0))).otherwise(order)
+    return rows.withColumns(changes)

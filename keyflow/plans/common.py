@@ -62,7 +62,7 @@ def quarantine(spark: SparkSession, decoded: DataFrame, purpose: str, strict: bo
         dec.accepted(dec.fail_on_reject(decoded)).write.format("noop").mode("overwrite").save()
         return spark.createDataFrame([], dec.reject_rows(decoded).schema)
     target = files.new_run_dir(spark, purpose)
-    dec.reject_rows(decoded).write.parquet(target)
+    dec.reject_rows(decoded).distinct().write.parquet(target)
     return spark.read.parquet(target)
 
 

@@ -21,6 +21,7 @@ from keyflow.operators.reads import clustering_rank, first_n_per_partition, look
 from keyflow.operators.writes import conform, expire, stamp_messages, upsert
 from keyflow.plans import common as c
 from keyflow.sources import files
+from keyflow.sources.tables import empty_table
 from keyflow.sources.topic import distinct_messages, publish, read_topic, read_topic_stream
 from keyflow.spec import ITEMS
 from keyflow.streaming.ingest import (
@@ -94,7 +95,8 @@ def item_rejects(spark: SparkSession, base_dir: str, strict: bool = False) -> Da
 
     With ``strict`` the first reject fails the run instead.
     """
-    return c.quarantine(spark, _decoded(spark, base_dir), "quarantine-items", strict)
+    decoded = dec.decode_items(c.messages(spark, base_dir, c.STOCK_TOPIC), keep=("value",))
+    return c.quarantine(spark, decoded, "quarantine-items", strict)
 
 
 ITEM_REJECTS_SQL = (
@@ -392,7 +394,7 @@ ITEMDATA_INGEST_LIVE_SQL = (
 
 def rebuild_itemdata_from_topic(spark: SparkSession, base_dir: str, as_of: str = REBUILD_AS_OF) -> DataFrame:
     """Backfill from the whole stock topic with no stored rows, alive at ``as_of``."""
-    empty = spark.createDataFrame([], _stored(spark, base_dir).schema)
+    empty = empty_table(spark, ITEMS)
     return expire(c.visible(upsert(empty, _changes(spark, base_dir), ITEMS), ITEMS), ITEMS, as_of)
 
 

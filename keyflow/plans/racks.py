@@ -19,6 +19,7 @@ from keyflow.operators.reads import bounded_clustering_rank, lookup, read
 from keyflow.operators.writes import insert_if_absent, stamp_messages
 from keyflow.plans import common as c
 from keyflow.sources import files
+from keyflow.sources.tables import empty_table
 from keyflow.sources.topic import distinct_messages, read_topic_stream
 from keyflow.spec import RACKS
 from keyflow.streaming.ingest import (
@@ -241,7 +242,7 @@ COLUMN_DELETE_THEN_INSERT_RACKS_SQL = _sql_insert(_sql_nulled_pair(NULL_PAIR))
 
 def rebuild_racks_from_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Backfill the rack table from the whole stock topic, with no stored rows."""
-    empty = spark.createDataFrame([], _stored(spark, base_dir).schema)
+    empty = empty_table(spark, RACKS)
     return c.visible(insert_if_absent(empty, _changes(spark, base_dir), RACKS), RACKS)
 
 

@@ -18,6 +18,7 @@ from keyflow.operators.reads import read
 from keyflow.operators.writes import stamp_messages, upsert
 from keyflow.plans import common as c
 from keyflow.sources import files
+from keyflow.sources.tables import empty_table
 from keyflow.sources.topic import distinct_messages, publish, read_topic, read_topic_stream
 from keyflow.spec import VISITS
 from keyflow.streaming.ingest import (
@@ -59,7 +60,8 @@ def visit_rejects(spark: SparkSession, base_dir: str, strict: bool = False) -> D
 
     With ``strict`` the first reject fails the run instead.
     """
-    return c.quarantine(spark, _decoded(spark, base_dir), "quarantine-visits", strict)
+    decoded = dec.decode_visits(c.messages(spark, base_dir, c.VISIT_TOPIC), keep=("value",))
+    return c.quarantine(spark, decoded, "quarantine-visits", strict)
 
 
 VISIT_REJECTS_SQL = (
@@ -236,7 +238,7 @@ UPSERT_VISITS_SQL = _sql_upsert("visit_state")
 
 def rebuild_visits_from_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Backfill the per-user table from the whole visit topic, with no stored rows."""
-    empty = spark.createDataFrame([], _stored(spark, base_dir).schema)
+    empty = empty_table(spark, VISITS)
     return c.visible(upsert(empty, _changes(spark, base_dir), VISITS), VISITS)
 
 

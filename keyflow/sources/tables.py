@@ -74,6 +74,11 @@ def load_stored_rows(spark: SparkSession, path: str, spec: TableSpec) -> DataFra
     return with_stored_order(df)
 
 
+def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
+    """A table without rows, for builds from a topic alone."""
+    return with_stored_order(spark.createDataFrame([], T.StructType(spec.schema.fields + [T.StructField(WRITE_TS, T.TimestampType())])))
+
+
 def with_stored_order(df: DataFrame) -> DataFrame:
     """Give rows that predate the ingest the lowest write-order tier."""
     if WRITE_ORDER in df.columns:
@@ -158,6 +163,10 @@ class SnapshotTable:
         names = self._commit_names()
         return self._load(names[-1]) if names else None
 
+    def _has_batches(self) -> bool:
+        """Whether a stream has written to this table."""
+        return any(self._load(name).batch_id is not None for name in reversed(self._commit_names()))
+
     def last_batch(self, stream: str) -> int:
         """The last micro-batch of ``stream`` applied to this table, or -1.
 
@@ -208,12 +217,16 @@ class SnapshotTable:
         """Write ``df`` as the next snapshot and record its commit."""
         latest = self.latest()
         version = 0 if latest is None else latest.version + 1
+        if WRITE_ORDER not in df.columns and self._has_batches():
+            raise ValueError("these rows have lost their write order; take them from read(), not rows()")
         df = with_stored_order(df)
         if self.buckets:
             # Rows merged into a bucketed table arrive partitioned by these
             # keys, so each task writes one file for its one bucket.
             keys = bucket_keys(self.spec)
             df = with_bucket_keys(df, self.spec).select(*self.spec.stored_columns, WRITE_ORDER, *self._extra_keys())
+            if stream is None:
+                df = df.repartition(self.buckets, *keys)
             (
                 df.write.mode("overwrite")
                 .bucketBy(self.buckets, *keys)

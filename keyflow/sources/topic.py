@@ -46,7 +46,9 @@ def from_kafka_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def _file_source_path(spark: SparkSession, path: str, streaming: bool = False) -> str:
+def _file_source_path(spark: SparkSession, path: str, streaming: bool = False, landing: bool = False) -> str:
+    if landing:
+        return f"{path.rstrip('/')}/{LANDING_PREFIX}*"
     if files.is_file(spark, path):
         # The file stream source wants a directory or a glob; batch reads take the file.
         return files.exact_file_glob(path) if streaming else path
@@ -73,15 +75,20 @@ def read_topic_stream(
     fmt: str = "parquet",
     options: dict | None = None,
     max_files_per_trigger: int | None = None,
+    landing: bool = False,
 ) -> DataFrame:
-    """Streaming read of a topic log with the declared schema."""
+    """Streaming read of a topic log with the declared schema.
+
+    ``landing`` says that ``path`` is a folder that ``publish`` writes to, which
+    may still be empty when the stream starts.
+    """
     options = dict(options or {})
     if fmt == "kafka":
         return from_kafka_columns(spark.readStream.format("kafka").options(**options).load())
     reader = spark.readStream.format(fmt).schema(TOPIC_SCHEMA).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(_file_source_path(spark, path, streaming=True))
+    return reader.load(_file_source_path(spark, path, streaming=True, landing=landing))
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:

@@ -46,6 +46,7 @@ class TableSpec:
     clustering_key: tuple[str, ...] = ()
     ttl_seconds: int | None = None
     ascii_columns: tuple[str, ...] = field(default=())
+    first_write_wins: bool = False
 
     @property
     def primary_key(self) -> tuple[str, ...]:
@@ -122,6 +123,7 @@ RACKS = TableSpec(
             T.StructField("item_price", T.FloatType()),
         ]
     ),
+    first_write_wins=True,
     partition_key=("item_brand_name", "item_name"),
     clustering_key=("rack_number",),
 )

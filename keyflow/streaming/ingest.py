@@ -11,8 +11,9 @@ batches, so the final table equals a one-shot backfill of the same feed.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,26 +21,38 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.operators import decode as dec
 from keyflow.operators.writes import conform, merge_batch, stamp_messages
+from keyflow.sources import files
 from keyflow.sources.tables import SnapshotTable
 from keyflow.spec import ITEMS, RACKS, VISITS, TableSpec
 
 PREVIEW_ROWS = 5
 
 
+def batch_path(root: str, batch_id: int, query_id: str | None) -> str:
+    """Where a batch's side output goes; a query with a new checkpoint gets folders of its own."""
+    return f"{root}/batch={batch_id}" + (f"/query={query_id}" if query_id else "")
+
+
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave to the query of a checkpoint; a new checkpoint at an old path has a new one."""
+    return json.loads(files.read_text(spark, f"{checkpoint.rstrip('/')}/metadata"))["id"]
+
+
 @dataclass
 class Quarantine:
     """Where rejected messages go, and whether a reject fails the run instead."""
 
     path: str | None = None
     strict: bool = False
+    query_id: str | None = None
 
     def handle(self, decoded: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Write or raise on rejects; return the accepted rows."""
+        """Write or raise on rejects, each one once; return the accepted rows."""
         if self.strict:
             decoded = dec.fail_on_reject(decoded)
         elif self.path:
-            target = self.path if batch_id is None else f"{self.path}/batch={batch_id}"
-            dec.reject_rows(decoded).write.mode("overwrite").parquet(target)
+            target = self.path if batch_id is None else batch_path(self.path, batch_id, self.query_id)
+            dec.reject_rows(decoded).distinct().write.mode("overwrite").parquet(target)
         return dec.accepted(decoded)
 
 
@@ -96,7 +109,7 @@ def batch_writer(
                 head = first_messages(batch)
                 if preview_path:
                     head = head.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                    head.write.mode("overwrite").parquet(f"{preview_path}/batch={batch_id}")
+                    head.write.mode("overwrite").parquet(batch_path(preview_path, batch_id, quarantine.query_id))
                 else:
                     head.show(PREVIEW_ROWS, truncate=False)
             merged = merge(table.read(), batch, quarantine, batch_id)
@@ -121,13 +134,18 @@ def start_ingest(
 
     Pass ``{"availableNow": True}`` to process what has arrived and stop,
     as backfills and tests do.  Each stream needs its own ``checkpoint``,
-    so two streams over one topic each see the whole feed.
+    so two streams over one topic each see the whole feed.  Applied batches are
+    remembered by the id of the query, so a fresh checkpoint starts anew.
     """
     trigger = trigger or {"processingTime": "5 seconds"}
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        name = query_id(table.spark, checkpoint)
+        writer = batch_writer(table, name, replace(quarantine, query_id=name), preview, preview_path, merge)
+        writer(batch, batch_id)
+
     return (
-        stream.writeStream.foreachBatch(
-            batch_writer(table, checkpoint, quarantine, preview, preview_path, merge)
-        )
+        stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
