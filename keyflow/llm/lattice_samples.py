@@ -104,6 +104,12 @@ class Lattice:
             with np.errstate(divide="ignore"):
                 self.rest[here] = np.log(np.exp(ways - top).sum(0)) + top
 
+        # Running chances of the steps from each slot, so that a draw only compares.
+        self.weights, self.found = np.stack(self.weights, 1), np.stack(self.found, 1)
+        ahead = np.minimum(np.arange(rows)[:, None] + self.steps, rows - 1)
+        with np.errstate(invalid="ignore"):
+            self.mass = np.cumsum(np.exp(self.weights + self.rest[ahead] - self.rest[:, None]), 1)
+
     def draw(self, words: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """One segmentation of each word: log-probability, a hash of its cuts, its number of ids, and all ids."""
         here, active = self.begin[words].copy(), np.arange(len(words))
@@ -113,13 +119,12 @@ class Lattice:
         while len(active):
             turn += 1
             at = here[active]
-            ways = np.stack([w[at] + self.rest[np.minimum(at + s, len(self.rest) - 1)] for w, s in zip(self.weights, self.steps, strict=True)])
-            mass = np.cumsum(np.exp(ways - self.rest[at]), 0)
+            mass = self.mass[at]
             random = (mix(seeds[active] + np.uint64(turn)) >> np.uint64(11)) / 2.0**53
-            choice = (mass <= random * mass[-1]).sum(0)
+            choice = (mass <= random[:, None] * mass[:, -1:]).sum(1)
             step = self.steps[choice]
-            found = self._pick(self.found, choice, at)
-            logp[active] += self._pick(self.weights, choice, at)
+            found = self.found[at, choice]
+            logp[active] += self.weights[at, choice]
             key[active] = mix(key[active] + step.astype(np.uint64))
             plain = found >= 0
             owners.append(np.stack([active[plain], np.full(plain.sum(), turn * 8)]))
@@ -134,14 +139,6 @@ class Lattice:
         order = np.lexsort((place, owner))
         return logp, key, np.bincount(owner, minlength=len(words)), np.concatenate([np.zeros(0, np.int32), *ids])[order]
 
-    @staticmethod
-    def _pick(columns: list[np.ndarray], choice: np.ndarray, at: np.ndarray) -> np.ndarray:
-        out = np.empty(len(at), columns[0].dtype)
-        for i, column in enumerate(columns):
-            chosen = choice == i
-            out[chosen] = column[at[chosen]]
-        return out
-
 
 def _gumbel(seeds: np.ndarray) -> np.ndarray:
     return -np.log(-np.log(((mix(seeds) >> np.uint64(11)) + 0.5) / 2.0**53))
@@ -233,7 +230,7 @@ def sampled_segmentations(docs: DataFrame, k: int = SAMPLES, tokenizer: str | No
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(folder)
         for batch in batches:
-            for low, high, data, offsets in text_runs(batch.column(1), 1 << 20):
+            for low, high, data, offsets in text_runs(batch.column(1)):
                 data = np.insert(data, offsets[:-1], 32)
                 offsets = offsets + np.arange(len(offsets))
                 starts = np.flatnonzero(data == 32)
