@@ -59,7 +59,7 @@ LABELLED_BLOCKS = [
     (55, 0.0, 6, 0.0, 70, 0.0, 0, 0, 1), (70, 0.1, 55, 0.0, 40, 0.0, 0, 0, 1), (40, 0.2, 70, 0.1, 7, 0.0, 0, 0, 1),
     (18, 0.0, 40, 0.0, 60, 0.0, 0, 0, 1), (22, 0.0, 2, 1.0, 3, 1.0, 0, 0, 1), (6, 0.0, 3, 1.0, 55, 0.0, 0, 0, 1),
     (9, 0.0, 60, 0.0, 45, 0.0, 0, 0, 1), (200, 0.05, 0, 0.0, 0, 0.0, 0, 0, 1), (16, 0.1, 5, 0.0, 30, 0.0, 0, 0, 1),
-]
+]
 
 
 def train_tree(rows: np.ndarray, labels: np.ndarray) -> tuple | bool:

@@ -34,7 +34,7 @@ NEAR = prose(120, 1)
 TEXTS = [
     None, "", " \n\t", "a", "A", "a  b \n c", "Été à", "ÉTÉ À", "x" * 9000, "x" * 8999 + "y", prose(3000, 2),
     NEAR, NEAR.upper(), NEAR.replace(NEAR.split()[50], "changed", 1), prose(120, 3), "日本語 テキスト", "go " * 60,
-]
+]
 
 
 @pytest.fixture(scope="module")
