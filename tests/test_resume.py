@@ -66,6 +66,6 @@ def test_first_snapshot_has_one_file_for_each_bucket(spark, scratch):
     rows = spark.range(0, 2000, 1, 16).select(
         F.concat(F.lit("u"), "id").alias("user_id"), F.lit(1).alias("event_id"), F.lit("i").alias("ip"),
         F.lit("s").alias("site"), F.col("id").alias("time"), F.lit(at(0)).alias("write_ts"),
-    )
+    )
     table.commit(rows)
     assert len(glob.glob(f"{scratch}/table/**/*.parquet", recursive=True)) <= 8
