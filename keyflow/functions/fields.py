@@ -2,8 +2,8 @@
 
 Lines are split at every comma with no quoting, as a plain string split
 does: quotes are ordinary characters, inner empty fields stay empty strings,
-and trailing empty fields are dropped.  An empty or all-comma line gives the
-single field ``['']``.
+and trailing empty fields are dropped.  A line of commas only has no fields;
+an empty line has the single field ``['']``.
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ def split_fields(value: Column | str) -> Column:
     newline is kept), then the text is cut at every comma.
     """
     value = F.col(value) if isinstance(value, str) else value
-    return F.split(F.rtrim(value, F.lit(",")), ",", -1)
+    trimmed = F.rtrim(value, F.lit(","))
+    only_commas = (trimmed == "") & (value != "")
+    return F.when(only_commas, F.array().cast("array<string>")).otherwise(F.split(trimmed, ",", -1))
 
 
 def field_at(fields: Column, index: int) -> Column:

@@ -7,8 +7,10 @@ guarded by a pattern first.  The accepted forms are:
 
 * integers: an optional ``+`` or ``-`` then ASCII digits, within the range
   of the target type;
-* floating point: an optional sign, then digits with an optional point and
-  an optional exponent, or ``NaN`` or ``Infinity``;
+* floating point: an optional sign, then ``NaN``, ``Infinity``, or a decimal
+  number (point and exponent optional) or a hexadecimal one (``0x1.8p3``),
+  numbers optionally ending in ``f`` or ``d``; characters up to U+0020 around
+  it are ignored;
 * booleans: ``true`` or ``false`` in any letter case.
 """
 
@@ -18,7 +20,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
-FLOAT_PATTERN = r"\A[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
+DECIMAL = r"([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+HEXADECIMAL = r"0[xX]([0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+"
+FLOAT_PATTERN = rf"\A[\x00-\x20]*[+-]?(NaN|Infinity|({DECIMAL}|{HEXADECIMAL})[fFdD]?)[\x00-\x20]*\z"
 
 
 def _guarded(text: Column, pattern: str, type_name: str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from keyflow.operators import decode as dec
+from keyflow.operators.encode import encodable
 from keyflow.sources import files
 from keyflow.sources.tables import SnapshotTable, load_stored_rows
 from keyflow.sources.topic import read_topic
@@ -66,6 +67,16 @@ def quarantine(spark: SparkSession, decoded: DataFrame, purpose: str, strict: bo
     return spark.read.parquet(target)
 
 
+def keep_encodable(spark: SparkSession, encoded: DataFrame, purpose: str, rejects: str | None = None) -> DataFrame:
+    """The rows that can be messages; the others are written, with the reason, to the folder ``rejects``.
+
+    Without ``rejects``, a fresh folder is used.
+    """
+    target = rejects or files.new_run_dir(spark, purpose)
+    dec.rejected(encoded).drop("value").write.parquet(target)
+    return encodable(encoded)
+
+
 def visible(df: DataFrame, spec: TableSpec) -> DataFrame:
     """The table's public columns: data columns and ``write_ts``."""
     return df.select(*spec.columns, WRITE_TS)
@@ -77,11 +88,13 @@ def visible(df: DataFrame, spec: TableSpec) -> DataFrame:
 # strict number patterns.
 
 INT_RE = "[+-]?[0-9]+"
-FLOAT_RE = r"[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)"
+# DuckDB reads no hexadecimal floating-point numbers, so these expected results leave them out.
+FLOAT_RE = r"[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)"
 
 
 def sql_fields(value: str = "value") -> str:
-    return f"string_split(regexp_replace({value}, ',+$', ''), ',')"
+    split = f"string_split(regexp_replace({value}, ',+$', ''), ',')"
+    return f"CASE WHEN regexp_full_match({value}, ',+') THEN []::VARCHAR[] ELSE {split} END"
 
 
 def sql_int(f: str, ty: str) -> str:
@@ -89,9 +102,11 @@ def sql_int(f: str, ty: str) -> str:
 
 
 def sql_float(f: str, ty: str) -> str:
+    text = rf"regexp_replace({f}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+    number = f"TRY_CAST(regexp_replace({text}, '([0-9.])[fFdD]$', '\\1') AS {ty})"
     return (
-        f"CASE WHEN regexp_full_match({f}, '{FLOAT_RE}') THEN "
-        f"(CASE WHEN isnan(TRY_CAST({f} AS {ty})) THEN 'NaN'::{ty} ELSE TRY_CAST({f} AS {ty}) END) END"
+        f"CASE WHEN regexp_full_match({text}, '{FLOAT_RE}') THEN "
+        f"(CASE WHEN isnan({number}) THEN 'NaN'::{ty} ELSE {number} END) END"
     )
 
 

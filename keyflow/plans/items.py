@@ -10,26 +10,27 @@ only, and a predicate that is null for a row never matches it.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.operators import decode as dec
 from keyflow.operators.deletes import delete_columns, delete_where
-from keyflow.operators.encode import encodable, encode_items
+from keyflow.operators.encode import encode_items
 from keyflow.operators.reads import clustering_rank, first_n_per_partition, lookup, read
 from keyflow.operators.writes import conform, expire, stamp_messages, upsert
 from keyflow.plans import common as c
 from keyflow.sources import files
-from keyflow.sources.tables import empty_table
+from keyflow.sources.tables import empty_table, normalize_keys
 from keyflow.sources.topic import distinct_messages, publish, read_topic, read_topic_stream
 from keyflow.spec import ITEMS
 from keyflow.streaming.ingest import (
+    CLOCK,
     IngestRun,
     Quarantine,
     initial_table,
     merge_items,
-    run_until_caught_up,
     start_ingest,
     stream_table,
     wait_if_bounded,
@@ -126,18 +127,18 @@ def live_itemdata(spark: SparkSession, base_dir: str, as_of: str = STATE_AS_OF)
 LIVE_ITEMDATA_SQL = f"SELECT {_TABLE_SQL_COLUMNS} FROM {_sql_live()}"
 
 
-def brand_items(spark: SparkSession, base_dir: str, brand: str = BRAND) -> DataFrame:
+def brand_items(spark: SparkSession, base_dir: str, brand: str = BRAND, as_of: str = STATE_AS_OF) -> DataFrame:
     """Item name and units of every live row of one brand."""
-    return read(_live(spark, base_dir), ITEMS, ["item_name", "available_units"], F.col("item_brand_name") == brand)
+    return read(_live(spark, base_dir, as_of), ITEMS, ["item_name", "available_units"], F.col("item_brand_name") == brand)
 
 
 BRAND_ITEMS_SQL = f"SELECT item_name, available_units FROM {_sql_live()} WHERE item_brand_name = '{BRAND}'"
 
 
-def brand_items_over_100(spark: SparkSession, base_dir: str, brand: str = BRAND) -> DataFrame:
+def brand_items_over_100(spark: SparkSession, base_dir: str, brand: str = BRAND, as_of: str = STATE_AS_OF) -> DataFrame:
     """Live rows of one brand with more than 100 units."""
     return read(
-        _live(spark, base_dir),
+        _live(spark, base_dir, as_of),
         ITEMS,
         ["item_name", "available_units"],
         [F.col("item_brand_name") == brand, F.col("available_units") > 100],
@@ -147,10 +148,12 @@ def brand_items_over_100(spark: SparkSession, base_dir: str, brand: str = BRAND)
 BRAND_ITEMS_OVER_100_SQL = BRAND_ITEMS_SQL + " AND available_units > 100"
 
 
-def brand_first_two_at_most_80(spark: SparkSession, base_dir: str, brand: str = BRAND) -> DataFrame:
+def brand_first_two_at_most_80(
+    spark: SparkSession, base_dir: str, brand: str = BRAND, as_of: str = STATE_AS_OF
+) -> DataFrame:
     """The first two live rows of one brand in clustering order with at most 80 units."""
     return read(
-        _live(spark, base_dir),
+        _live(spark, base_dir, as_of),
         ITEMS,
         ["item_name", "available_units"],
         [F.col("item_brand_name") == brand, F.col("available_units") <= 80],
@@ -167,10 +170,15 @@ QUALIFY rank <= 2
 
 
 def itemdata_key_lookup(
-    spark: SparkSession, base_dir: str, brand: str = BRAND, name: str = LOOKUP_NAME, price: float = LOOKUP_PRICE
+    spark: SparkSession,
+    base_dir: str,
+    brand: str = BRAND,
+    name: str = LOOKUP_NAME,
+    price: float = LOOKUP_PRICE,
+    as_of: str = STATE_AS_OF,
 ) -> DataFrame:
     """The live row with a full primary key; the price is rounded to 32 bits first."""
-    rows = lookup(_live(spark, base_dir), ITEMS, item_brand_name=brand, item_name=name, item_price=price)
+    rows = lookup(_live(spark, base_dir, as_of), ITEMS, item_brand_name=brand, item_name=name, item_price=price)
     return c.visible(rows, ITEMS)
 
 
@@ -180,9 +188,9 @@ ITEMDATA_KEY_LOOKUP_SQL = (
 )
 
 
-def itemdata_clustering_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+def itemdata_clustering_rank(spark: SparkSession, base_dir: str, as_of: str = STATE_AS_OF) -> DataFrame:
     """Every live row numbered by its clustering order within its brand."""
-    ranked = clustering_rank(_live(spark, base_dir), ITEMS)
+    ranked = clustering_rank(_live(spark, base_dir, as_of), ITEMS)
     return ranked.select("item_brand_name", "item_name", "item_price", "available_units", "rank")
 
 
@@ -194,10 +202,10 @@ FROM {_sql_live()}
 
 
 def first_n_per_brand(
-    spark: SparkSession, base_dir: str, n: int = FIRST_N, max_units: float = FIRST_N_MAX_UNITS
+    spark: SparkSession, base_dir: str, n: int = FIRST_N, max_units: float = FIRST_N_MAX_UNITS, as_of: str = STATE_AS_OF
 ) -> DataFrame:
     """For every brand, its first ``n`` live rows in clustering order with units at most ``max_units``."""
-    ranked = first_n_per_partition(_live(spark, base_dir), ITEMS, n, F.col("available_units") <= max_units)
+    ranked = first_n_per_partition(_live(spark, base_dir, as_of), ITEMS, n, F.col("available_units") <= max_units)
     return ranked.select("item_brand_name", "item_name", "item_price", "available_units", "rank")
 
 
@@ -210,11 +218,11 @@ QUALIFY rank <= {FIRST_N}
 
 
 def stock_units_between(
-    spark: SparkSession, base_dir: str, lo: float = UNITS_LO, hi: float = UNITS_HI
+    spark: SparkSession, base_dir: str, lo: float = UNITS_LO, hi: float = UNITS_HI, as_of: str = STATE_AS_OF
 ) -> DataFrame:
     """Whole live rows of any brand with ``lo < units <= hi``; NaN never matches."""
     units = F.col("available_units")
-    rows = read(_live(spark, base_dir), ITEMS, where=[(units > lo) & (units <= hi) & ~F.isnan(units)])
+    rows = read(_live(spark, base_dir, as_of), ITEMS, where=[(units > lo) & (units <= hi) & ~F.isnan(units)])
     return c.visible(rows, ITEMS)
 
 
@@ -224,9 +232,40 @@ STOCK_UNITS_BETWEEN_SQL = (
 )
 
 
-def expired_goods(spark: SparkSession, base_dir: str) -> DataFrame:
+def items_job_reports(
+    spark: SparkSession, base_dir: str, brand: str = BRAND, as_of: str = STATE_AS_OF
+) -> DataFrame:
+    """The three reads that the stock job reports before it changes anything, as one table.
+
+    Each row names its read and its place in clustering order there.
+    """
+    rows = _live(spark, base_dir, as_of).where(F.col("item_brand_name") == brand)
+    reads = {
+        "brand_items": clustering_rank(rows, ITEMS),
+        "brand_items_over_100": clustering_rank(rows.where("available_units > 100"), ITEMS),
+        "brand_first_two_at_most_80": first_n_per_partition(rows, ITEMS, 2, "available_units <= 80"),
+    }
+    named = [r.select(F.lit(n).alias("read"), "rank", "item_name", "available_units") for n, r in reads.items()]
+    return reduce(DataFrame.unionByName, named)
+
+
+def _sql_ranked_read(name: str, condition: str, limit: str = "") -> str:
+    return (
+        f"SELECT '{name}' AS read, CAST(row_number() OVER (ORDER BY item_name, item_price) AS INTEGER) AS rank, "
+        f"item_name, available_units FROM {_sql_live()} WHERE item_brand_name = '{BRAND}' AND {condition} {limit}"
+    )
+
+
+ITEMS_JOB_REPORTS_SQL = " UNION ALL ".join([
+    _sql_ranked_read("brand_items", "true"),
+    _sql_ranked_read("brand_items_over_100", "available_units > 100"),
+    _sql_ranked_read("brand_first_two_at_most_80", "available_units <= 80", "QUALIFY rank <= 2"),
+])
+
+
+def expired_goods(spark: SparkSession, base_dir: str, as_of: str = STATE_AS_OF) -> DataFrame:
     """Whole live rows of any brand flagged as expired goods."""
-    return c.visible(read(_live(spark, base_dir), ITEMS, where=F.col("expired")), ITEMS)
+    return c.visible(read(_live(spark, base_dir, as_of), ITEMS, where=F.col("expired")), ITEMS)
 
 
 EXPIRED_GOODS_SQL = f"SELECT {_TABLE_SQL_COLUMNS} FROM {_sql_live()} WHERE expired"
@@ -240,9 +279,11 @@ def _expired_of(brand: str):
     return (F.col("item_brand_name") == brand) & F.col("expired")
 
 
-def delete_brand_over_100(spark: SparkSession, base_dir: str, brand: str = BRAND) -> DataFrame:
+def delete_brand_over_100(
+    spark: SparkSession, base_dir: str, brand: str = BRAND, as_of: str = STATE_AS_OF
+) -> DataFrame:
     """Delete one brand's live rows with more than 100 units; writes the new table."""
-    kept = delete_where(_live(spark, base_dir), _over_100(brand))
+    kept = delete_where(_live(spark, base_dir, as_of), _over_100(brand))
     return c.save_new_table(spark, kept, ITEMS, "delete-brand-over-100")
 
 
@@ -252,9 +293,11 @@ DELETE_BRAND_OVER_100_SQL = (
 )
 
 
-def delete_brand_partition(spark: SparkSession, base_dir: str, brand: str = DELETE_BRAND) -> DataFrame:
+def delete_brand_partition(
+    spark: SparkSession, base_dir: str, brand: str = DELETE_BRAND, as_of: str = STATE_AS_OF
+) -> DataFrame:
     """Delete every row of one brand; writes the new table."""
-    kept = delete_where(_live(spark, base_dir), F.col("item_brand_name") == brand)
+    kept = delete_where(_live(spark, base_dir, as_of), F.col("item_brand_name") == brand)
     return c.save_new_table(spark, kept, ITEMS, "delete-brand-partition")
 
 
@@ -263,9 +306,11 @@ DELETE_BRAND_PARTITION_SQL = (
 )
 
 
-def null_units_expired_brand(spark: SparkSession, base_dir: str, brand: str = NULL_BRAND) -> DataFrame:
+def null_units_expired_brand(
+    spark: SparkSession, base_dir: str, brand: str = NULL_BRAND, as_of: str = STATE_AS_OF
+) -> DataFrame:
     """Null the units of one brand's expired goods; rows and write times stay."""
-    nulled = delete_columns(_live(spark, base_dir), ITEMS, _expired_of(brand), ["available_units"])
+    nulled = delete_columns(_live(spark, base_dir, as_of), ITEMS, _expired_of(brand), ["available_units"])
     return c.save_new_table(spark, nulled, ITEMS, "null-units-expired-brand")
 
 
@@ -280,9 +325,11 @@ def _sql_null_units(brand: str, source: str) -> str:
 NULL_UNITS_EXPIRED_BRAND_SQL = _sql_null_units(NULL_BRAND, _sql_live())
 
 
-def column_delete_then_range_delete(spark: SparkSession, base_dir: str, brand: str = BRAND) -> DataFrame:
+def column_delete_then_range_delete(
+    spark: SparkSession, base_dir: str, brand: str = BRAND, as_of: str = STATE_AS_OF
+) -> DataFrame:
     """Null a brand's expired units, then delete its rows over 100 units; nulled rows survive."""
-    nulled = delete_columns(_live(spark, base_dir), ITEMS, _expired_of(brand), ["available_units"])
+    nulled = delete_columns(_live(spark, base_dir, as_of), ITEMS, _expired_of(brand), ["available_units"])
     kept = delete_where(nulled, _over_100(brand))
     return c.save_new_table(spark, kept, ITEMS, "column-then-range-delete")
 
@@ -307,9 +354,10 @@ def _sql_item_value(prefix: str = "") -> str:
     )
 
 
-def encode_items_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored stock rows as topic messages keyed by brand; rows with nulls or commas are left out."""
-    return encodable(encode_items(_stored(spark, base_dir), carry=("item_brand_name", "item_name", "item_price")))
+def encode_items_query(spark: SparkSession, base_dir: str, rejects: str | None = None) -> DataFrame:
+    """Stored stock rows as topic messages keyed by brand; rows with nulls or commas go to the folder ``rejects``."""
+    encoded = encode_items(_stored(spark, base_dir), carry=("item_brand_name", "item_name", "item_price"))
+    return c.keep_encodable(spark, encoded, "unencodable-items", rejects)
 
 
 ENCODE_ITEMS_SQL = (
@@ -318,10 +366,10 @@ ENCODE_ITEMS_SQL = (
 )
 
 
-def publish_items(spark: SparkSession, base_dir: str) -> DataFrame:
+def publish_items(spark: SparkSession, base_dir: str, rejects: str | None = None) -> DataFrame:
     """Publish the encodable stored stock rows to a fresh landing folder; return what landed."""
     landing = files.new_run_dir(spark, "stock-topic")
-    publish(encode_items_query(spark, base_dir), landing)
+    publish(encode_items_query(spark, base_dir, rejects), landing)
     return read_topic(spark, landing).select(F.col("msg_key").alias("key"), "value")
 
 
@@ -392,6 +440,58 @@ ITEMDATA_INGEST_LIVE_SQL = (
 )
 
 
+def itemdata_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every row with the span in which it was current.
+
+    A version ends with the next one of its key or, at the latest, with its
+    lifetime.  The next one therefore matters only within that time, so messages
+    are put in order per key and stretch of one lifetime, and the last of a stretch
+    looks at the first of the following stretch: a key with many messages is
+    spread over as many tasks as it has stretches.
+    """
+    key, ttl = list(ITEMS.primary_key), ITEMS.ttl_seconds
+    decoded = conform(dec.decode_items(distinct_messages(c.messages(spark, base_dir, c.STOCK_TOPIC))), ITEMS)
+    messages = normalize_keys(dec.accepted(decoded), ITEMS).withColumn(
+        "_stretch", F.floor(F.unix_seconds("msg_ts") / ttl)
+    )
+    firsts = messages.groupBy(*key, "_stretch").agg(F.min("msg_ts").alias("_follows"))
+    in_order = Window.partitionBy(*key, "_stretch").orderBy("msg_ts", "msg_partition", "msg_offset")
+    written = (
+        messages.withColumn("_next", F.lead("msg_ts").over(in_order))
+        .join(firsts.withColumn("_stretch", F.col("_stretch") - 1), [*key, "_stretch"], "left")
+        .withColumns({"valid_from": F.col("msg_ts"), "_next": F.coalesce("_next", "_follows")})
+    )
+    stored = (
+        normalize_keys(_stored(spark, base_dir), ITEMS)
+        .join(firsts.groupBy(*key).agg(F.min("_follows").alias("_next")), key, "left")
+        .withColumnRenamed("write_ts", "valid_from")
+    )
+    values = [x for x in ITEMS.columns if x not in key]
+    versions = written.select(*key, "valid_from", "_next", *values).unionByName(
+        stored.select(*key, "valid_from", "_next", *values)
+    )
+    # ``least`` passes over a null: the last version lives its whole lifetime.
+    ends = F.least(F.col("valid_from") + F.expr(f"INTERVAL {ttl} SECONDS"), F.col("_next"))
+    spans = versions.withColumn("valid_to", ends).where("valid_to > valid_from")
+    return spans.select(*key, "valid_from", "valid_to", *values)
+
+
+ITEMDATA_HISTORY_SQL = f"""
+SELECT item_brand_name, item_name, item_price, valid_from,
+       least(valid_from + INTERVAL 3600 SECOND, coalesce(follows, valid_from + INTERVAL 3600 SECOND)) AS valid_to,
+       available_units, expired, rack_number
+FROM (SELECT *, lead(valid_from) OVER (PARTITION BY item_brand_name, item_name, item_price
+                                       ORDER BY tier, valid_from, msg_partition, msg_offset) AS follows
+      FROM (SELECT item_brand_name, item_name, {c.sql_price_key()} AS item_price, available_units, expired,
+                   rack_number, msg_ts AS valid_from, 1 AS tier, msg_partition, msg_offset
+            FROM {c.CONFORMING_ITEMS_SQL}
+            UNION ALL
+            SELECT item_brand_name, item_name, {c.sql_price_key()}, available_units, expired, rack_number,
+                   write_ts, 0, NULL, NULL FROM stock_state))
+WHERE follows IS NULL OR follows > valid_from
+"""
+
+
 def rebuild_itemdata_from_topic(spark: SparkSession, base_dir: str, as_of: str = REBUILD_AS_OF) -> DataFrame:
     """Backfill from the whole stock topic with no stored rows, alive at ``as_of``."""
     empty = empty_table(spark, ITEMS)
@@ -410,16 +510,21 @@ def stream_items_upsert(
     as_of: str = INGEST_AS_OF,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    run_dir: str | None = None,
 ) -> DataFrame:
-    """Stream the stock topic into the lifetime table from the stored rows; live rows at ``as_of``."""
-    run = files.new_run_dir(spark, "stream-items")
+    """Stream the stock topic into the lifetime table from the stored rows; live rows at ``as_of``.
+
+    Call again with the same ``run_dir`` and an ``as_of`` no earlier to resume.
+    """
+    run = run_dir or files.new_run_dir(spark, "stream-items")
+    trigger = trigger or {"availableNow": True}
     table = initial_table(spark, f"{run}/table", ITEMS, c.path_of(base_dir, c.STOCK_STATE))
     stream = read_topic_stream(spark, c.path_of(base_dir, c.STOCK_TOPIC), max_files_per_trigger=max_files_per_trigger)
     query = start_ingest(
         stream, table, f"{run}/checkpoint", Quarantine(f"{run}/quarantine"),
-        trigger or {"availableNow": True}, preview=False,
+        trigger, preview=False, alive_at=as_of,
     )
-    run_until_caught_up(query)
+    wait_if_bounded(query, trigger)
     return expire(table.rows(), ITEMS, as_of)
 
 
@@ -438,6 +543,7 @@ def run_items_job(
     trigger: dict | None = None,
     strict: bool = False,
     max_files_per_trigger: int | None = None,
+    alive_at: datetime | str | None = None,
 ) -> IngestRun:
     """The whole stock job; a rerun with the same ``run_dir`` resumes.
 
@@ -445,7 +551,9 @@ def run_items_job(
     of ``brand`` (under ``run_dir/reports``), deletes that brand's rows over
     100 units, deletes ``delete_brand`` whole and nulls the units of
     ``null_brand``'s expired goods.  Then it streams the topic in,
-    last write wins, refusing empty and non-ASCII brands.
+    last write wins, refusing empty and non-ASCII brands.  Rows dead at ``alive_at``
+    are dropped on the way: by default at ``start`` or, without one, at the time
+    of each batch.
     """
     table = stream_table(spark, f"{run_dir}/table", ITEMS)
     if table.latest() is None:
@@ -473,7 +581,7 @@ def run_items_job(
     stream = read_topic_stream(spark, topic, max_files_per_trigger=max_files_per_trigger)
     query = start_ingest(
         stream, table, f"{run_dir}/checkpoint", Quarantine(f"{run_dir}/quarantine", strict=strict),
-        trigger, preview=True, merge=merge_items,
+        trigger, preview=True, merge=merge_items, alive_at=alive_at or start or CLOCK,
     )
     wait_if_bounded(query, trigger)
     return IngestRun(table, query)
@@ -483,7 +591,7 @@ def items_job(spark: SparkSession, base_dir: str, as_of: str = INGEST_AS_OF) ->
     """Run the stock job over the stored table and the whole topic; live rows at ``as_of``."""
     run = files.new_run_dir(spark, "items-job")
     job = run_items_job(
-        spark, _stored(spark, base_dir), c.path_of(base_dir, c.STOCK_TOPIC), run, start=STATE_AS_OF
+        spark, _stored(spark, base_dir), c.path_of(base_dir, c.STOCK_TOPIC), run, start=STATE_AS_OF, alive_at=as_of
     )
     return expire(job.table.rows(), ITEMS, as_of)
 

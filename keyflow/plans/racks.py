@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators import decode as dec
 from keyflow.operators.deletes import delete_columns, delete_partition, delete_where
-from keyflow.operators.encode import encodable, encode_items
+from keyflow.operators.encode import encode_items
 from keyflow.operators.reads import bounded_clustering_rank, lookup, read
 from keyflow.operators.writes import insert_if_absent, stamp_messages
 from keyflow.plans import common as c
@@ -27,7 +27,6 @@ from keyflow.streaming.ingest import (
     Quarantine,
     initial_table,
     merge_racks,
-    run_until_caught_up,
     start_ingest,
     stream_table,
     wait_if_bounded,
@@ -39,6 +38,9 @@ READ_ITEM = "rug"
 RANGE_ITEM = "desk"
 POINT_ITEM = "desk"
 POINT_RACK = 5
+READ_PAIR = (BRAND, READ_ITEM)
+RANGE_PAIR = (BRAND, RANGE_ITEM)
+POINT_KEY = (BRAND, POINT_ITEM, POINT_RACK)
 # Pairs pruned before ingestion: rows over 100 units, the whole pair, and
 # the pair whose units are nulled.
 PRUNE_OVER_100 = (BRAND, "rug")
@@ -61,7 +63,7 @@ def _pair(brand: str, item: str):
     return (F.col("item_brand_name") == brand) & (F.col("item_name") == item)
 
 
-def _sql_pair(pair: tuple[str, str]) -> str:
+def _sql_pair(pair: tuple) -> str:
     return f"item_brand_name = '{pair[0]}' AND item_name = '{pair[1]}'"
 
 
@@ -117,6 +119,85 @@ RACK_POINT_LOOKUP_SQL = (
 )
 
 
+def racks_job_reports(
+    spark: SparkSession,
+    base_dir: str,
+    read_pair: tuple[str, str] = READ_PAIR,
+    range_pair: tuple[str, str] = RANGE_PAIR,
+    point_key: tuple[str, str, int] = POINT_KEY,
+) -> DataFrame:
+    """The three reads that the rack job reports before it changes anything, as one table.
+
+    Each row names its read and its place in rack order there.
+    """
+    stored = _stored(spark, base_dir)
+    units, flag = F.col("available_units"), F.lit(None).cast("boolean").alias("expired")
+    pair = bounded_clustering_rank(stored.where(_pair(*read_pair)), RACKS)
+    first_three = bounded_clustering_rank(stored.where(_pair(*range_pair) & (units >= 20)), RACKS).where("rank <= 3")
+    point = lookup(stored, RACKS, **dict(zip(RACKS.primary_key, point_key)))
+    return (
+        pair.select(F.lit("rack_pair_items").alias("read"), "rank", "item_name", units, flag)
+        .unionByName(first_three.select(
+            F.lit("rack_pair_first_three_at_least_20").alias("read"), "rank", "item_name", units, flag
+        ))
+        .unionByName(point.select(
+            F.lit("rack_point_lookup").alias("read"), F.lit(1).alias("rank"),
+            F.lit(None).cast("string").alias("item_name"), units, "expired",
+        ))
+    )
+
+
+RACKS_JOB_REPORTS_SQL = f"""
+SELECT 'rack_pair_items' AS read, CAST(row_number() OVER (ORDER BY rack_number) AS INTEGER) AS rank,
+       item_name, available_units, NULL::BOOLEAN AS expired
+FROM rack_state WHERE {_sql_pair(READ_PAIR)}
+UNION ALL
+SELECT 'rack_pair_first_three_at_least_20', CAST(row_number() OVER (ORDER BY rack_number) AS INTEGER) AS rank,
+       item_name, available_units, NULL
+FROM rack_state WHERE {_sql_pair(RANGE_PAIR)} AND available_units >= 20 QUALIFY rank <= 3
+UNION ALL
+SELECT 'rack_point_lookup', 1, NULL, available_units, expired
+FROM rack_state WHERE {_sql_pair(POINT_KEY)} AND rack_number = {POINT_RACK}
+"""
+
+
+def stale_racks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored rack rows whose newest stock message says something else.
+
+    The first write wins, so a rack keeps its first record; this lists what that
+    rule has left behind.  A stored null differs from every value.
+    """
+    fields = {"available_units": "units", "expired": "expired", "item_price": "price"}
+    newest = F.max(F.struct("msg_ts", "msg_partition", "msg_offset", *fields)).alias("_newest")
+    messages = dec.accepted(dec.decode_items(c.messages(spark, base_dir, c.STOCK_TOPIC)))
+    joined = _stored(spark, base_dir).join(
+        messages.groupBy(*RACKS.primary_key).agg(newest), list(RACKS.primary_key)
+    )
+    same = F.lit(True)
+    for name in fields:
+        same = same & F.coalesce(F.col(name) == F.col(f"_newest.{name}"), F.lit(False))
+    pairs = [
+        F.col(source).alias(f"{side}_{short}")
+        for name, short in fields.items()
+        for side, source in (("stored", name), ("newest", f"_newest.{name}"))
+    ]
+    return joined.where(~same).select(*RACKS.primary_key, *pairs, F.col("_newest.msg_ts").alias("newest_ts"))
+
+
+STALE_RACKS_SQL = f"""
+SELECT s.item_brand_name, s.item_name, s.rack_number, s.available_units AS stored_units,
+       m.available_units AS newest_units, s.expired AS stored_expired, m.expired AS newest_expired,
+       s.item_price AS stored_price, m.item_price AS newest_price, m.msg_ts AS newest_ts
+FROM rack_state s JOIN (
+  SELECT * FROM {c.ACCEPTED_ITEMS_SQL}
+  QUALIFY row_number() OVER (PARTITION BY item_brand_name, item_name, rack_number
+                             ORDER BY msg_ts DESC, msg_partition DESC, msg_offset DESC) = 1) m
+USING (item_brand_name, item_name, rack_number)
+WHERE s.available_units IS DISTINCT FROM m.available_units OR s.expired IS DISTINCT FROM m.expired
+   OR s.item_price IS DISTINCT FROM m.item_price
+"""
+
+
 def racks_clustering_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every rack row numbered by rack order within its brand and item.
 
@@ -178,9 +259,13 @@ def _sql_nulled_pair(pair: tuple[str, str], source: str = "rack_state") -> str:
 NULL_RACK_PAIR_UNITS_SQL = f"SELECT * FROM {_sql_nulled_pair(NULL_PAIR)}"
 
 
-def encode_racks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored rack rows as stock-topic messages keyed by brand, in the topic's field order."""
-    return encodable(encode_items(_stored(spark, base_dir), carry=("item_brand_name", "item_name", "rack_number")))
+def encode_racks(spark: SparkSession, base_dir: str, rejects: str | None = None) -> DataFrame:
+    """Stored rack rows as stock-topic messages keyed by brand, in the topic's field order.
+
+    Rows with nulls or commas go to the folder ``rejects``.
+    """
+    encoded = encode_items(_stored(spark, base_dir), carry=("item_brand_name", "item_name", "rack_number"))
+    return c.keep_encodable(spark, encoded, "unencodable-racks", rejects)
 
 
 ENCODE_RACKS_SQL = (
@@ -250,17 +335,25 @@ REBUILD_RACKS_FROM_TOPIC_SQL = _sql_insert("(SELECT * FROM rack_state WHERE fals
 
 
 def stream_racks_insert(
-    spark: SparkSession, base_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    base_dir: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    run_dir: str | None = None,
 ) -> DataFrame:
-    """Stream the stock topic into the rack table, starting from the stored rows."""
-    run = files.new_run_dir(spark, "stream-racks")
+    """Stream the stock topic into the rack table, starting from the stored rows.
+
+    Call again with the same ``run_dir`` to resume.
+    """
+    run = run_dir or files.new_run_dir(spark, "stream-racks")
+    trigger = trigger or {"availableNow": True}
     table = initial_table(spark, f"{run}/table", RACKS, c.path_of(base_dir, c.RACK_STATE))
     stream = read_topic_stream(spark, c.path_of(base_dir, c.STOCK_TOPIC), max_files_per_trigger=max_files_per_trigger)
     query = start_ingest(
         stream, table, f"{run}/checkpoint", Quarantine(f"{run}/quarantine"),
-        trigger or {"availableNow": True}, preview=False,
+        trigger, preview=False,
     )
-    run_until_caught_up(query)
+    wait_if_bounded(query, trigger)
     return table.rows()
 
 
@@ -275,33 +368,40 @@ def run_racks_job(
     trigger: dict | None = None,
     strict: bool = False,
     max_files_per_trigger: int | None = None,
+    read_pair: tuple[str, str] = READ_PAIR,
+    range_pair: tuple[str, str] = RANGE_PAIR,
+    point_key: tuple[str, str, int] = POINT_KEY,
+    prune_pair: tuple[str, str] = PRUNE_OVER_100,
+    delete_pair: tuple[str, str] = DELETE_PAIR,
+    null_pair: tuple[str, str] = NULL_PAIR,
 ) -> IngestRun:
     """The whole rack job; a rerun with the same ``run_dir`` resumes.
 
-    Before ingestion it reports the three reads (under ``run_dir/reports``),
-    deletes the over-100 rows of one pair, deletes another pair whole and
-    nulls the units of a third.  Then it streams the topic in,
-    first write wins.
+    Before ingestion it reports all racks of ``read_pair``, the first three of
+    ``range_pair`` with at least 20 units and the row of ``point_key`` (under
+    ``run_dir/reports``), deletes the over-100 rows of ``prune_pair``, deletes
+    ``delete_pair`` whole and nulls the units of ``null_pair``.  Then it streams
+    the topic in, first write wins.
     """
     table = stream_table(spark, f"{run_dir}/table", RACKS)
     if table.latest() is None:
         reports = {
             "rack_pair_items": read(
-                stored_rows, RACKS, ["rack_number", "item_name", "available_units"], _pair(BRAND, READ_ITEM)
+                stored_rows, RACKS, ["rack_number", "item_name", "available_units"], _pair(*read_pair)
             ),
             "rack_pair_first_three_at_least_20": read(
                 stored_rows, RACKS, ["rack_number", "item_name", "available_units"],
-                [_pair(BRAND, RANGE_ITEM), F.col("available_units") >= 20], limit=3,
+                [_pair(*range_pair), F.col("available_units") >= 20], limit=3,
             ),
             "rack_point_lookup": lookup(
-                stored_rows, RACKS, item_brand_name=BRAND, item_name=POINT_ITEM, rack_number=POINT_RACK
+                stored_rows, RACKS, **dict(zip(RACKS.primary_key, point_key))
             ).select("expired", "available_units"),
         }
         for name, report in reports.items():
             report.write.mode("overwrite").parquet(f"{run_dir}/reports/{name}")
-        pruned = delete_where(stored_rows, _pair(*PRUNE_OVER_100) & (F.col("available_units") > 100))
-        pruned = delete_partition(pruned, RACKS, item_brand_name=DELETE_PAIR[0], item_name=DELETE_PAIR[1])
-        pruned = delete_columns(pruned, RACKS, _pair(*NULL_PAIR), ["available_units"])
+        pruned = delete_where(stored_rows, _pair(*prune_pair) & (F.col("available_units") > 100))
+        pruned = delete_partition(pruned, RACKS, item_brand_name=delete_pair[0], item_name=delete_pair[1])
+        pruned = delete_columns(pruned, RACKS, _pair(*null_pair), ["available_units"])
         table.commit(pruned, note="before ingestion")
     trigger = trigger or {"availableNow": True}
     stream = read_topic_stream(spark, topic, max_files_per_trigger=max_files_per_trigger)
@@ -313,10 +413,13 @@ def run_racks_job(
     return IngestRun(table, query)
 
 
-def racks_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the rack job over the stored table and the whole topic; return the table."""
+def racks_job(spark: SparkSession, base_dir: str, **keys) -> DataFrame:
+    """Run the rack job over the stored table and the whole topic; return the table.
+
+    ``keys`` are the pairs and the key that :func:`run_racks_job` takes.
+    """
     run = files.new_run_dir(spark, "racks-job")
-    job = run_racks_job(spark, _stored(spark, base_dir), c.path_of(base_dir, c.STOCK_TOPIC), run)
+    job = run_racks_job(spark, _stored(spark, base_dir), c.path_of(base_dir, c.STOCK_TOPIC), run, **keys)
     return job.table.rows()
 
 

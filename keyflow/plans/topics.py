@@ -3,6 +3,8 @@ and a general predicate delete over the stored tables."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +17,7 @@ from keyflow.plans import common as c
 from keyflow.sources import files
 from keyflow.sources.tables import SnapshotTable
 from keyflow.sources.topic import TOPIC_SCHEMA, distinct_messages, read_topic_stream
-from keyflow.spec import RACKS
+from keyflow.spec import ITEMS, RACKS, VISITS
 from keyflow.streaming.ingest import first_messages
 
 TOPIC_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
@@ -89,13 +91,14 @@ TOPIC_PARTITION_SUMMARY_SQL = _sql_summary(c.VISIT_TOPIC) + " UNION ALL " + _sql
 def stream_preview_batches(
     spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream both topics and keep the first five messages of every micro-batch.
+    """Stream both topics into storage and keep the first five messages of every micro-batch.
 
     Returns the previews as written, with the topic and batch id.
     """
     run = files.new_run_dir(spark, "stream-preview")
     for topic in (c.VISIT_TOPIC, c.STOCK_TOPIC):
-        def keep_head(batch: DataFrame, batch_id: int, topic: str = topic) -> None:
+        def store(batch: DataFrame, batch_id: int, topic: str = topic) -> None:
+            batch.write.mode("overwrite").parquet(f"{run}/messages/{topic}-batch-{batch_id:08d}")
             head = first_messages(batch).withColumns(
                 {"topic": F.lit(topic), "batch_id": F.lit(batch_id).cast("bigint")}
             )
@@ -103,7 +106,7 @@ def stream_preview_batches(
 
         stream = read_topic_stream(spark, c.path_of(base_dir, topic), max_files_per_trigger=max_files_per_trigger)
         query = (
-            stream.writeStream.foreachBatch(keep_head)
+            stream.writeStream.foreachBatch(store)
             .option("checkpointLocation", f"{run}/checkpoint-{topic}")
             .trigger(availableNow=True)
             .start()
@@ -148,20 +151,34 @@ REJECT_SUMMARY_SQL = (
 )
 
 
-# General predicate delete, shown on the rack table: expired goods on
-# racks 0 to 4 with fewer than 50 units go.
-DELETE_WHERE_CONDITION = "expired AND rack_number < 5 AND available_units < 50"
-
+# General predicate delete: stale goods, and visits without an address.
+DELETE_WHERE_CONDITIONS = {
+    c.STOCK_STATE: "expired AND available_units < 50",
+    c.RACK_STATE: "expired AND rack_number < 5 AND available_units < 50",
+    c.VISIT_STATE: "ip IS NULL",
+}
+_STATE_SPECS = {c.STOCK_STATE: ITEMS, c.RACK_STATE: RACKS, c.VISIT_STATE: VISITS}
 
-def delete_where_query(spark: SparkSession, base_dir: str, condition: str = DELETE_WHERE_CONDITION) -> DataFrame:
-    """Remove the stored rack rows for which a Spark SQL condition is true; writes the new table."""
-    stored = c.stored(spark, base_dir, c.RACK_STATE, RACKS)
-    table = SnapshotTable(spark, files.new_run_dir(spark, "delete-where"), RACKS)
-    table.commit(delete_where(stored, condition), note=condition)
-    return table.rows()
 
+def delete_where_query(
+    spark: SparkSession, base_dir: str, conditions: dict[str, str] = DELETE_WHERE_CONDITIONS
+) -> DataFrame:
+    """Remove the rows of each stored table for which its Spark SQL condition is true.
 
-DELETE_WHERE_SQL = (
-    "SELECT item_brand_name, item_name, rack_number, available_units, expired, item_price, write_ts "
-    f"FROM rack_state WHERE NOT coalesce({DELETE_WHERE_CONDITION}, false)"
+    Writes every named table anew and returns the rows left in all of them, with the
+    table's name; columns that a table lacks are null.
+    """
+    left = []
+    for name, condition in conditions.items():
+        spec = _STATE_SPECS[name]
+        table = SnapshotTable(spark, files.new_run_dir(spark, f"delete-where-{name}"), spec)
+        table.commit(delete_where(c.stored(spark, base_dir, name, spec), condition), note=condition)
+        left.append(table.rows().select(F.lit(name).alias("table_name"), "*"))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), left)
+
+
+DELETE_WHERE_SQL = " UNION ALL BY NAME ".join(
+    f"SELECT '{name}' AS table_name, {', '.join(_STATE_SPECS[name].stored_columns)} "
+    f"FROM {name} WHERE NOT coalesce({condition}, false)"
+    for name, condition in DELETE_WHERE_CONDITIONS.items()
 )

@@ -11,22 +11,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.functions.fields import field_at, split_fields
 from keyflow.operators import decode as dec
 from keyflow.operators.deletes import delete_keys, delete_where
-from keyflow.operators.encode import encodable, encode_visits
+from keyflow.operators.encode import encode_visits
 from keyflow.operators.reads import read
 from keyflow.operators.writes import stamp_messages, upsert
 from keyflow.plans import common as c
 from keyflow.sources import files
-from keyflow.sources.tables import empty_table
-from keyflow.sources.topic import distinct_messages, publish, read_topic, read_topic_stream
+from keyflow.sources.tables import SnapshotTable, empty_table
+from keyflow.sources.topic import TOPIC_SCHEMA, distinct_messages, publish, read_topic, read_topic_stream
 from keyflow.spec import VISITS
 from keyflow.streaming.ingest import (
     IngestRun,
     Quarantine,
     initial_table,
     merge_visits,
-    run_until_caught_up,
     start_ingest,
     stream_table,
     wait_if_bounded,
@@ -164,9 +164,38 @@ REQUESTED_USER_VISITS_SQL = (
 )
 
 
-def encode_visits_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored visits as topic messages keyed by IP; rows with nulls or commas are left out."""
-    return encodable(encode_visits(_stored(spark, base_dir)))
+def visit_erasure_job(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Rewrite the visit topic without the messages of users who asked to be erased.
+
+    A message goes when its user, the fifth field whether or not it decodes, has a
+    request made at or after the message's time; later visits of that user stay.
+    The cleaned log is written under ``run_dir/topic`` with the topic's columns, and
+    the stored visits without the requested users under ``run_dir/table``.
+    """
+    run = run_dir or files.new_run_dir(spark, "visit-erasure")
+    last_request = c.erase_requests(spark, base_dir).groupBy("user_id").agg(F.max("requested_at").alias("_asked"))
+    messages = distinct_messages(c.messages(spark, base_dir, c.VISIT_TOPIC))
+    user = field_at(split_fields("value"), len(dec.VISIT_LAYOUT) - 1)
+    marked = messages.withColumn("_user", user).join(
+        last_request.withColumnRenamed("user_id", "_user"), "_user", "left"
+    )
+    kept = marked.where(F.col("_asked").isNull() | (F.col("_asked") < F.col("msg_ts")))
+    kept.select(*TOPIC_SCHEMA.names).write.parquet(f"{run}/topic")
+    remaining = delete_keys(_stored(spark, base_dir), last_request, VISITS)
+    SnapshotTable(spark, f"{run}/table", VISITS).commit(remaining, note="erased requested users")
+    return read_topic(spark, f"{run}/topic")
+
+
+VISIT_ERASURE_JOB_SQL = f"""
+SELECT msg_partition, msg_offset, msg_ts, msg_key, value
+FROM (SELECT *, {c.sql_fields()} AS f FROM {c.DISTINCT_VISITS_SQL}) m
+WHERE NOT EXISTS (SELECT 1 FROM erase_requests e WHERE e.user_id = m.f[5] AND e.requested_at >= m.msg_ts)
+"""
+
+
+def encode_visits_query(spark: SparkSession, base_dir: str, rejects: str | None = None) -> DataFrame:
+    """Stored visits as topic messages keyed by IP; rows with nulls or commas go to the folder ``rejects``."""
+    return c.keep_encodable(spark, encode_visits(_stored(spark, base_dir)), "unencodable-visits", rejects)
 
 
 _VISIT_ENCODABLE = (
@@ -180,10 +209,10 @@ ENCODE_VISITS_SQL = (
 )
 
 
-def publish_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+def publish_visits(spark: SparkSession, base_dir: str, rejects: str | None = None) -> DataFrame:
     """Publish the encodable stored visits to a fresh landing folder; return what landed."""
     landing = files.new_run_dir(spark, "visit-topic")
-    publish(encode_visits_query(spark, base_dir), landing)
+    publish(encode_visits_query(spark, base_dir, rejects), landing)
     return read_topic(spark, landing).select(F.col("msg_key").alias("key"), "value")
 
 
@@ -246,10 +275,19 @@ REBUILD_VISITS_FROM_TOPIC_SQL = _sql_upsert("(SELECT * FROM visit_state WHERE fa
 
 
 def stream_visits_upsert(
-    spark: SparkSession, base_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    base_dir: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    run_dir: str | None = None,
 ) -> DataFrame:
-    """Stream the visit topic into the per-user table, starting from the stored rows."""
-    run = files.new_run_dir(spark, "stream-visits")
+    """Stream the visit topic into the per-user table, starting from the stored rows.
+
+    Call again with the same ``run_dir`` to resume.  With a processing-time
+    trigger the stream goes on after the call, which returns the table of that moment.
+    """
+    run = run_dir or files.new_run_dir(spark, "stream-visits")
+    trigger = trigger or {"availableNow": True}
     table = initial_table(spark, f"{run}/table", VISITS, c.path_of(base_dir, c.VISIT_STATE))
     stream = read_topic_stream(spark, c.path_of(base_dir, c.VISIT_TOPIC), max_files_per_trigger=max_files_per_trigger)
     query = start_ingest(
@@ -257,10 +295,10 @@ def stream_visits_upsert(
         table,
         f"{run}/checkpoint",
         Quarantine(f"{run}/quarantine"),
-        trigger or {"availableNow": True},
+        trigger,
         preview_path=f"{run}/preview",
     )
-    run_until_caught_up(query)
+    wait_if_bounded(query, trigger)
     return table.rows()
 
 

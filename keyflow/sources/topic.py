@@ -125,29 +125,24 @@ def publish(
     batch_id = uuid.uuid4().hex
     staging = f"{root}/_staging-{batch_id}"
     target = f"{root}/{LANDING_PREFIX}{batch_id}"
-    sequence, next_offsets = _last_offsets(spark, root)
+    sequence, next_offset = _next_offset(spark, root)
     partition = F.spark_partition_id()
     # Row number within the writing task: the lower 33 bits of the id.
     row_in_partition = F.monotonically_increasing_id() - F.shiftleft(partition.cast("bigint"), 33)
     landed = kv.withColumns(
         {
             "msg_partition": partition,
-            "msg_offset": _offset_base(next_offsets, partition) + row_in_partition,
+            "msg_offset": F.lit(next_offset) + row_in_partition,
             "msg_ts": F.current_timestamp(),
         }
     ).select("msg_partition", "msg_offset", "msg_ts", F.col("key").alias("msg_key"), "value")
     landed.write.format(fmt).options(**dict(options or {})).save(staging)
-    # Record where each partition continues before the batch becomes
+    # Record where the next batch continues before this one becomes
     # visible; a failure in between leaves only a gap in the offsets.
-    written = (
-        spark.read.format(fmt).schema(TOPIC_SCHEMA).load(staging)
-        .groupBy("msg_partition").agg(F.max("msg_offset").alias("last")).collect()
-    )
-    for row in written:
-        next_offsets[row["msg_partition"]] = row["last"] + 1
+    last = spark.read.format(fmt).schema(TOPIC_SCHEMA).load(staging).agg(F.max("msg_offset")).first()[0]
     files.write_text(
         spark, f"{root}/{OFFSETS}/{sequence + 1:010d}.json",
-        json.dumps({str(k): v for k, v in sorted(next_offsets.items())}),
+        json.dumps({"next_offset": next_offset if last is None else last + 1}),
     )
     if not files.rename(spark, staging, target):
         raise RuntimeError(f"could not move {staging} into place")
@@ -157,23 +152,17 @@ def publish(
 OFFSETS = "_offsets"
 
 
-def _last_offsets(spark: SparkSession, root: str) -> tuple[int, dict[int, int]]:
-    """The latest offsets record of a landing folder: its number and next offsets.
+def _next_offset(spark: SparkSession, root: str) -> tuple[int, int]:
+    """The number of a landing folder's latest offsets record, and the offset it gives.
 
-    Offsets continue each partition's sequence across published batches, as
-    a broker would.  Only the newest small record is read, so publishing
-    costs in proportion to the batch, not to the folder.  One publisher per
-    landing folder is assumed.
+    All partitions continue at the same offset, above every earlier one, so
+    offsets rise with gaps and a record has one number, however many tasks write.
+    Only the newest record is read, so publishing costs in proportion to the
+    batch, not to the folder.  One publisher per landing folder is assumed.
     """
     names = [n for n in files.list_names(spark, f"{root}/{OFFSETS}") if n.endswith(".json")]
     if not names:
-        return 0, {}
+        return 0, 0
     record = json.loads(files.read_text(spark, f"{root}/{OFFSETS}/{names[-1]}"))
-    return int(names[-1].split(".")[0]), {int(k): int(v) for k, v in record.items()}
-
-
-def _offset_base(next_offsets: dict[int, int], partition):
-    if not next_offsets:
-        return F.lit(0).cast("bigint")
-    lookup = F.create_map(*[x for k, v in sorted(next_offsets.items()) for x in (F.lit(k), F.lit(v))])
-    return F.coalesce(lookup[partition], F.lit(0).cast("bigint"))
+    # Records of earlier versions hold one offset per partition.
+    return int(names[-1].split(".")[0]), max((int(v) for v in record.values()), default=0)

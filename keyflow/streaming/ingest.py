@@ -14,18 +14,20 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.operators import decode as dec
-from keyflow.operators.writes import conform, merge_batch, stamp_messages
+from keyflow.operators.writes import conform, expire, merge_batch, stamp_messages
 from keyflow.sources import files
 from keyflow.sources.tables import SnapshotTable
 from keyflow.spec import ITEMS, RACKS, VISITS, TableSpec
 
 PREVIEW_ROWS = 5
+CLOCK = "clock"
 
 
 def batch_path(root: str, batch_id: int, query_id: str | None) -> str:
@@ -96,8 +98,13 @@ def batch_writer(
     preview: bool = True,
     preview_path: str | None = None,
     merge: Callable | None = None,
+    alive_at: datetime | str | None = None,
 ):
-    """The ``foreachBatch`` function of an ingest stream."""
+    """The ``foreachBatch`` function of an ingest stream.
+
+    Rows whose lifetime is over at ``alive_at`` aren't copied into the next snapshot.
+    They go after the merge, as a message may replace a stored row and be dead itself.
+    """
     merge = merge or MERGES[table.spec.name]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -113,6 +120,7 @@ def batch_writer(
                 else:
                     head.show(PREVIEW_ROWS, truncate=False)
             merged = merge(table.read(), batch, quarantine, batch_id)
+            merged = expire(merged, table.spec, datetime.now(timezone.utc) if alive_at == CLOCK else alive_at)
             table.commit(merged, stream=stream_name, batch_id=batch_id)
         finally:
             batch.unpersist()
@@ -129,6 +137,7 @@ def start_ingest(
     preview: bool = True,
     preview_path: str | None = None,
     merge: Callable | None = None,
+    alive_at: datetime | str | None = None,
 ) -> StreamingQuery:
     """Start the ingest stream; ``trigger`` defaults to a batch every 5 seconds.
 
@@ -136,12 +145,16 @@ def start_ingest(
     as backfills and tests do.  Each stream needs its own ``checkpoint``,
     so two streams over one topic each see the whole feed.  Applied batches are
     remembered by the id of the query, so a fresh checkpoint starts anew.
+
+    Rows dead at ``alive_at`` are left out of new snapshots; it must not be later
+    than any instant the table is read at.  ``CLOCK`` takes the time of each batch,
+    and None keeps all rows.
     """
     trigger = trigger or {"processingTime": "5 seconds"}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         name = query_id(table.spark, checkpoint)
-        writer = batch_writer(table, name, replace(quarantine, query_id=name), preview, preview_path, merge)
+        writer = batch_writer(table, name, replace(quarantine, query_id=name), preview, preview_path, merge, alive_at)
         writer(batch, batch_id)
 
     return (

@@ -37,6 +37,13 @@ ITEM_CASES = [
     ("ABC,toys,1.25E1,-0.25,false,-1", True, ("ABC", "toys", 12.5, -0.25, False, -1)),
     ("ABC,toys,12.50,NaN,False,0", True, ("ABC", "toys", 12.5, None, False, 0)),
     ("ABC,toys,1.5,Infinity,true,49", True, ("ABC", "toys", 1.5, float("inf"), True, 49)),
+    ("ABC,toys, 12.5,\t12.5f ,true,1", True, ("ABC", "toys", 12.5, 12.5, True, 1)),
+    ("ABC,toys,0x1.8p3,1e1D,true,1", True, ("ABC", "toys", 12.0, 10.0, True, 1)),
+    ("ABC,toys,nan,5.0,true,1", False, None),
+    ("ABC,toys,NaNf,5.0,true,1", False, None),
+    ("ABC,toys,1 .5,5.0,true,1", False, None),
+    ("ABC,toys,0x18,5.0,true,1", False, None),
+    ("ABC,toys,\u00a01.5,5.0,true,1", False, None),
     ("ABC,toys,1.5,5.0,yes,1", False, None),
     ("ABC,toys,1.5,5.0,1,1", False, None),
     ("ABC,toys,1.5,5.0,true,40000", False, None),
@@ -76,7 +83,7 @@ def test_null_value_is_rejected(spark):
 def test_split_keeps_inner_and_drops_trailing_empties(spark):
     df = spark.createDataFrame([("a,,b,,",), ("",), (",,,",), ('"q,r"',), ("a,\n",)], "v string")
     got = [r[0] for r in df.select(split_fields("v")).collect()]
-    assert got == [["a", "", "b"], [""], [""], ['"q', 'r"'], ["a", "\n"]]
+    assert got == [["a", "", "b"], [""], [], ['"q', 'r"'], ["a", "\n"]]
 
 
 def test_accepted_and_rejected_partition_the_input(spark):

@@ -15,7 +15,8 @@ from keyflow.operators import decode as dec
 from tests.conftest import topic_rows
 
 INT = re.compile(r"[+-]?[0-9]+")
-FLOAT = re.compile(r"[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)")
+FLOAT = re.compile(r"([+-]?(?:NaN|Infinity|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?(?=[fFdD]?$)))[fFdD]?")
+BLANKS = "".join(map(chr, range(33)))
 
 
 def _int(text, lo, hi):
@@ -25,7 +26,10 @@ def _int(text, lo, hi):
 
 
 def _float(text):
-    return float(text) if FLOAT.fullmatch(text) else None
+    text = text.strip(BLANKS)
+    found = FLOAT.fullmatch(text)
+    # Only numbers take a suffix.
+    return float(found[1]) if found and not re.search("(NaN|Infinity).", text) else None
 
 
 def _bool(text):
@@ -54,7 +58,7 @@ def model_visit(line):
 
 
 piece = st.sampled_from(
-    ["0", "7", "-3", "+12", "007", " 5", "5 ", "1.5", "12.50", "1.25E1", "2.5e-3", ".5", "5.", "1e3",
+    ["0", "7", "-3", "+12", "007", " 5", "5 ", "1.5", "12.50", "1.25E1", "2.5e-3", ".5", "5.", "1e3", "2.5f", " 7D ", "NaNd",
      "NaN", "-Infinity", "Infinity", "inf", "nan", "2147483648", "40000", "-32768", "99999999999999999999",
      "true", "FALSE", "True", "yes", "1", "", "x", "ABC", "Äbc", '"q', 'r"', "a b"]
 )

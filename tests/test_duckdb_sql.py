@@ -13,7 +13,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from keyflow.plans import items, racks, topics, visits
+from keyflow.plans import items, racks, topics, traffic, visits
 from tests.conftest import data_dir
 
 TABLES = ["visit_messages", "stock_messages", "visit_state", "stock_state", "rack_state", "erase_requests"]
@@ -79,6 +79,13 @@ PAIRS = [
     (racks.rebuild_racks_from_topic, racks.REBUILD_RACKS_FROM_TOPIC_SQL),
     (racks.stream_racks_insert, racks.STREAM_RACKS_INSERT_SQL),
     (racks.racks_job, racks.RACKS_JOB_SQL),
+    (racks.racks_job_reports, racks.RACKS_JOB_REPORTS_SQL),
+    (racks.stale_racks, racks.STALE_RACKS_SQL),
+    (items.items_job_reports, items.ITEMS_JOB_REPORTS_SQL),
+    (items.itemdata_history, items.ITEMDATA_HISTORY_SQL),
+    (visits.visit_erasure_job, visits.VISIT_ERASURE_JOB_SQL),
+    (traffic.visit_sessions, traffic.VISIT_SESSIONS_SQL),
+    (traffic.hourly_site_traffic, traffic.HOURLY_SITE_TRAFFIC_SQL),
 ]
 
 
