@@ -185,3 +185,51 @@ def test_delete_where_covers_every_table(spark, scratch):
     conditions = {"stock_state": "available_units < 5", "rack_state": "available_units < 5", "visit_state": "time > 5"}
     left = topics.delete_where_query(spark, scratch, conditions)
     assert sorted(r["table_name"] for r in left.collect()) == ["rack_state", "visit_state"]
+
+
+@pytest.mark.parametrize("job", [
+    items.brand_items, items.brand_items_over_100, items.brand_first_two_at_most_80, items.itemdata_key_lookup,
+    items.itemdata_clustering_rank, items.first_n_per_brand, items.stock_units_between, items.expired_goods,
+    items.delete_brand_over_100, items.delete_brand_partition, items.null_units_expired_brand,
+    items.column_delete_then_range_delete,
+])
+def test_stock_reads_and_deletes_take_an_instant(spark, scratch, job):
+    stored = [(items.BRAND, items.LOOKUP_NAME, items.LOOKUP_PRICE, 200.0, True, 1, at(0))]
+    _write(spark.createDataFrame(stored, STOCK_ROW), scratch, "stock_state")
+    emptied = job in (items.brand_first_two_at_most_80, items.delete_brand_over_100)
+    assert job(spark, scratch, as_of="1970-01-01T00:59:59+00:00").count() == (0 if emptied else 1)
+    assert job(spark, scratch, as_of="1970-01-01T01:00:00+00:00").count() == 0
+
+
+def test_units_range_and_requested_visits(spark, scratch):
+    units = [100.0, 100.25, 200.0, 200.25, float("nan"), None, float("inf")]
+    stored = [("B", "n", float(i), u, True, 1, at(0)) for i, u in enumerate(units)]
+    _write(spark.createDataFrame(stored, STOCK_ROW), scratch, "stock_state")
+    got = items.stock_units_between(spark, scratch, lo=100.0, hi=200.0, as_of="1970-01-01T00:00:01")
+    assert sorted(r["available_units"] for r in got.collect()) == [100.25, 200.0]
+    requests = [(1, "u", at(20), None), (2, "u", at(3), "web"), (3, "U", at(1), "api")]
+    _write(
+        spark.createDataFrame(requests, "request_id bigint, user_id string, requested_at timestamp, channel string"),
+        scratch, "erase_requests",
+    )
+    _write(spark.createDataFrame([("u", 1, "i", "a", 5, at(0)), ("w", 1, "i", "a", 5, at(0))], VISIT_ROW),
+           scratch, "visit_state")
+    rows = visits.requested_user_visits(spark, scratch).collect()
+    assert [(r["user_id"], r["requests"], r["first_requested_at"]) for r in rows] == [
+        ("u", 2, at(3).replace(tzinfo=None))
+    ]
+
+
+def test_rack_job_takes_its_keys_and_visit_stream_resumes(spark, scratch):
+    shelves = [("X", name, 1, 150.0, True, 1.0, at(0)) for name in ("a", "b", "c")]
+    _write(spark.createDataFrame(shelves, RACK_ROW), scratch, "rack_state")
+    _write(topic_rows(spark, ["0|9|X,c,1.5,7,true,1"]), scratch, "stock_messages")
+    table = racks.racks_job(spark, scratch, prune_pair=("X", "a"), delete_pair=("X", "b"), null_pair=("X", "c"))
+    assert [(r["item_name"], r["available_units"]) for r in table.collect()] == [("c", None)]
+    _write(spark.createDataFrame([("u", 1, "i", "a", 5, at(0))], VISIT_ROW), scratch, "visit_state")
+    _write(topic_rows(spark, ["0|1|2,5,b,i,u"]), scratch, "visit_messages")
+    run = f"{scratch}/run"
+    assert [r["site"] for r in visits.stream_visits_upsert(spark, scratch, run_dir=run).collect()] == ["b"]
+    _write(topic_rows(spark, ["1|2|3,5,c,i,u", "2|2|3,5,d,i,w"]), scratch, "visit_messages", "append")
+    resumed = visits.stream_visits_upsert(spark, scratch, run_dir=run)
+    assert sorted(resumed.collect()) == sorted(visits.upsert_visits(spark, scratch).collect())
