@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.flat import mix, prefix_sums, span_hashes, text_runs
+from keyflow.llm.flat import RUN_BYTES, mix, prefix_sums, span_hashes, text_runs
 from keyflow.llm.tokens import ragged, tokenizer_folder
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -65,79 +65,80 @@ class Pieces:
 
 
 class Lattice:
-    """The lattices of some words, and samples from them.  Words lie end to end, each with one slot for its end."""
+    """The lattices of some words, and samples from them.
+
+    Rows are the places in all words, grouped by their distance to the word's end,
+    longer words first.  The places that a step of some length leads to from
+    one group are thus the first rows of another.
+    """
 
     def __init__(self, pieces: Pieces, data: np.ndarray, lengths: np.ndarray):
-        ends = np.cumsum(lengths)
-        word = np.repeat(np.arange(len(lengths)), lengths)
-        at, stop, sums = np.arange(len(data)), ends[word], prefix_sums(data)
-        self.pieces, self.data, self.begin = pieces, data, ends - lengths + np.arange(len(lengths))
-        rows, self.steps, self.weights, self.found = len(data) + len(lengths), [], [], []
-        slot = at + word
+        self.pieces, self.data, self.lengths, self.ends = pieces, data, lengths, np.cumsum(lengths)
+        order = np.argsort(-lengths, kind="stable")
+        self.rank = np.empty_like(order)
+        self.rank[order] = np.arange(len(order))
+        longest = int(lengths.max(initial=0))
+        counts = np.searchsorted(-lengths[order], -np.arange(longest + 1), "right")
+        self.group = np.cumsum(counts) - counts
+
+        rows, word, sums = int(counts.sum()), np.repeat(np.arange(len(lengths)), lengths), prefix_sums(data)
+        left = self.ends[word] - np.arange(len(data))
+        row = self.group[left] + self.rank[word]
         size = np.where(data < 0x80, 1, np.where(data < 0xE0, 2, np.where(data < 0xF0, 3, 4)))
+        starts = np.flatnonzero((data & 0xC0) != 0x80)
+        steps, weights, pieces_found = [], [], []
         for length in sorted({1, 2, 3, 4, *pieces.lengths.tolist()}):
-            inside = np.flatnonzero((at + length <= stop) & ((data & 0xC0) != 0x80))
-            found = pieces.find(span_hashes(sums, inside, inside + length))
-            weight = np.where(found >= 0, pieces.weights[found], -np.inf)
-            alone = size[inside] == length
-            weight[alone & (found < 0)] = FALLBACK * length
-            if np.isfinite(weight).any():
+            starts = starts[left[starts] >= length]
+            found = pieces.find(span_hashes(sums, starts, starts + length))
+            usable = (found >= 0) | (size[starts] == length)
+            if length == 1 or usable.any():
+                at, found = row[starts[usable]], found[usable]
                 column, which = np.full(rows, -np.inf), np.full(rows, -1, np.int32)
-                column[slot[inside]], which[slot[inside]] = weight, found
-                self.steps.append(length)
-                self.weights.append(column)
-                self.found.append(which)
-        self.steps = np.array(self.steps, np.int64)
-        self.byte_of = np.zeros(rows, np.int64)
-        self.byte_of[slot] = at
-        # Log-weight of all ways from each slot to its word's end, filled from the ends backwards.
-        self.rest = np.full(rows, -np.inf)
-        self.last = self.begin + lengths
-        self.rest[self.last] = 0
-        order = np.argsort(-lengths, kind="stable")
-        longer = np.searchsorted(-lengths[order], -np.arange(1, lengths.max() + 1), "right") if len(lengths) else []
-        for back, n in enumerate(longer, 1):
-            here = self.last[order[:n]] - back
-            near = [i for i, step in enumerate(self.steps) if step <= back]
-            ways = np.stack([self.weights[i][here] + self.rest[here + self.steps[i]] for i in near])
+                column[at], which[at] = np.where(found >= 0, pieces.weights[found], FALLBACK * length), found
+                steps.append(length)
+                weights.append(column)
+                pieces_found.append(which)
+        self.steps, self.found = np.array(steps, np.int64), np.stack(pieces_found)
+
+        # Log-weight of all ways from each place to its word's end, and running sums of the steps' shares, so that a draw only compares.
+        self.rest, self.mass = np.zeros(rows), np.zeros((rows, len(steps)))
+        for back in range(1, longest + 1):
+            low, n = self.group[back], counts[back]
+            near = [(i, self.group[back - step]) for i, step in enumerate(steps) if step <= back]
+            ways = np.stack([weights[i][low : low + n] + self.rest[to : to + n] for i, to in near])
             top = np.maximum(ways.max(0), -1e300)
+            share = np.cumsum(np.exp(ways - top), 0)
             with np.errstate(divide="ignore"):
-                self.rest[here] = np.log(np.exp(ways - top).sum(0)) + top
-
-        # Running chances of the steps from each slot, so that a draw only compares.
-        self.weights, self.found = np.stack(self.weights, 1), np.stack(self.found, 1)
-        ahead = np.minimum(np.arange(rows)[:, None] + self.steps, rows - 1)
-        with np.errstate(invalid="ignore"):
-            self.mass = np.cumsum(np.exp(self.weights + self.rest[ahead] - self.rest[:, None]), 1)
+                self.rest[low : low + n] = np.log(share[-1]) + top
+            self.mass[low : low + n, : len(near)] = share.T
+            self.mass[low : low + n, len(near) :] = share[-1][:, None]
 
     def draw(self, words: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """One segmentation of each word: log-probability, a hash of its cuts, its number of ids, and all ids."""
-        here, active = self.begin[words].copy(), np.arange(len(words))
-        logp, key = -self.rest[here], np.zeros(len(words), np.uint64)
-        owners, ids = [], []
-        turn = 0
+        active, left, rank = np.arange(len(words)), self.lengths[words], self.rank[words]
+        logp, key = -self.rest[self.group[left] + rank], np.zeros(len(words), np.uint64)
+        counts, drawn, turn = np.zeros(len(words), np.int64), [], 0
         while len(active):
             turn += 1
-            at = here[active]
+            at = self.group[left] + rank
             mass = self.mass[at]
             random = (mix(seeds[active] + np.uint64(turn)) >> np.uint64(11)) / 2.0**53
-            choice = (mass <= random[:, None] * mass[:, -1:]).sum(1)
-            step = self.steps[choice]
-            found = self.found[at, choice]
-            logp[active] += self.weights[at, choice]
+            choice = (mass > random[:, None] * mass[:, -1:]).argmax(1)
+            step, found = self.steps[choice], self.found[choice, at]
+            logp[active] += np.where(found >= 0, self.pieces.weights[found], FALLBACK * step)
             key[active] = mix(key[active] + step.astype(np.uint64))
-            plain = found >= 0
-            owners.append(np.stack([active[plain], np.full(plain.sum(), turn * 8)]))
-            ids.append(self.pieces.ids[found[plain]])
-            for k in range(4):  # a character without a piece becomes its bytes
-                bare = np.flatnonzero(~plain & (step > k))
-                owners.append(np.stack([active[bare], np.full(len(bare), turn * 8 + k)]))
-                ids.append(self.pieces.byte_ids[self.data[self.byte_of[at[bare]] + k]])
-            here[active] += step
-            active = active[here[active] < self.last[words[active]]]
-        owner, place = np.concatenate(owners, 1) if owners else np.zeros((2, 0), np.int64)
-        order = np.lexsort((place, owner))
-        return logp, key, np.bincount(owner, minlength=len(words)), np.concatenate([np.zeros(0, np.int32), *ids])[order]
+            drawn.append((active, counts[active], found, step, self.ends[words[active]] - left))
+            counts[active] += np.where(found >= 0, 1, step)
+            left = left - step
+            going = left > 0
+            active, left, rank = active[going], left[going], rank[going]
+        owner, before, found, step, byte = (np.concatenate(x) for x in zip(*drawn, strict=True))
+        place = (np.cumsum(counts) - counts)[owner] + before
+        ids, plain = np.empty(counts.sum(), np.int32), found >= 0
+        ids[place[plain]] = self.pieces.ids[found[plain]]
+        bare = ~plain  # a character without a piece becomes its bytes
+        ids[ragged(place[bare], step[bare])] = self.pieces.byte_ids[self.data[ragged(byte[bare], step[bare])]]
+        return logp, key, counts, ids
 
 
 def _gumbel(seeds: np.ndarray) -> np.ndarray:
@@ -230,7 +231,7 @@ def sampled_segmentations(docs: DataFrame, k: int = SAMPLES, tokenizer: str | No
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(folder)
         for batch in batches:
-            for low, high, data, offsets in text_runs(batch.column(1)):
+            for low, high, data, offsets in text_runs(batch.column(1), RUN_BYTES // 4):
                 data = np.insert(data, offsets[:-1], 32)
                 offsets = offsets + np.arange(len(offsets))
                 starts = np.flatnonzero(data == 32)
