@@ -233,3 +233,32 @@ def test_rack_job_takes_its_keys_and_visit_stream_resumes(spark, scratch):
     _write(topic_rows(spark, ["1|2|3,5,c,i,u", "2|2|3,5,d,i,w"]), scratch, "visit_messages", "append")
     resumed = visits.stream_visits_upsert(spark, scratch, run_dir=run)
     assert sorted(resumed.collect()) == sorted(visits.upsert_visits(spark, scratch).collect())
+
+
+def test_reject_summary_counts_each_message_once(spark, scratch):
+    _write(topic_rows(spark, ["0|0|1,5,a,i,u", "1|1|1,5", "4|4|1,5", "4|4|1,5", "5|5|x,5,a,i,u"]), scratch, "visit_messages")
+    _write(topic_rows(spark, ["7|0|X,c,1.5,7,maybe,1", "8|1|X,c,1.5,7,true,1"], partition=2), scratch, "stock_messages")
+    assert sorted(map(tuple, topics.reject_summary(spark, scratch).collect())) == [
+        ("stock_messages", 2, "bad expired", 1, 7, 7),
+        ("visit_messages", 0, "bad event_id", 1, 5, 5),
+        ("visit_messages", 0, "fewer than 5 fields", 2, 1, 4),
+    ]
+
+
+def test_racks_are_numbered_within_brand_and_item(spark, scratch):
+    shelves = [("X", "a", 9, 1.0), ("X", "a", -2, None), ("X", "a", 3, 5.0), ("X", "b", 7, 2.0), ("Y", "a", 4, 3.0)]
+    _write(spark.createDataFrame([(*s, True, 1.0, at(0)) for s in shelves], RACK_ROW), scratch, "rack_state")
+    assert sorted(map(tuple, racks.racks_clustering_rank(spark, scratch).collect())) == [
+        ("X", "a", -2, None, 1), ("X", "a", 3, 5.0, 2), ("X", "a", 9, 1.0, 3), ("X", "b", 7, 2.0, 1), ("Y", "a", 4, 3.0, 1),
+    ]
+
+
+def test_round_trips_report_rows_that_a_message_cannot_hold(spark, scratch):
+    stored = [("u", 1, "i", "a", 5, at(0)), ("v", 1, "i", "a,b", 5, at(0)), ("w", None, "i", "a", 5, at(0))]
+    _write(spark.createDataFrame(stored, VISIT_ROW), scratch, "visit_state")
+    assert sorted(map(tuple, visits.visit_round_trip(spark, scratch).collect())) == [("u", True), ("v", False), ("w", False)]
+    stock = [("X", "a", 1.5, 7.0, True, 1, at(0)), ("X", "b,c", 1.5, 7.0, True, 1, at(0)), ("X", "d", 1.5, None, True, 1, at(0))]
+    _write(spark.createDataFrame(stock, STOCK_ROW), scratch, "stock_state")
+    assert sorted(map(tuple, items.item_round_trip(spark, scratch).collect())) == [
+        ("X", "a", 1.5, True), ("X", "b,c", 1.5, False), ("X", "d", 1.5, False),
+    ]
