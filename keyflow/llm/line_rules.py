@@ -1,9 +1,12 @@
 """Quality rules: text statistics, and boilerplate found by how many documents of a host share a line.
 
 Lines are normalised (lower case, runs of white space as one, outer white space
-cut) and hashed.  For each host, the distinct texts that hold a line are counted,
-so exact copies count once.  A line above both limits is boilerplate; a document
-left with too little of its text once such lines are removed is rejected.
+cut) and hashed.  For each host, the different texts that hold a line are counted.
+Copies of a document share all their lines, so what else a text holds decides its
+weight: a sample of its word shingles tells how many texts hold most of it, and
+together these count as one.  A line above both limits is boilerplate, whatever its
+length; a document left with too little of its text once such lines are removed is
+rejected.
 """
 
 from __future__ import annotations
@@ -16,12 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.flat import LOWER, SPACE, mix, prefix_sums, span_hashes, spans, sum_by_text, text_of, text_runs, window_hashes
+from keyflow.llm.near_duplicates import shingles
 from keyflow.llm.tables import stored
+from keyflow.llm.tokens import ragged
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
+#: Shingles sampled from each text, and the share of them that other texts must hold too for it to be their copy.
+SAMPLED = 64
+COPIED = 0.8
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[[ord(c) for c in SYMBOLS]] = True
@@ -74,7 +82,7 @@ def _measure(data: np.ndarray, offsets: np.ndarray) -> tuple[dict[str, np.ndarra
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id, host, the statistics of ``STATS``, a hash of the text, and its lines as hashes and word counts."""
+    """doc_id, host, the statistics of ``STATS``, a hash of the text, its lines as hashes and word counts, and its sampled shingles."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,30 +90,58 @@ def text_statistics(docs: DataFrame) -> DataFrame:
                 stats, lines, sizes, first = _measure(data, offsets)
                 whole = span_hashes(prefix_sums(data), offsets[:-1], offsets[1:]).view(np.int64)
                 lists = [pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(x)) for x in (lines.view(np.int64), sizes)]
+                hashes, _, start = shingles(data, offsets)
+                sizes = np.minimum(np.diff(start), SAMPLED)  # the smallest hashes, so that copies sample the same shingles
+                ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+                lists.append(pa.ListArray.from_arrays(ends, pa.array(hashes[ragged(start[:-1], sizes)].view(np.int64))))
                 yield pa.record_batch(
                     [batch.column(0)[low:high], batch.column(1)[low:high]]
                     + [pa.array(stats[k], pa.int64()) for k in STATS]
                     + [pa.array(whole), *lists],
-                    ["doc_id", "host", *STATS, "text_hash", "lines", "line_words"],
+                    ["doc_id", "host", *STATS, "text_hash", "lines", "line_words", "shingles"],
                 )
 
     schema = "doc_id long, host string, " + "".join(f"{k} long, " for k in STATS)
     return docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text").mapInArrow(
-        measure, schema + "text_hash long, lines array<long>, line_words array<long>"
+        measure, schema + "text_hash long, lines array<long>, line_words array<long>, shingles array<long>"
     )
 
 
-def frequent_lines(lines: DataFrame, min_texts: int, min_share: float) -> DataFrame:
-    """Host and hash of the lines that at least ``min_texts`` distinct texts and ``min_share`` of a host's texts hold.
+def text_copies(samples: DataFrame) -> DataFrame:
+    """host, text_hash and n_alike: how many texts of the host hold the share ``COPIED`` of a text's shingles, if several do.
 
-    ``lines`` has host, line and text_hash.  Copies of a text fall together
-    before they are counted, and each task reduces its own rows first.
+    ``samples`` has one row per text: host, text_hash and shingles.
     """
-    texts = lines.select("host", "text_hash").distinct().groupBy("host").agg(F.count("*").alias("n_texts"))
+    place = F.ceil(COPIED * F.size("shingles")).cast("int") - 1
+    sampled = samples.select("host", "text_hash", place.alias("place"), F.explode("shingles").alias("shingle"))
+    shared = sampled.groupBy("host", "shingle").agg(F.count("*").alias("n")).where("n > 1")
     return (
-        lines.distinct()
+        sampled.join(shared, ["host", "shingle"])
+        .groupBy("host", "text_hash", "place")
+        .agg(F.sort_array(F.collect_list("n"), asc=False).alias("counts"))
+        .select("host", "text_hash", F.get("counts", F.col("place")).alias("n_alike"))
+        .where("n_alike is not null")
+    )
+
+
+def frequent_lines(measured: DataFrame, min_texts: int, min_share: float) -> DataFrame:
+    """Host and hash of the lines that at least ``min_texts`` different texts and ``min_share`` of a host's texts hold.
+
+    ``measured`` has host, text_hash, lines and shingles.  Equal texts fall
+    together before they are counted, and those that are copies but for a few
+    words count as one.  Each task reduces its own rows first.
+    """
+    lines = measured.select("host", "text_hash", F.explode("lines").alias("line")).distinct()
+    texts = measured.select("host", "text_hash").distinct().groupBy("host").agg(F.count("*").alias("n_texts"))
+    common = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_texts)
+    held = stored(lines.join(common.select("host", "line"), ["host", "line"]), "common-lines")
+    holders = measured.join(held.select("host", "text_hash").distinct(), ["host", "text_hash"], "left_semi")
+    samples = stored(holders.groupBy("host", "text_hash").agg(F.first("shingles").alias("shingles")), "sampled-shingles")
+    weight = 1 / F.coalesce("n_alike", F.lit(1))
+    return (
+        held.join(text_copies(samples), ["host", "text_hash"], "left")
         .groupBy("host", "line")
-        .agg(F.count("*").alias("n"))
+        .agg(F.round(F.sum(weight), 6).alias("n"))
         .where(F.col("n") >= min_texts)
         .join(texts, "host")
         .where(F.col("n") >= min_share * F.col("n_texts"))
@@ -114,23 +150,20 @@ def frequent_lines(lines: DataFrame, min_texts: int, min_share: float) -> DataFr
 
 
 def quality_rules(
-    docs: DataFrame, min_texts: int = 20, min_share: float = 0.002, max_line_words: int = 40, min_left: float = 0.3
+    docs: DataFrame, min_texts: int = 20, min_share: float = 0.002, min_left: float = 0.3
 ) -> DataFrame:
     """One row per document: its statistics, words in boilerplate lines, ``base_failed`` and ``kept``.
 
     A document fails the base rules if it has under ``MIN_WORDS`` words or over
     ``MAX_REPEATED_PERCENT`` percent of them in repeated windows.  It is depleted
     if its boilerplate lines leave under the share ``min_left`` of its words.
-    Lines of over ``max_line_words`` words are passages, which near-duplicate
-    detection judges; they are never boilerplate.  A null text has no words, a null source is a host of
-    its own, and repeated rows are judged alike.
+    Copies of a document don't make its lines boilerplate.  A null text has no
+    words, a null source is a host of its own, and repeated rows are judged alike.
     """
-    measured = stored(text_statistics(docs), "text-statistics")
-    lines = measured.select(
-        "doc_id", F.coalesce("host", F.lit("")).alias("host"), "text_hash", F.explode(F.arrays_zip("lines", "line_words")).alias("l")
-    ).select("doc_id", "host", "text_hash", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
-    lines = lines.where(F.col("words") <= max_line_words)
-    frequent = frequent_lines(lines.select("host", "line", "text_hash"), min_texts, min_share)
+    measured = stored(text_statistics(docs).withColumn("host", F.coalesce("host", F.lit(""))), "text-statistics")
+    frequent = frequent_lines(measured, min_texts, min_share)
+    lines = measured.select("doc_id", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
+    lines = lines.select("doc_id", "host", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
     removed = lines.join(frequent, ["host", "line"]).groupBy("doc_id").agg(F.sum("words").alias("boilerplate_words"))
     left = F.col("n_words") - F.col("boilerplate_words")
     return (

@@ -92,10 +92,25 @@ def test_documents_made_of_boilerplate_are_rejected(spark):
     menu = "home news sport weather about contact privacy terms"
     rows = [(i, f"{prose(30, i + 50)}\n{menu}") for i in range(30)] + [(99, f"{menu}\n{menu}\n{menu} now")]
     docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
-    verdicts = {r.doc_id: r.kept for r in quality_rules(docs, max_line_words=40).collect()}
+    verdicts = {r.doc_id: r.kept for r in quality_rules(docs).collect()}
     assert [i for i, kept in verdicts.items() if not kept] == [99]
 
 
+def test_long_passages_are_boilerplate_but_copied_documents_are_not(spark):
+    """A notice of 60 words on one line of different texts, and one text in 60 versions that differ in a word."""
+    notice, copied = " ".join(prose(60, 900).split()), prose(240, 901).split("\n")
+    rows = [(i, f"{prose(100, i + 300)}\n{notice}") for i in range(30)] + [(99, f"{notice}\nall rights reserved")]
+    for i in range(60):
+        lines = list(copied)
+        lines[i % len(lines)] += f" version{i}"
+        rows.append((100 + i, "\n".join(lines)))
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    found = {r.doc_id: r for r in quality_rules(docs).collect()}
+    assert [i for i, r in found.items() if not r.kept] == [99]
+    assert {r.boilerplate_words for i, r in found.items() if i < 100} == {60}
+    assert {r.boilerplate_words for i, r in found.items() if i >= 100} == {0}
+
+
 def test_token_ids_match_the_tokenizer():
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
