@@ -4,9 +4,9 @@ Lines are normalised (lower case, runs of white space as one, outer white space
 cut) and hashed.  For each host, the different texts that hold a line are counted.
 Copies of a document share all their lines, so what else a text holds decides its
 weight: a sample of its word shingles tells how many texts hold most of it, and
-together these count as one.  A line above both limits is boilerplate, whatever its
-length; a document left with too little of its text once such lines are removed is
-rejected.
+together these count as one.  A line of enough texts is boilerplate, whatever its
+length and the size of the host; a document left with too little of its text once
+such lines are removed is rejected.
 """
 
 from __future__ import annotations
@@ -124,15 +124,14 @@ def text_copies(samples: DataFrame) -> DataFrame:
     )
 
 
-def frequent_lines(measured: DataFrame, min_texts: int, min_share: float) -> DataFrame:
-    """Host and hash of the lines that at least ``min_texts`` different texts and ``min_share`` of a host's texts hold.
+def frequent_lines(measured: DataFrame, min_texts: int) -> DataFrame:
+    """Host and hash of the lines that at least ``min_texts`` different texts of the host hold.
 
     ``measured`` has host, text_hash, lines and shingles.  Equal texts fall
     together before they are counted, and those that are copies but for a few
     words count as one.  Each task reduces its own rows first.
     """
     lines = measured.select("host", "text_hash", F.explode("lines").alias("line")).distinct()
-    texts = measured.select("host", "text_hash").distinct().groupBy("host").agg(F.count("*").alias("n_texts"))
     common = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_texts)
     held = stored(lines.join(common.select("host", "line"), ["host", "line"]), "common-lines")
     holders = measured.join(held.select("host", "text_hash").distinct(), ["host", "text_hash"], "left_semi")
@@ -143,15 +142,11 @@ def frequent_lines(measured: DataFrame, min_texts: int, min_share: float) -> Dat
         .groupBy("host", "line")
         .agg(F.round(F.sum(weight), 6).alias("n"))
         .where(F.col("n") >= min_texts)
-        .join(texts, "host")
-        .where(F.col("n") >= min_share * F.col("n_texts"))
         .select("host", "line")
     )
 
 
-def quality_rules(
-    docs: DataFrame, min_texts: int = 20, min_share: float = 0.002, min_left: float = 0.3
-) -> DataFrame:
+def quality_rules(docs: DataFrame, min_texts: int = 20, min_left: float = 0.3) -> DataFrame:
     """One row per document: its statistics, words in boilerplate lines, ``base_failed`` and ``kept``.
 
     A document fails the base rules if it has under ``MIN_WORDS`` words or over
@@ -161,7 +156,7 @@ def quality_rules(
     words, a null source is a host of its own, and repeated rows are judged alike.
     """
     measured = stored(text_statistics(docs).withColumn("host", F.coalesce("host", F.lit(""))), "text-statistics")
-    frequent = frequent_lines(measured, min_texts, min_share)
+    frequent = frequent_lines(measured, min_texts)
     lines = measured.select("doc_id", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
     lines = lines.select("doc_id", "host", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
     removed = lines.join(frequent, ["host", "line"]).groupBy("doc_id").agg(F.sum("words").alias("boilerplate_words"))

@@ -111,6 +111,16 @@ def test_long_passages_are_boilerplate_but_copied_documents_are_not(spark):
     assert {r.boilerplate_words for i, r in found.items() if i >= 100} == {0}
 
 
+def test_the_same_lines_are_boilerplate_on_small_and_large_hosts(spark):
+    """25 texts with the same footer, alone on one host and among 13,000 others on another."""
+    footer = "imprint contact privacy terms of use"
+    rows = [(i, f"{prose(30, i % 25 + 600)}\n{footer}", "small" if i < 25 else "large") for i in range(50)]
+    rows += [(i, f"text number {i}", "large") for i in range(50, 13_050)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = quality_rules(docs).where("doc_id < 50").collect()
+    assert len(found) == 50 and {r.boilerplate_words for r in found} == {6}
+
+
 def test_token_ids_match_the_tokenizer():
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
