@@ -5,8 +5,8 @@ cut) and hashed.  For each host, the different texts that hold a line are counte
 Copies of a document share all their lines, so what else a text holds decides its
 weight: a sample of its word shingles tells how many texts hold most of it, and
 together these count as one.  A line of enough texts is boilerplate, whatever its
-length and the size of the host; a document left with too little of its text once
-such lines are removed is rejected.
+length and the size of the host.  Such lines are removed, and a document left with
+too little of its text is rejected.
 """
 
 from __future__ import annotations
@@ -27,12 +27,17 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
+#: Texts that make a line boilerplate, and the least share of its words that a document must keep without such lines.
+MIN_TEXTS = 20
+MIN_LEFT = 0.3
 #: Shingles sampled from each text, and the share of them that other texts must hold too for it to be their copy.
 SAMPLED = 64
 COPIED = 0.8
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[[ord(c) for c in SYMBOLS]] = True
+#: Stands for doc_id, source and text, so that null and repeated ids find their own rows.
+KEY = "row_key"
 STATS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -47,8 +52,8 @@ def _repeats(keys: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return later, twice
 
 
-def _measure(data: np.ndarray, offsets: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-    """Statistics of each text; hashes and word counts of its lines; and the index of its first line."""
+def _measure(data: np.ndarray, offsets: np.ndarray) -> tuple[dict[str, np.ndarray], list[np.ndarray], np.ndarray]:
+    """Statistics of each text; hashes, word counts and numbers of its lines; and the index of its first line."""
     space = SPACE[data]
     starts, ends, first = spans(~space, offsets)
     hashes = span_hashes(prefix_sums(data), starts, ends)
@@ -78,32 +83,42 @@ def _measure(data: np.ndarray, offsets: np.ndarray) -> tuple[dict[str, np.ndarra
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(lower + mix(place.astype(np.uint64))), dtype=np.uint64)])
     lines = mix(sums[word_to[full]] - sums[word_from[full]])
     counts = np.concatenate([[0], np.cumsum(full)])
-    return stats, lines, (word_to - word_from)[full], counts[first_line]
+    breaks = np.concatenate([[0], np.cumsum(data == 10)])
+    numbers = breaks[line_starts] - breaks[offsets[line_texts]]
+    return stats, [lines.view(np.int64), (word_to - word_from)[full], numbers[full]], counts[first_line]
+
+
+def _with_key(docs: DataFrame) -> DataFrame:
+    columns = ["doc_id", "source", "text"]
+    return docs.withColumn(KEY, F.xxhash64(*columns, *(F.isnull(c) for c in columns)))
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id, host, the statistics of ``STATS``, a hash of the text, its lines as hashes and word counts, and its sampled shingles."""
+    """row_key, doc_id, host, the statistics of ``STATS``, a hash of the text, its lines and its sampled shingles.
+
+    Lines are given by hashes, word counts and numbers in the text.  ``docs`` comes from ``_with_key``.
+    """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, data, offsets in text_runs(batch.column(2)):
-                stats, lines, sizes, first = _measure(data, offsets)
+                stats, lines, first = _measure(data, offsets)
                 whole = span_hashes(prefix_sums(data), offsets[:-1], offsets[1:]).view(np.int64)
-                lists = [pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(x)) for x in (lines.view(np.int64), sizes)]
+                lists = [pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(x)) for x in lines]
                 hashes, _, start = shingles(data, offsets)
                 sizes = np.minimum(np.diff(start), SAMPLED)  # the smallest hashes, so that copies sample the same shingles
                 ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
                 lists.append(pa.ListArray.from_arrays(ends, pa.array(hashes[ragged(start[:-1], sizes)].view(np.int64))))
                 yield pa.record_batch(
-                    [batch.column(0)[low:high], batch.column(1)[low:high]]
+                    [batch.column(k)[low:high] for k in (0, 1, 3)]
                     + [pa.array(stats[k], pa.int64()) for k in STATS]
                     + [pa.array(whole), *lists],
-                    ["doc_id", "host", *STATS, "text_hash", "lines", "line_words", "shingles"],
+                    ["doc_id", "host", KEY, *STATS, "text_hash", "lines", "line_words", "line_numbers", "shingles"],
                 )
 
-    schema = "doc_id long, host string, " + "".join(f"{k} long, " for k in STATS)
-    return docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text").mapInArrow(
-        measure, schema + "text_hash long, lines array<long>, line_words array<long>, shingles array<long>"
+    schema = f"doc_id long, host string, {KEY} long, " + "".join(f"{k} long, " for k in STATS)
+    return docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text", KEY).mapInArrow(
+        measure, schema + "text_hash long, lines array<long>, line_words array<long>, line_numbers array<long>, shingles array<long>"
     )
 
 
@@ -146,24 +161,24 @@ def frequent_lines(measured: DataFrame, min_texts: int) -> DataFrame:
     )
 
 
-def quality_rules(docs: DataFrame, min_texts: int = 20, min_left: float = 0.3) -> DataFrame:
-    """One row per document: its statistics, words in boilerplate lines, ``base_failed`` and ``kept``.
-
-    A document fails the base rules if it has under ``MIN_WORDS`` words or over
-    ``MAX_REPEATED_PERCENT`` percent of them in repeated windows.  It is depleted
-    if its boilerplate lines leave under the share ``min_left`` of its words.
-    Copies of a document don't make its lines boilerplate.  A null text has no
-    words, a null source is a host of its own, and repeated rows are judged alike.
-    """
+def _judged(docs: DataFrame, min_texts: int, min_left: float) -> DataFrame:
+    """One row per ``KEY``: statistics, words and numbers of the boilerplate lines, ``base_failed`` and ``kept``."""
     measured = stored(text_statistics(docs).withColumn("host", F.coalesce("host", F.lit(""))), "text-statistics")
     frequent = frequent_lines(measured, min_texts)
-    lines = measured.select("doc_id", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
-    lines = lines.select("doc_id", "host", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
-    removed = lines.join(frequent, ["host", "line"]).groupBy("doc_id").agg(F.sum("words").alias("boilerplate_words"))
+    lines = measured.select(KEY, "host", F.explode(F.arrays_zip("lines", "line_words", "line_numbers")).alias("l"))
+    lines = lines.select(KEY, "host", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"), F.col("l.line_numbers").alias("number"))
+    removed = (
+        lines.join(frequent, ["host", "line"])
+        .select(KEY, "number", "words")
+        .distinct()
+        .groupBy(KEY)
+        .agg(F.sum("words").alias("boilerplate_words"), F.collect_list("number").alias("boilerplate_lines"))
+    )
     left = F.col("n_words") - F.col("boilerplate_words")
     return (
-        measured.select("doc_id", *STATS)
-        .join(removed, "doc_id", "left")
+        measured.select(KEY, *STATS)
+        .dropDuplicates([KEY])
+        .join(removed, KEY, "left")
         .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
         .withColumn(
             "base_failed",
@@ -174,7 +189,46 @@ def quality_rules(docs: DataFrame, min_texts: int = 20, min_left: float = 0.3) -
     )
 
 
-def drop_poor_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the quality rules reject; texts and columns stay as they are."""
-    kept = quality_rules(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+def _without_lines(rows: DataFrame) -> DataFrame:
+    """``rows`` whose texts lack the lines that ``boilerplate_lines`` numbers; that column goes."""
+    text = rows.columns.index("text")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(text).to_pylist()
+            for i, numbers in enumerate(batch.column("boilerplate_lines").to_pylist()):
+                if numbers:
+                    gone = set(numbers)
+                    texts[i] = "\n".join(line for n, line in enumerate(texts[i].split("\n")) if n not in gone)
+            columns = batch.columns
+            columns[text] = pa.array(texts, columns[text].type)
+            yield pa.record_batch(columns, batch.schema.names)
+
+    return rows.mapInArrow(cut, rows.schema).drop("boilerplate_lines")
+
+
+def quality_rules(docs: DataFrame, min_texts: int = MIN_TEXTS, min_left: float = MIN_LEFT) -> DataFrame:
+    """One row per document: its statistics, words in boilerplate lines, ``base_failed``, ``kept`` and ``clean_text``.
+
+    A document fails the base rules if it has under ``MIN_WORDS`` words or over
+    ``MAX_REPEATED_PERCENT`` percent of them in repeated windows.  It is depleted
+    if its boilerplate lines leave under the share ``min_left`` of its words.
+    ``clean_text`` is the text without these lines, also where a document isn't kept.
+    Copies of a document don't make its lines boilerplate.  A null text has no
+    words, a null source is a host of its own, and repeated rows are judged alike.
+    """
+    docs = _with_key(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", "text"))
+    rows = docs.select("doc_id", "text", KEY).join(_judged(docs, min_texts, min_left), KEY).drop(KEY)
+    return _without_lines(rows).withColumnRenamed("text", "clean_text").select(
+        "doc_id", *STATS, "boilerplate_words", "base_failed", "kept", "clean_text"
+    )
+
+
+def clean_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` without boilerplate lines in their texts and without the documents that the quality rules reject.
+
+    All other columns stay as they are.  Rows with a null or repeated ``doc_id`` are judged by their own texts.
+    """
+    docs = _with_key(docs)
+    kept = _judged(docs, MIN_TEXTS, MIN_LEFT).where("kept").select(KEY, "boilerplate_lines")
+    return _without_lines(docs.join(kept, KEY).drop(KEY))

@@ -37,7 +37,7 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Text statistics and the verdict of the quality rules for each document."""
+    """Text statistics, the verdict of the quality rules and the text without boilerplate for each document."""
     return quality_rules(read_table(spark, sf_dir, "documents"))
 
 

@@ -12,7 +12,7 @@ import pytest
 from keyflow.llm import exact_dedup, flat, lattice_samples, tokens
 from keyflow.llm.best_fit import fit_runs, pack
 from keyflow.llm.exact_dedup import combine, exact_duplicates, fingerprint
-from keyflow.llm.line_rules import quality_rules
+from keyflow.llm.line_rules import clean_documents, quality_rules
 from keyflow.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from keyflow.llm.page_text import page_texts
 from keyflow.llm.size_shards import size_shards
@@ -121,6 +121,18 @@ def test_the_same_lines_are_boilerplate_on_small_and_large_hosts(spark):
     assert len(found) == 50 and {r.boilerplate_words for r in found} == {6}
 
 
+def test_boilerplate_lines_are_removed_from_the_texts(spark):
+    """Blank lines stay, and rows with a null or repeated id are cleaned too."""
+    footer = "imprint contact privacy terms of use"
+    rows = [(None if i < 3 else i // 2, f"\n{prose(30, i + 700)}\n \n{footer.title()}\nend {i}", "s", i) for i in range(30)]
+    docs = spark.createDataFrame([*rows, (7, footer, "s", 30)], "doc_id long, text string, source string, n int")
+    want = {(i, n): text.replace(f"{footer.title()}\n", "") for i, text, _, n in rows}
+    cleaned = clean_documents(docs)
+    assert cleaned.columns == docs.columns
+    assert {(r.doc_id, r.n): r.text for r in cleaned.collect()} == want
+    assert sorted(r.clean_text for r in quality_rules(docs).collect()) == sorted([*want.values(), ""])
+
+
 def test_token_ids_match_the_tokenizer():
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
