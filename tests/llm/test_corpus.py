@@ -13,7 +13,7 @@ from keyflow.llm import exact_dedup, flat, lattice_samples, tokens
 from keyflow.llm.best_fit import fit_runs, pack
 from keyflow.llm.exact_dedup import combine, exact_duplicates, fingerprint
 from keyflow.llm.line_rules import clean_documents, quality_rules
-from keyflow.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from keyflow.llm.near_duplicates import drop_near_duplicates, near_duplicates, text_bands
 from keyflow.llm.page_text import page_texts
 from keyflow.llm.size_shards import size_shards
 from keyflow.llm.subword_quality import quality_scores
@@ -207,6 +207,20 @@ def test_near_duplicates_share_a_class(docs):
     assert kept.columns == docs.columns and kept.where("doc_id in (11, 12, 13)").count() == 1
 
 
+def test_texts_that_repeat_a_section_are_still_compared(spark):
+    """Pairs of over 80 % common shingles, of which one text has a third six times: all that share a bucket are linked."""
+    rows = []
+    for i in range(40):
+        words = [f"w{random.Random(i * 1000 + k).getrandbits(40)}" for k in range(240)]
+        changed = [f"x{k}" if k in (10, 60, 110) else w for k, w in enumerate(words)] + words[160:] * 5
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(changed))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    buckets = {r.doc_id: set(r.buckets) for r in text_bands(docs).collect()}
+    met = [i for i in range(0, 80, 2) if buckets[i] & buckets[i + 1]]
+    found = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
+    assert len(met) > 20 and all(found[i + 1] == i for i in met)
+
+
 def test_models_learn_and_score_all_rows(spark, docs):
     """Made-up rude and shouting texts, to be told from plain ones."""
     texts = [(i, prose(40, i) + (" blockhead" if i % 2 else "")) for i in range(400)]
