@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.flat import LOWER, flat_texts
-from keyflow.llm.tables import stored
+from keyflow.llm.tables import ROW, numbered, stored
 
 PRIME = (1 << 31) - 1
 BASES = (1_000_003, 805_306_457, 402_653_189, 1_610_612_741)
@@ -52,11 +52,11 @@ def fingerprint(data: np.ndarray) -> tuple[int, ...]:
 
 
 def text_digests(docs: DataFrame, bits: int = 62) -> DataFrame:
-    """doc_id, SHA-256, length and fingerprint of each normalised text; ``bits`` weakens each half for tests."""
+    """Row number, doc_id, SHA-256, length and fingerprint of each normalised text; ``bits`` weakens each half for tests."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = flat_texts(batch.column(1))
+            data, offsets = flat_texts(batch.column(2))
             data = LOWER[data]
             shas, high, low = [], [], []
             for start, end in zip(offsets[:-1], offsets[1:], strict=True):
@@ -66,13 +66,13 @@ def text_digests(docs: DataFrame, bits: int = 62) -> DataFrame:
                 high.append((a << 31 | b) & ((1 << bits) - 1))
                 low.append((c << 31 | d) & ((1 << bits) - 1))
             yield pa.record_batch(
-                [batch.column(0), pa.array(shas, pa.string()), pa.array(high, pa.int64()), pa.array(low, pa.int64()),
+                [*batch.columns[:2], pa.array(shas, pa.string()), pa.array(high, pa.int64()), pa.array(low, pa.int64()),
                  pa.array(np.diff(offsets), pa.int64())],
-                ["doc_id", "text_sha256", *PRINT],
+                [ROW, "doc_id", "text_sha256", *PRINT],
             )
 
-    schema = "doc_id long, text_sha256 string, print_high long, print_low long, n_bytes long"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(digest, schema)
+    schema = f"{ROW} long, doc_id long, text_sha256 string, print_high long, print_low long, n_bytes long"
+    return docs.select(ROW, F.col("doc_id").cast("long"), "text").mapInArrow(digest, schema)
 
 
 def _normalised(text: str = "text"):
@@ -82,8 +82,8 @@ def _normalised(text: str = "text"):
 def mixed_prints(docs: DataFrame, members: DataFrame) -> DataFrame:
     """The fingerprints whose texts differ in some chunk; ``members`` are rows of groups of two or more."""
     chunks = (
-        docs.select("doc_id", _normalised().cast("binary").alias("bytes"))
-        .join(members.select("doc_id", *PRINT), "doc_id")
+        docs.select(ROW, _normalised().cast("binary").alias("bytes"))
+        .join(members.select(ROW, *PRINT), ROW)
         .select(*PRINT, "bytes", F.explode(F.sequence(F.lit(0), (F.col("n_bytes") / COMPARED_BYTES).cast("int"))).alias("chunk"))
         .select(*PRINT, "chunk", F.expr(f"substring(bytes, chunk * {COMPARED_BYTES} + 1, {COMPARED_BYTES})").alias("bytes"))
     )
@@ -99,15 +99,21 @@ def mixed_prints(docs: DataFrame, members: DataFrame) -> DataFrame:
 def exact_duplicates(docs: DataFrame, bits: int = 62) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept and text_sha256.
 
-    Of equal normalised texts the row with the largest ``doc_id`` stays.  A null
+    Of equal normalised texts the row with the largest ``doc_id`` stays, and only
+    one of its rows if that id is repeated.  A row without an id stays only if no
+    row of its group has one; ``keep_id`` is then null.  A null
     text counts as empty, so null and empty texts form one group.  An empty
     table gives an empty result; other columns of ``docs`` are not used.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return _grouped(numbered(docs.select("doc_id", "text")), bits).drop(ROW)
+
+
+def _grouped(docs: DataFrame, bits: int = 62) -> DataFrame:
+    """The columns of ``exact_duplicates`` and the row number for each of the numbered rows."""
     digests = stored(text_digests(docs, bits), "text-digests")
     groups = stored(
         digests.groupBy(*PRINT)
-        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .agg(F.max(F.struct("doc_id", ROW)).alias("keep"), F.count("*").alias("group_size"))
         .where("group_size > 1"),
         "text-groups",
     )
@@ -120,13 +126,13 @@ def exact_duplicates(docs: DataFrame, bits: int = 62) -> DataFrame:
 def _split_by_text(docs: DataFrame, digests: DataFrame, groups: DataFrame, mixed: DataFrame) -> DataFrame:
     """Group the documents of the mixed fingerprints by their texts, the others by fingerprint."""
     texts = stored(
-        digests.join(mixed, PRINT, "left_semi").join(docs.select("doc_id", _normalised().alias("text")), "doc_id"),
+        digests.join(mixed, PRINT, "left_semi").join(docs.select(ROW, _normalised().alias("text")), ROW),
         "mixed-texts",
     )
     by_text = stored(
-        texts.groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "mixed-groups"
+        texts.groupBy("text").agg(F.max(F.struct("doc_id", ROW)).alias("keep"), F.count("*").alias("group_size")), "mixed-groups"
     )
-    columns = ["doc_id", "keep_id", "group_size", "text_sha256"]
+    columns = [ROW, "doc_id", "keep", "group_size", "text_sha256"]
     return (
         digests.join(mixed, PRINT, "left_anti")
         .join(groups, PRINT, "left")
@@ -136,17 +142,18 @@ def _split_by_text(docs: DataFrame, digests: DataFrame, groups: DataFrame, mixed
 
 
 def _kept(grouped: DataFrame) -> DataFrame:
-    keep = F.coalesce("keep_id", "doc_id")
+    keep = F.coalesce("keep", F.struct("doc_id", ROW))
     return grouped.select(
+        ROW,
         "doc_id",
-        keep.alias("keep_id"),
+        keep["doc_id"].alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (keep == F.col("doc_id")).alias("kept"),
+        (keep[ROW] == F.col(ROW)).alias("kept"),
         "text_sha256",
     )
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the exact copies; all columns stay."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` with exactly one row of each text, even where ids are null or repeated; all columns stay."""
+    docs = numbered(docs)
+    return docs.join(_grouped(docs).where("kept").select(ROW), ROW, "left_semi").drop(ROW)

@@ -9,7 +9,7 @@ mean, scoring needs one number for each hashed feature.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -79,29 +79,45 @@ def learn(sample: Sample, seed: int = 0) -> tuple[np.ndarray, float]:
     return ((layer[1] - layer[0]) @ vectors).astype(np.float32), float(bias[1] - bias[0]) + sample.shift
 
 
+def _scorer(docs: DataFrame, labels: DataFrame, per_label: int) -> Callable[[pa.Array], np.ndarray]:
+    """Learn from the labelled documents; the result scores a column of texts."""
+    weights, bias = learn(labelled_sample(docs, labels, per_label, SAMPLE_CHARS))
+    model = docs.sparkSession.sparkContext.broadcast(weights)
+
+    def score(texts: pa.Array) -> np.ndarray:
+        scores = np.zeros(len(texts))
+        for low, high, data, offsets in text_runs(texts):
+            total, n = np.zeros(high - low), np.zeros(high - low)
+            for buckets, first in hashed_features(data, offsets):
+                total += sum_by_text(model.value[buckets], first)
+                n += np.diff(first)
+            scores[low:high] = 1 / (1 + np.exp(-np.clip(total / np.maximum(n, 1) + bias, -30, 30)))
+        return scores
+
+    return score
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
     """doc_id and score of every document: the chance, from 0 to 1, that its text is good.
 
     ``labels`` (doc_id, label) holds what may be learned.  Null and empty texts
     get the score of a text without features; without labels all scores are 0.5.
     """
-    weights, bias = learn(labelled_sample(docs, labels, per_label, SAMPLE_CHARS))
-    model = docs.sparkSession.sparkContext.broadcast(weights)
+    scorer = _scorer(docs, labels, per_label)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, data, offsets in text_runs(batch.column(1)):
-                total, n = np.zeros(high - low), np.zeros(high - low)
-                for buckets, first in hashed_features(data, offsets):
-                    total += sum_by_text(model.value[buckets], first)
-                    n += np.diff(first)
-                odds = np.clip(total / np.maximum(n, 1) + bias, -30, 30)
-                yield pa.record_batch([batch.column(0)[low:high], pa.array(1 / (1 + np.exp(-odds)))], ["doc_id", "score"])
+            yield pa.record_batch([batch.column(0), pa.array(scorer(batch.column(1)))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
-    """``docs`` without the documents that score under ``least``."""
-    kept = quality_scores(docs, labels).where(F.col("score") >= least).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` without the rows whose texts score under ``least``, whatever their ids."""
+    scorer, text = _scorer(docs, labels, SAMPLE_PER_LABEL), docs.columns.index("text")
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(scorer(batch.column(text)) >= least))
+
+    return docs.mapInArrow(choose, docs.schema)

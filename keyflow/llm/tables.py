@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyflow.sources.files import new_run_dir
 
+#: Column that tells rows apart where ids are null or repeated.
+ROW = "row_number"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -21,3 +25,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_run_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a different number for each row in ``ROW``, stored so that every later read finds the same ones."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")

@@ -11,12 +11,12 @@ import pytest
 
 from keyflow.llm import exact_dedup, flat, lattice_samples, tokens
 from keyflow.llm.best_fit import fit_runs, pack
-from keyflow.llm.exact_dedup import combine, exact_duplicates, fingerprint
+from keyflow.llm.exact_dedup import combine, drop_exact_duplicates, exact_duplicates, fingerprint
 from keyflow.llm.line_rules import clean_documents, quality_rules
 from keyflow.llm.near_duplicates import drop_near_duplicates, near_duplicates, text_bands
 from keyflow.llm.page_text import page_texts
 from keyflow.llm.size_shards import size_shards
-from keyflow.llm.subword_quality import quality_scores
+from keyflow.llm.subword_quality import drop_low_quality, quality_scores
 from keyflow.llm.token_lengths import length_histogram
 from keyflow.llm.toxicity import toxicity_scores
 
@@ -221,6 +221,17 @@ def test_texts_that_repeat_a_section_are_still_compared(spark):
     assert len(met) > 20 and all(found[i + 1] == i for i in met)
 
 
+def test_one_row_of_each_text_stays_where_ids_are_null_or_repeated(spark):
+    a, b, c, d = (prose(60, i + 800) for i in range(4))
+    rows = [(1, a), (1, a), (2, b), (None, b), (None, c), (None, c), (1, d), (None, prose(60, 810))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = sorted([(1, a), (2, b), (None, c), (1, d), rows[-1]], key=str)
+    for drop in (drop_exact_duplicates, drop_near_duplicates):
+        assert sorted((tuple(r) for r in drop(docs).collect()), key=str) == want
+    labels = spark.createDataFrame([], "doc_id long, label int")
+    assert drop_low_quality(docs, labels).count() == len(rows)
+
+
 def test_models_learn_and_score_all_rows(spark, docs):
     """Made-up rude and shouting texts, to be told from plain ones."""
     texts = [(i, prose(40, i) + (" blockhead" if i % 2 else "")) for i in range(400)]
