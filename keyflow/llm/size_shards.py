@@ -2,7 +2,8 @@
 
 The key is a hash of the text, so equal texts lie side by side.  Splitters are
 quantiles of a size-weighted sample.  Ranges that hold far more than their share
-(many copies of one text) are divided by document.  Sums over the ranges then
+are divided again by key; a text with very many copies gets a range of its own, and
+only such a range is divided by document.  Sums over the ranges then
 give each document its exact position in the whole order, in bytes and in rows.
 """
 
@@ -39,6 +40,20 @@ def _splitters(keyed: DataFrame, ranges: int, total: int) -> np.ndarray:
     return np.unique(keys[np.searchsorted(weights, weights[-1] * np.arange(1, ranges) / ranges)])
 
 
+def _finer(splitters: np.ndarray, full: dict[int, int], hot: dict[int, int], range_docs: int) -> np.ndarray:
+    """More splitters: around each hot key, and at even steps through the ranges that are full without these keys."""
+    ends = [-(1 << 63), *splitters.tolist(), 1 << 63]
+    found = {*splitters.tolist(), *hot, *(key + 1 for key in hot)}
+    within = np.searchsorted(splitters, np.array(list(hot), np.int64), "right")
+    others = dict(full)
+    for at, n in zip(within.tolist(), hot.values(), strict=True):
+        others[at] -= n
+    for at, n in others.items():
+        steps = -(-n // range_docs)
+        found.update(ends[at] + (ends[at + 1] - ends[at]) * i // steps for i in range(1, steps))
+    return np.array(sorted(key for key in found if key < 1 << 63), np.int64)
+
+
 def size_shards(docs: DataFrame, shards: int = SHARDS, range_docs: int = RANGE_DOCS) -> DataFrame:
     """One row per document: size, text_crc32, shard, and slot, its place in the shard.
 
@@ -61,14 +76,22 @@ def size_shards(docs: DataFrame, shards: int = SHARDS, range_docs: int = RANGE_D
     ranges = min(MAX_RANGES, max(1, -(-n_docs // range_docs)))
     splitters = _splitters(keyed, ranges, total)
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = np.searchsorted(splitters, batch.column("key").to_numpy(), "right")
-            yield batch.append_column("range", pa.array(found.astype(np.int32)))
+    def ranged_by(splitters: np.ndarray) -> DataFrame:
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = np.searchsorted(splitters, batch.column("key").to_numpy(), "right")
+                yield batch.append_column("range", pa.array(found.astype(np.int32)))
+
+        return keyed.mapInArrow(find, "doc_id long, size long, text_crc32 long, key long, range int")
 
-    ranged = keyed.mapInArrow(find, "doc_id long, size long, text_crc32 long, key long, range int")
-    full = ranged.groupBy("range").agg(F.count("*").alias("n")).where(F.col("n") > 2 * range_docs).collect()
-    parts = {r.range: -(-r.n // range_docs) for r in full}
+    ranged = ranged_by(splitters)
+    full = {r.range: r.n for r in ranged.groupBy("range").agg(F.count("*").alias("n")).where(F.col("n") > 2 * range_docs).collect()}
+    parts = {}
+    if full:
+        hot = {r.key: r.n for r in keyed.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > 2 * range_docs).collect()}
+        splitters = _finer(splitters, full, hot, range_docs)
+        ranged = ranged_by(splitters)
+        parts = {int(np.searchsorted(splitters, key, "right")): -(-n // range_docs) for key, n in hot.items()}
     part = F.lit(0)
     if parts:
         divided = F.create_map(*(F.lit(x) for pair in parts.items() for x in pair))
@@ -77,9 +100,12 @@ def size_shards(docs: DataFrame, shards: int = SHARDS, range_docs: int = RANGE_D
 
     cells = ranged.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).collect()
     cells = sorted(cells, key=lambda r: (r.range, r.part))
-    before, rows = [], [0, 0]
+    hot_bytes = {at: sum(r.bytes for r in cells if r.range == at) for at in parts}
+    before, rows, hot_start = [], [0, 0], {}
     for r in cells:
-        before.append((r.range, r.part, *rows))
+        start = hot_start.setdefault(r.range, rows[0])
+        whole = hot_bytes.get(r.range, total) <= total / shards / 100  # all parts of the text go where the first one goes
+        before.append((r.range, r.part, start if whole else rows[0], rows[1]))
         rows = [rows[0] + r.bytes, rows[1] + r.rows]
     starts = keyed.sparkSession.createDataFrame(before, "range int, part int, bytes_before long, rows_before long")
 

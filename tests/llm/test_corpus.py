@@ -198,6 +198,17 @@ def test_shards_are_even_though_one_text_is_hot(spark, range_docs):
     assert all(sorted(slot for slot, _ in own) == list(range(len(own))) for own in shards.values())
 
 
+@pytest.mark.parametrize("range_docs", [50_000, 200])
+def test_equal_texts_beside_a_hot_text_stay_in_one_shard(spark, range_docs):
+    rows = [(i, "hot text" if i % 3 == 0 else f"group {i // 9}") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    shards = {}
+    for r in size_shards(docs, 4, range_docs).collect():
+        shards.setdefault(rows[r.doc_id][1], set()).add(r.shard)
+    assert len(shards.pop("hot text")) > 1
+    assert all(len(own) == 1 for own in shards.values())
+
+
 def test_near_duplicates_share_a_class(docs):
     found = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
     assert found[11] == found[12] == found[13] == 11
