@@ -18,6 +18,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from keyflow.llm.flat import RUN_BYTES, mix, prefix_sums, span_hashes, text_runs
 from keyflow.llm.tokens import ragged, tokenizer_folder
@@ -257,3 +258,16 @@ def sampled_segmentations(docs: DataFrame, k: int = SAMPLES, tokenizer: str | No
 def decode(ids: list[int], pieces: Pieces) -> str:
     """The text of a segmentation, without the space that was put before it."""
     return b"".join(pieces.bytes[i] for i in ids).decode()[1:]
+
+
+def decoded_texts(samples: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """``samples`` with the column ``text``, decoded from ``piece_ids``; null ids give a null text."""
+    folder, at = tokenizer_folder(tokenizer), samples.columns.index("piece_ids")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = Pieces(folder)
+        for batch in batches:
+            texts = [decode(ids.values.to_pylist(), pieces) if ids.is_valid else None for ids in batch.column(at)]
+            yield batch.append_column("text", pa.array(texts, pa.string()))
+
+    return samples.mapInArrow(read, StructType([*samples.schema.fields, StructField("text", StringType())]))

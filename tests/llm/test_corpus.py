@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from keyflow.llm import exact_dedup, flat, lattice_samples, tokens
+from keyflow.llm import exact_dedup, flat, lattice_samples, queries, tokens
 from keyflow.llm.best_fit import fit_runs, pack
 from keyflow.llm.exact_dedup import combine, drop_exact_duplicates, exact_duplicates, fingerprint
 from keyflow.llm.line_rules import clean_documents, quality_rules
@@ -281,6 +281,13 @@ def test_segmentations_differ_and_decode(docs):
         assert [v for _, v, _ in samples] == sorted((v for _, v, _ in samples), reverse=True)
 
 
+def test_the_segmentation_query_returns_pieces_that_decode_to_every_text(docs, spark, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.document_segmentations(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in rows} == set(range(len(TEXTS)))
+    assert all(r.text == (TEXTS[r.doc_id] or "") and len(r.piece_ids) == r.n_pieces for r in rows)
+
+
 def test_empty_tables_give_empty_results(empty, spark):
     labels = spark.createDataFrame([], "doc_id long, label int")
     for operator in (exact_duplicates, quality_rules, pack, length_histogram, size_shards, near_duplicates, lattice_samples.sampled_segmentations):
