@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Quoted values and attributes are bounded so that a stray quote costs little; the last line takes longer ones.
+#: Possessive repeats never go back, so tags of any length take linear time; the last line takes those with a stray quote.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|title|svg|iframe|select|textarea|button)\b[^<>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']++|\"[^\"]{0,2000}\"|'[^']{0,2000}'){0,50}+)>"
+    r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-z!?][^<>]*>",
     re.DOTALL | re.IGNORECASE,
 )

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from keyflow.llm.best_fit import fit_runs, pack
 from keyflow.llm.exact_dedup import combine, drop_exact_duplicates, exact_duplicates, fingerprint
 from keyflow.llm.line_rules import clean_documents, quality_rules
 from keyflow.llm.near_duplicates import drop_near_duplicates, near_duplicates, text_bands
-from keyflow.llm.page_text import page_texts
+from keyflow.llm.page_text import page_texts, text_blocks
 from keyflow.llm.size_shards import size_shards
 from keyflow.llm.subword_quality import drop_low_quality, quality_scores
 from keyflow.llm.token_lengths import length_histogram
@@ -267,6 +268,19 @@ def test_page_text_keeps_the_article_only(spark):
     assert found[2] == ("", 0) and found[1][1] == len(found[1][0])
 
 
+@pytest.mark.parametrize("attributes", ["data-props='" + '{"a": "<b>"}, ' * 1000 + "'", 'data-x="1" ' * 200])
+def test_comments_with_long_attributes_are_furniture(attributes):
+    page = f"<main><p>Story</p><div class='comments' {attributes}><p>Nice one</p></div><p>End</p></main>"
+    assert [(text, furniture) for text, _, _, furniture, _ in text_blocks(page)] == [("Story", 0), ("Nice one", 1), ("End", 0)]
+
+
+@pytest.mark.parametrize("part", ['<a "', "<a x='\"", '<a b="c" ', "<a '\"<b \"'", "<" + "a" * 50])
+def test_broken_tags_take_linear_time(part):
+    start = time.process_time()
+    text_blocks(part * 40_000)
+    assert time.process_time() - start < 5
+
+
 def test_segmentations_differ_and_decode(docs):
     pieces = lattice_samples.Pieces(os.environ["TOKENIZER_DIR"])
     rows = lattice_samples.sampled_segmentations(docs, k=3).collect()
