@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.best_fit import pack
+from keyflow.llm.curve_packing import pack_along_curve
 from keyflow.llm.exact_dedup import exact_duplicates
 from keyflow.llm.lattice_samples import decoded_texts, sampled_segmentations
+from keyflow.llm.lexical_search import ranked_documents
 from keyflow.llm.line_rules import quality_rules
 from keyflow.llm.near_duplicates import near_duplicates
 from keyflow.llm.page_text import page_texts
@@ -89,3 +91,13 @@ def document_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two sampled segmentations of each document: their piece ids, and the text decoded from these."""
     samples = decoded_texts(sampled_segmentations(read_table(spark, sf_dir, "documents")))
     return samples.withColumns({"n_pieces": F.size("piece_ids"), "pieces_hash": F.xxhash64("piece_ids")})
+
+
+def documents_along_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents packed into sequences of at most 4096 tokens, similar ones side by side."""
+    return pack_along_curve(read_table(spark, sf_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents closest in wording to each benchmark item."""
+    return ranked_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
