@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from keyflow.llm.flat import LOWER, SPACE, mix, prefix_sums, span_hashes, spans, sum_by_text, text_runs
+from keyflow.llm.flat import LOWER, SPACE, mix, prefix_sums, span_hashes, sum_by_text, text_runs
 from keyflow.llm.tables import stored
 from keyflow.llm.tokens import KNOWN_PARTS, ragged, tokenizer_folder
 
@@ -32,11 +32,38 @@ END = 2
 DIMENSIONS, BITS = 6, 10
 #: Ids are kept in two bytes each.
 STORED_ID = "<u2"
+#: Kinds of bytes: white space, ASCII letters, ASCII signs but the apostrophe, and all others.
+KIND = np.full(256, 3, np.uint8)
+KIND[SPACE] = 0
+KIND[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = 1
+KIND[[ord(sign) for sign in '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~']] = 2
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
+def word_parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Parts of texts that no token reaches beyond: starts, ends, and for each text the index of its first one (n + 1).
+
+    Texts are cut at white space, and between an ASCII letter and an ASCII sign.
+    """
+    kind = KIND[data]
+    cut = np.ones(len(data) + 1, bool)
+    cut[1:-1] = (kind[1:] ^ kind[:-1]) == 3  # a letter and a sign, or white space and one of the others
+    cut[1:-1] |= (kind[1:] == 0) | (kind[:-1] == 0)
+    cut[offsets] = True
+    starts = np.flatnonzero(cut[:-1] & (kind > 0))
+    return starts, np.flatnonzero(cut[1:] & (kind > 0)) + 1, np.searchsorted(starts, offsets)
+
+
+def plain_bytes(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to ASCII letters or to the accented letters from U+00C0 to U+00FF."""
+    lead = np.append(data == 0xC3, False)[:-1]
+    follows = np.append(False, lead[:-1]) & (data != 0x97) & (data != 0xB7)
+    lead[:-1] &= follows[1:]
+    return (KIND[data] == 1) | lead | follows
+
+
 class WordEncoder:
-    """Encodes texts whose tokens never reach over white space, each different word once.
+    """Encodes lower-cased texts whose tokens never reach over the edges of ``word_parts``, each different part once.
 
     Names of special tokens are ordinary text, and a null is an empty text.
     """
@@ -45,37 +72,45 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         self.tokenizer = Tokenizer.from_file(os.path.join(folder, TOKENIZER_FILE))
         self.tokenizer.encode_special_tokens = True
-        if self.tokenizer.get_vocab_size() > 1 << 16:
+        vocabulary = self.tokenizer.get_vocab()
+        if max(vocabulary.values()) >= 1 << 16:
             raise ValueError("the vocabulary has ids of over two bytes")
+        self.ends_word = np.zeros(1 << 16, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
-        """Known words: sorted hashes, where their ids start, how many, and the ids."""
+        """Known parts: sorted hashes, where their ids start, how many, and the ids."""
         self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, STORED_ID)
         self.first, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        counts = np.array([len(ids) for ids in encoded], np.int64)
+    def _learn(self, hashes: np.ndarray, parts: list[str], plain: np.ndarray) -> None:
+        """Encode new parts: words of plain letters together, each of which ends with a token that ends a word; others one by one."""
+        words = [part for part, is_word in zip(parts, plain.tolist(), strict=True) if is_word]
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, STORED_ID)
+        counts = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+        others = [part for part, is_word in zip(parts, plain.tolist(), strict=True) if not is_word]
+        single = [np.array(e.ids, STORED_ID) for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        counts = np.concatenate([counts, np.array([len(x) for x in single], np.int64)])
         first = len(self.ids) + np.cumsum(counts) - counts
-        self.ids = np.concatenate([self.ids, *(np.array(ids, STORED_ID) for ids in encoded)])
-        hashes = np.concatenate([self.hashes, hashes])
+        self.ids = np.concatenate([self.ids, ids, *single])
+        hashes = np.concatenate([self.hashes, hashes[plain], hashes[~plain]])
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
         self.first = np.concatenate([self.first, first])[order]
         self.count = np.concatenate([self.count, counts])[order]
 
-    def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words one after the other, and how many each word has."""
-        hashes = span_hashes(prefix_sums(data), starts, ends)
+    def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts one after the other, and how many each part has."""
         different, example, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.hashes) + len(different) > KNOWN_PARTS:
             self._forget()
         new = ~np.isin(different, self.hashes, assume_unique=True)
         if new.any():
-            text = data.tobytes()
-            spelled = [text[a:b].decode() for a, b in zip(starts[example[new]].tolist(), ends[example[new]].tolist(), strict=True)]
-            self._learn(different[new], spelled)
+            text, example = data.tobytes(), example[new]
+            spelled = [text[a:b].decode() for a, b in zip(starts[example].tolist(), ends[example].tolist(), strict=True)]
+            odd = np.concatenate([[0], np.cumsum(~plain_bytes(data))])
+            self._learn(different[new], spelled, odd[starts[example]] == odd[ends[example]])
         at = np.searchsorted(self.hashes, different)[which]
         return self.ids[ragged(self.first[at], self.count[at])], self.count[at]
 
@@ -136,9 +171,11 @@ def curve_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         encoder = word_encoder(folder)
         for batch in batches:
             for low, high, data, offsets in text_runs(batch.column(1)):
-                starts, ends, first = spans(~SPACE[data], offsets)
-                ids, counts = encoder.encode(data, starts, ends)
-                keys = hilbert_keys(curve_points(span_hashes(prefix_sums(LOWER[data]), starts, ends), first))
+                data = LOWER[data]
+                starts, ends, first = word_parts(data, offsets)
+                hashes = span_hashes(prefix_sums(data), starts, ends)
+                ids, counts = encoder.encode(data, starts, ends, hashes)
+                keys = hilbert_keys(curve_points(hashes, first))
                 bounds = np.concatenate([[0], np.cumsum(counts)])[first]
                 ids = np.insert(ids, bounds[1:], END)
                 bounds = bounds + np.arange(len(bounds))
@@ -189,7 +226,8 @@ def pack_along_curve(docs: DataFrame, limit: int = SEQUENCE, tokenizer: str | No
     null texts are documents of one token.  Repeated rows are packed as often as they
     occur, and rows without an id too.  An empty table gives an empty result.
     """
-    placed = stored(_along_the_curve(curve_documents(docs, tokenizer)), "curve-order")
+    documents = stored(curve_documents(docs, tokenizer), "curve-documents")  # the range sort reads them twice
+    placed = stored(_along_the_curve(documents), "curve-order")
     ranges = placed.groupBy("range").agg(F.sum("n_tokens").alias("n")).orderBy("range").collect()
     ends = np.cumsum([0, *(r.n for r in ranges)])
     start_of = dict(zip((r.range for r in ranges), ends[:-1].tolist(), strict=True))

@@ -34,8 +34,9 @@ def number_within_groups(
     order: list[str],
     out: str = "rank",
     ranges: int | None = None,
+    kind: str = "int",
 ) -> DataFrame:
-    """Add ``out``: the 1-based position of each row in its group's order.
+    """Add ``out``, of the type ``kind``: the 1-based position of each row in its group's order.
 
     ``order`` should make rows unique within a group (a primary key does);
     rows tied on it get distinct numbers in no fixed order.
@@ -66,6 +67,6 @@ def number_within_groups(
     ).drop(_COUNT)
     return (
         local.join(before, [*group, _PIECE], "inner")
-        .withColumn(out, (F.col(_LOCAL) + F.col(_BEFORE)).cast("int"))
+        .withColumn(out, (F.col(_LOCAL) + F.col(_BEFORE)).cast(kind))
         .drop(_PIECE, _LOCAL, _BEFORE)
     )

@@ -534,7 +534,7 @@ STREAM_ITEMS_UPSERT_SQL = ITEMDATA_INGEST_LIVE_SQL
 def run_items_job(
     spark: SparkSession,
     stored_rows: DataFrame,
-    topic: str,
+    stream: DataFrame,
     run_dir: str,
     start: datetime | str | None = None,
     brand: str = BRAND,
@@ -542,7 +542,6 @@ def run_items_job(
     null_brand: str = NULL_BRAND,
     trigger: dict | None = None,
     strict: bool = False,
-    max_files_per_trigger: int | None = None,
     alive_at: datetime | str | None = None,
 ) -> IngestRun:
     """The whole stock job; a rerun with the same ``run_dir`` resumes.
@@ -550,7 +549,7 @@ def run_items_job(
     Before ingestion, on the rows alive at ``start`` (by default, now), it reports three reads
     of ``brand`` (under ``run_dir/reports``), deletes that brand's rows over
     100 units, deletes ``delete_brand`` whole and nulls the units of
-    ``null_brand``'s expired goods.  Then it streams the topic in,
+    ``null_brand``'s expired goods.  Then it takes in ``stream``, any stream of topic messages,
     last write wins, refusing empty and non-ASCII brands.  Rows dead at ``alive_at``
     are dropped on the way: by default at ``start`` or, without one, at the time
     of each batch.
@@ -578,7 +577,6 @@ def run_items_job(
         pruned = delete_columns(pruned, ITEMS, _expired_of(null_brand), ["available_units"])
         table.commit(pruned, note="before ingestion")
     trigger = trigger or {"availableNow": True}
-    stream = read_topic_stream(spark, topic, max_files_per_trigger=max_files_per_trigger)
     query = start_ingest(
         stream, table, f"{run_dir}/checkpoint", Quarantine(f"{run_dir}/quarantine", strict=strict),
         trigger, preview=True, merge=merge_items, alive_at=alive_at or start or CLOCK,
@@ -591,7 +589,7 @@ def items_job(spark: SparkSession, base_dir: str, as_of: str = INGEST_AS_OF) ->
     """Run the stock job over the stored table and the whole topic; live rows at ``as_of``."""
     run = files.new_run_dir(spark, "items-job")
     job = run_items_job(
-        spark, _stored(spark, base_dir), c.path_of(base_dir, c.STOCK_TOPIC), run, start=STATE_AS_OF, alive_at=as_of
+        spark, _stored(spark, base_dir), read_topic_stream(spark, c.path_of(base_dir, c.STOCK_TOPIC)), run, start=STATE_AS_OF, alive_at=as_of
     )
     return expire(job.table.rows(), ITEMS, as_of)
 

@@ -363,11 +363,10 @@ STREAM_RACKS_INSERT_SQL = INSERT_RACKS_IF_ABSENT_SQL
 def run_racks_job(
     spark: SparkSession,
     stored_rows: DataFrame,
-    topic: str,
+    stream: DataFrame,
     run_dir: str,
     trigger: dict | None = None,
     strict: bool = False,
-    max_files_per_trigger: int | None = None,
     read_pair: tuple[str, str] = READ_PAIR,
     range_pair: tuple[str, str] = RANGE_PAIR,
     point_key: tuple[str, str, int] = POINT_KEY,
@@ -380,8 +379,8 @@ def run_racks_job(
     Before ingestion it reports all racks of ``read_pair``, the first three of
     ``range_pair`` with at least 20 units and the row of ``point_key`` (under
     ``run_dir/reports``), deletes the over-100 rows of ``prune_pair``, deletes
-    ``delete_pair`` whole and nulls the units of ``null_pair``.  Then it streams
-    the topic in, first write wins.
+    ``delete_pair`` whole and nulls the units of ``null_pair``.  Then it takes
+    in ``stream``, any stream of topic messages, first write wins.
     """
     table = stream_table(spark, f"{run_dir}/table", RACKS)
     if table.latest() is None:
@@ -404,7 +403,6 @@ def run_racks_job(
         pruned = delete_columns(pruned, RACKS, _pair(*null_pair), ["available_units"])
         table.commit(pruned, note="before ingestion")
     trigger = trigger or {"availableNow": True}
-    stream = read_topic_stream(spark, topic, max_files_per_trigger=max_files_per_trigger)
     query = start_ingest(
         stream, table, f"{run_dir}/checkpoint", Quarantine(f"{run_dir}/quarantine", strict=strict),
         trigger, preview=True, merge=merge_racks,
@@ -419,7 +417,7 @@ def racks_job(spark: SparkSession, base_dir: str, **keys) -> DataFrame:
     ``keys`` are the pairs and the key that :func:`run_racks_job` takes.
     """
     run = files.new_run_dir(spark, "racks-job")
-    job = run_racks_job(spark, _stored(spark, base_dir), c.path_of(base_dir, c.STOCK_TOPIC), run, **keys)
+    job = run_racks_job(spark, _stored(spark, base_dir), read_topic_stream(spark, c.path_of(base_dir, c.STOCK_TOPIC)), run, **keys)
     return job.table.rows()
 
 

@@ -176,9 +176,10 @@ def visit_erasure_job(spark: SparkSession, base_dir: str, run_dir: str | None =
     last_request = c.erase_requests(spark, base_dir).groupBy("user_id").agg(F.max("requested_at").alias("_asked"))
     messages = distinct_messages(c.messages(spark, base_dir, c.VISIT_TOPIC))
     user = field_at(split_fields("value"), len(dec.VISIT_LAYOUT) - 1)
-    marked = messages.withColumn("_user", user).join(
-        last_request.withColumnRenamed("user_id", "_user"), "_user", "left"
-    )
+    # Messages without a user match no request; their offsets spread them over the tasks of the join.
+    spread = F.when(F.col("_user").isNull(), F.col("msg_offset")).otherwise(0)
+    requested = last_request.select(F.col("user_id").alias("_user"), F.lit(0).cast("bigint").alias("_spread"), "_asked")
+    marked = messages.withColumn("_user", user).withColumn("_spread", spread).join(requested, ["_user", "_spread"], "left")
     kept = marked.where(F.col("_asked").isNull() | (F.col("_asked") < F.col("msg_ts")))
     kept.select(*TOPIC_SCHEMA.names).write.parquet(f"{run}/topic")
     remaining = delete_keys(_stored(spark, base_dir), last_request, VISITS)
@@ -308,20 +309,20 @@ STREAM_VISITS_UPSERT_SQL = UPSERT_VISITS_SQL
 def run_visits_job(
     spark: SparkSession,
     stored_rows: DataFrame,
-    topic: str,
+    stream: DataFrame,
     run_dir: str,
     read_user: str = READ_USER,
     delete_user: str = DELETE_USER,
     trigger: dict | None = None,
     strict: bool = False,
-    max_files_per_trigger: int | None = None,
 ) -> IngestRun:
     """The whole visit job; a rerun with the same ``run_dir`` resumes.
 
     Before ingestion it reports ``read_user``'s site and IP (written under
     ``run_dir/reports``) and deletes ``delete_user``'s row.  Then it
-    streams the topic into the table until caught up (or every 5 seconds
-    with a processing-time trigger).
+    merges the stream into the table until caught up (or every 5 seconds
+    with a processing-time trigger).  ``stream`` is any stream of topic messages, as
+    :func:`keyflow.sources.topic.read_topic_stream` gives it from files or Kafka.
     """
     table = stream_table(spark, f"{run_dir}/table", VISITS)
     if table.latest() is None:
@@ -330,7 +331,6 @@ def run_visits_job(
         pruned = delete_where(stored_rows, F.col("user_id") == delete_user)
         table.commit(pruned, note="before ingestion")
     trigger = trigger or {"availableNow": True}
-    stream = read_topic_stream(spark, topic, max_files_per_trigger=max_files_per_trigger)
     query = start_ingest(
         stream,
         table,
@@ -347,7 +347,7 @@ def run_visits_job(
 def visits_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the visit job over the stored table and the whole topic; return the table."""
     run = files.new_run_dir(spark, "visits-job")
-    job = run_visits_job(spark, _stored(spark, base_dir), c.path_of(base_dir, c.VISIT_TOPIC), run)
+    job = run_visits_job(spark, _stored(spark, base_dir), read_topic_stream(spark, c.path_of(base_dir, c.VISIT_TOPIC)), run)
     return job.table.rows()
 
 

@@ -118,10 +118,10 @@ class SnapshotTable:
     def _extra_keys(self) -> list[str]:
         return [k for k in bucket_keys(self.spec) if k not in self.spec.columns]
 
-    def _columns_ddl(self) -> str:
+    def _columns_ddl(self, extra: list[str]) -> str:
         fields = [*self.spec.schema.fields, T.StructField(WRITE_TS, T.TimestampType())]
         fields.append(T.StructField(WRITE_ORDER, WRITE_ORDER_TYPE))
-        fields.extend(T.StructField(k, T.StringType()) for k in self._extra_keys())
+        fields.extend(T.StructField(k, T.StringType()) for k in extra)
         return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
 
     def _forget(self, version: int) -> None:
@@ -139,7 +139,7 @@ class SnapshotTable:
         name = self._catalog_name(commit.version)
         keys = ", ".join(f"`{c}`" for c in bucket_keys(self.spec))
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({self._columns_ddl()}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {name} ({self._columns_ddl(self._extra_keys())}) USING parquet "
             f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {commit.buckets} BUCKETS "
             f"LOCATION '{self._snapshot_path(commit.version)}'"
         )
@@ -148,6 +148,12 @@ class SnapshotTable:
     def _snapshot_path(self, version: int) -> str:
         return f"{self.root}/snap-{version:010d}"
 
+    def _key_filters(self) -> dict[str, str]:
+        """Options that give text key columns a Bloom filter, by which lookups pass over row groups without the key."""
+        texts = [x for x in self.spec.primary_key if isinstance(self.spec.type_of(x), T.StringType)]
+        filters = {f"parquet.bloom.filter.enabled#{x}": "true" for x in texts}
+        return filters | {"parquet.bloom.filter.adaptive.enabled": "true"}
+
     def _commit_names(self) -> list[str]:
         names = files.list_names(self.spark, f"{self.root}/{COMMITS}")
         return [n for n in names if n.endswith(".json")]
@@ -181,21 +187,27 @@ class SnapshotTable:
                 return commit.batch_id
         return -1
 
-    def read(self) -> DataFrame:
-        """The current rows, with ``write_ts`` and ``write_order``."""
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current rows, with ``write_ts`` and ``write_order``, or those of an earlier ``version``.
+
+        A version stays as it is while streams go on writing later ones.
+        """
         latest = self.latest()
+        if version is not None and (latest is None or version != latest.version):
+            latest = next((c for c in self.commits() if c.version == version), None)
         if latest is None:
-            raise FileNotFoundError(f"no committed snapshot under {self.root}")
+            raise FileNotFoundError(f"no committed snapshot under {self.root}" + ("" if version is None else f" of version {version}"))
         if latest.path is not None:
             adopted = self.spark.read.parquet(latest.path).select(*self.spec.stored_columns)
             return with_stored_order(adopted)
-        if latest.buckets:
+        if latest.buckets and version is None:
             return self._bucketed(latest)
-        return self.spark.read.parquet(self._snapshot_path(latest.version))
+        # An empty snapshot may have no file that names the columns.
+        return self.spark.read.schema(self._columns_ddl([])).parquet(self._snapshot_path(latest.version))
 
-    def rows(self) -> DataFrame:
-        """The current rows as readers see them: data columns and ``write_ts``."""
-        return self.read().select(*self.spec.stored_columns)
+    def rows(self, version: int | None = None) -> DataFrame:
+        """The rows as readers see them: data columns and ``write_ts``."""
+        return self.read(version).select(*self.spec.stored_columns)
 
     def adopt(self, path: str, note: str | None = None) -> Commit:
         """Make existing stored rows at ``path`` the next version, without copying them.
@@ -229,6 +241,7 @@ class SnapshotTable:
                 df = df.repartition(self.buckets, *keys)
             (
                 df.write.mode("overwrite")
+                .options(**self._key_filters())
                 .bucketBy(self.buckets, *keys)
                 .sortBy(*keys)
                 .option("path", self._snapshot_path(version))
@@ -236,7 +249,7 @@ class SnapshotTable:
             )
         else:
             df = df.select(*self.spec.stored_columns, WRITE_ORDER)
-            df.sortWithinPartitions(*self.spec.primary_key).write.mode("overwrite").parquet(
+            df.sortWithinPartitions(*self.spec.primary_key).write.mode("overwrite").options(**self._key_filters()).parquet(
                 self._snapshot_path(version)
             )
         commit = Commit(version=version, stream=stream, batch_id=batch_id, note=note, buckets=self.buckets)

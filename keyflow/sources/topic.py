@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyflow.operators.ranking import number_within_groups
 from keyflow.sources import files
 
 TOPIC_SCHEMA = T.StructType(
@@ -33,6 +34,11 @@ TOPIC_SCHEMA = T.StructType(
 )
 MESSAGE_ID = ("msg_partition", "msg_offset")
 LANDING_PREFIX = "batch-"
+#: Partitions of a topic that is published to files.
+PARTITIONS = 8
+#: What one micro-batch takes of a backlog, at most: bytes of files, or messages of Kafka.
+BATCH_BYTES = 16 << 30
+BATCH_MESSAGES = 100_000_000
 
 
 def from_kafka_columns(df: DataFrame) -> DataFrame:
@@ -46,12 +52,7 @@ def from_kafka_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def _file_source_path(spark: SparkSession, path: str, streaming: bool = False, landing: bool = False) -> str:
-    if landing:
-        return f"{path.rstrip('/')}/{LANDING_PREFIX}*"
-    if files.is_file(spark, path):
-        # The file stream source wants a directory or a glob; batch reads take the file.
-        return files.exact_file_glob(path) if streaming else path
+def _file_source_path(spark: SparkSession, path: str) -> str:
     if files.exists(spark, path) and any(
         n.startswith(LANDING_PREFIX) for n in files.list_names(spark, path)
     ):
@@ -75,20 +76,37 @@ def read_topic_stream(
     fmt: str = "parquet",
     options: dict | None = None,
     max_files_per_trigger: int | None = None,
-    landing: bool = False,
 ) -> DataFrame:
     """Streaming read of a topic log with the declared schema.
 
-    ``landing`` says that ``path`` is a folder that ``publish`` writes to, which
-    may still be empty when the stream starts.
+    ``path`` is a file, a glob or a folder.  A folder may still be empty when the stream
+    starts; files that land in it or in its subfolders later are taken in.  A
+    backlog comes in batches of at most ``BATCH_BYTES`` or ``BATCH_MESSAGES``, unless
+    ``max_files_per_trigger`` or the source's own options say otherwise.
     """
     options = dict(options or {})
     if fmt == "kafka":
-        return from_kafka_columns(spark.readStream.format("kafka").options(**options).load())
-    reader = spark.readStream.format(fmt).schema(TOPIC_SCHEMA).options(**options)
+        limits = {} if "maxoffsetspertrigger" in map(str.lower, options) else {"maxOffsetsPerTrigger": BATCH_MESSAGES}
+        return from_kafka_columns(spark.readStream.format("kafka").options(**limits, **options).load())
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(_file_source_path(spark, path, streaming=True, landing=landing))
+        options["maxFilesPerTrigger"] = max_files_per_trigger
+    elif not {"maxfilespertrigger", "maxbytespertrigger"} & set(map(str.lower, options)):
+        options["maxBytesPerTrigger"] = BATCH_BYTES
+    if files.is_file(spark, path):
+        path = files.exact_file_glob(path)  # the source takes no single files
+    elif files.exists(spark, path):
+        options["recursiveFileLookup"] = True
+    return spark.readStream.format(fmt).schema(TOPIC_SCHEMA).options(**options).load(path)
+
+
+def first_deliveries(stream: DataFrame, remembered: str = "1 day") -> DataFrame:
+    """The stream without redelivered copies, also where these arrive in a later batch.
+
+    A message is remembered for the time ``remembered`` after its first delivery.  That time
+    runs by the clock, not by the messages' own times, so no late message is lost.
+    """
+    seen = stream.withColumn("_seen_at", F.current_timestamp()).withWatermark("_seen_at", remembered)
+    return seen.dropDuplicatesWithinWatermark([*MESSAGE_ID]).drop("_seen_at")
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -103,22 +121,44 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
+def routed(messages: DataFrame, key: str, order: list[str], partitions: int, first_offset: int = 0) -> DataFrame:
+    """``messages`` with the ``msg_partition`` and ``msg_offset`` that a topic of so many partitions gives them.
+
+    All messages of a key share a partition, and offsets follow ``order`` there
+    without gaps.  Messages without a key are spread by their order.  A partition
+    is numbered in many tasks, so a key may hold any share of the messages.
+    """
+    at = F.when(F.col(key).isNull(), F.xxhash64(*order)).otherwise(F.xxhash64(key))
+    placed = messages.withColumn("msg_partition", F.pmod(at, F.lit(partitions)).cast("int"))
+    numbered = number_within_groups(placed, ["msg_partition"], order, out="msg_offset", kind="bigint")
+    return numbered.withColumn("msg_offset", F.col("msg_offset") + (first_offset - 1))
+
+
 def publish(
     messages: DataFrame,
     path: str | None = None,
     fmt: str = "parquet",
     options: dict | None = None,
+    order: list[str] | None = None,
+    partitions: int = PARTITIONS,
 ) -> str | None:
     """Append ``(key, value)`` messages to a topic or to its landing folder.
 
-    With Kafka the rows go to the broker through Spark's Kafka sink.  With
-    files, the batch is first written under a hidden staging name and then
-    renamed into place as one ``batch-*`` folder, so a reader lists either
-    the whole batch or none of it.  Returns the landed folder.
+    All messages of a key go to one partition, in the order of the columns
+    ``order``, or as the rows come.  With Kafka the rows go to the broker through
+    Spark's Kafka sink, those of a key from one task, and the broker's own number of
+    partitions holds.  With files, the batch is first written under a hidden staging
+    name and then renamed into place as one ``batch-*`` folder, so a reader lists
+    either the whole batch or none of it.  Returns the landed folder.
     """
-    kv = messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
+    order = order or ["_row"]
+    kv = messages.withColumn("_row", F.monotonically_increasing_id())
+    kv = kv.select(F.col("key").cast("string"), F.col("value").cast("string"), *[F.col(x).alias(f"_order_{i}") for i, x in enumerate(order)])
+    order = [f"_order_{i}" for i in range(len(order))]
     if fmt == "kafka":
-        kv.write.format("kafka").options(**dict(options or {})).save()
+        spread = F.when(F.col("key").isNull(), F.xxhash64(*order)).otherwise(F.xxhash64("key"))
+        in_order = kv.repartition(spread).sortWithinPartitions(*order)
+        in_order.select("key", "value").write.format("kafka").options(**dict(options or {})).save()
         return None
     spark = messages.sparkSession
     root = path.rstrip("/")
@@ -126,16 +166,9 @@ def publish(
     staging = f"{root}/_staging-{batch_id}"
     target = f"{root}/{LANDING_PREFIX}{batch_id}"
     sequence, next_offset = _next_offset(spark, root)
-    partition = F.spark_partition_id()
-    # Row number within the writing task: the lower 33 bits of the id.
-    row_in_partition = F.monotonically_increasing_id() - F.shiftleft(partition.cast("bigint"), 33)
-    landed = kv.withColumns(
-        {
-            "msg_partition": partition,
-            "msg_offset": F.lit(next_offset) + row_in_partition,
-            "msg_ts": F.current_timestamp(),
-        }
-    ).select("msg_partition", "msg_offset", "msg_ts", F.col("key").alias("msg_key"), "value")
+    landed = routed(kv, "key", order, partitions, next_offset).select(
+        "msg_partition", "msg_offset", F.current_timestamp().alias("msg_ts"), F.col("key").alias("msg_key"), "value"
+    )
     landed.write.format(fmt).options(**dict(options or {})).save(staging)
     # Record where the next batch continues before this one becomes
     # visible; a failure in between leaves only a gap in the offsets.

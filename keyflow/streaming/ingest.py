@@ -1,10 +1,12 @@
 """Micro-batch ingest: topic stream -> decode -> merge -> table snapshot.
 
 Each micro-batch runs in ``foreachBatch``: the batch is persisted once and
-fanned out to a preview, the quarantine folder and the merge, and the new
-table state is committed as a snapshot that records the stream and batch
+fanned out to a preview and to one or more tables.  For each table, refused messages
+go to quarantine, the others are merged, and the new
+table state is committed as a snapshot that records the stream and the batch
 id.  Spark's checkpoint tracks the source offsets; if a batch is replayed
-after a failure, the recorded batch id makes the replay a no-op.  The merge
+after a failure, the recorded batch id makes the replay a no-op for the tables
+that have it, and the others catch up.  The merge
 itself is idempotent and independent of how the feed is split into
 batches, so the final table equals a one-shot backfill of the same feed.
 """
@@ -91,24 +93,40 @@ def first_messages(batch: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     return batch.orderBy("msg_ts", "msg_partition", "msg_offset").limit(n)
 
 
-def batch_writer(
-    table: SnapshotTable,
-    stream_name: str,
-    quarantine: Quarantine,
-    preview: bool = True,
-    preview_path: str | None = None,
-    merge: Callable | None = None,
-    alive_at: datetime | str | None = None,
-):
-    """The ``foreachBatch`` function of an ingest stream.
+@dataclass
+class Sink:
+    """A table that a stream keeps current.
 
-    Rows whose lifetime is over at ``alive_at`` aren't copied into the next snapshot.
-    They go after the merge, as a message may replace a stored row and be dead itself.
+    Rows whose lifetime is over at ``alive_at`` aren't copied into the next snapshot;
+    it must not be later than any instant the table is read at.  ``CLOCK`` takes the time
+    of each batch, and None keeps all rows.
+    """
+
+    table: SnapshotTable
+    quarantine: Quarantine
+    merge: Callable | None = None
+    alive_at: datetime | str | None = None
+
+    def take(self, batch: DataFrame, batch_id: int, stream_name: str) -> None:
+        """Merge a micro-batch into the table, unless it has been."""
+        if batch_id <= self.table.last_batch(stream_name):
+            return
+        merge = self.merge or MERGES[self.table.spec.name]
+        merged = merge(self.table.read(), batch, self.quarantine, batch_id)
+        # Dead rows go after the merge, as a message may replace a stored row and be dead itself.
+        merged = expire(merged, self.table.spec, datetime.now(timezone.utc) if self.alive_at == CLOCK else self.alive_at)
+        self.table.commit(merged, stream=stream_name, batch_id=batch_id)
+
+
+def feed_writer(sinks: list[Sink], stream_name: str, preview: bool = True, preview_path: str | None = None):
+    """The ``foreachBatch`` function of a stream that feeds several tables from one read.
+
+    Each table remembers the batches that it has taken, so after a stop between two
+    tables the replayed batch only reaches those that lack it.
     """
-    merge = merge or MERGES[table.spec.name]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.last_batch(stream_name):
+        if all(batch_id <= sink.table.last_batch(stream_name) for sink in sinks):
             return
         batch.persist()
         try:
@@ -116,46 +134,51 @@ def batch_writer(
                 head = first_messages(batch)
                 if preview_path:
                     head = head.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                    head.write.mode("overwrite").parquet(batch_path(preview_path, batch_id, quarantine.query_id))
+                    head.write.mode("overwrite").parquet(batch_path(preview_path, batch_id, sinks[0].quarantine.query_id))
                 else:
                     head.show(PREVIEW_ROWS, truncate=False)
-            merged = merge(table.read(), batch, quarantine, batch_id)
-            merged = expire(merged, table.spec, datetime.now(timezone.utc) if alive_at == CLOCK else alive_at)
-            table.commit(merged, stream=stream_name, batch_id=batch_id)
+            for sink in sinks:
+                sink.take(batch, batch_id, stream_name)
         finally:
             batch.unpersist()
 
     return write_batch
 
 
-def start_ingest(
-    stream: DataFrame,
+def batch_writer(
     table: SnapshotTable,
-    checkpoint: str,
+    stream_name: str,
     quarantine: Quarantine,
-    trigger: dict | None = None,
     preview: bool = True,
     preview_path: str | None = None,
     merge: Callable | None = None,
     alive_at: datetime | str | None = None,
+):
+    """The ``foreachBatch`` function of a stream that feeds one table; see :class:`Sink`."""
+    return feed_writer([Sink(table, quarantine, merge, alive_at)], stream_name, preview, preview_path)
+
+
+def start_feed(
+    stream: DataFrame,
+    sinks: list[Sink],
+    checkpoint: str,
+    trigger: dict | None = None,
+    preview: bool = True,
+    preview_path: str | None = None,
 ) -> StreamingQuery:
-    """Start the ingest stream; ``trigger`` defaults to a batch every 5 seconds.
+    """Start a stream that keeps all ``sinks`` current; ``trigger`` defaults to a batch every 5 seconds.
 
     Pass ``{"availableNow": True}`` to process what has arrived and stop,
     as backfills and tests do.  Each stream needs its own ``checkpoint``,
     so two streams over one topic each see the whole feed.  Applied batches are
     remembered by the id of the query, so a fresh checkpoint starts anew.
-
-    Rows dead at ``alive_at`` are left out of new snapshots; it must not be later
-    than any instant the table is read at.  ``CLOCK`` takes the time of each batch,
-    and None keeps all rows.
     """
     trigger = trigger or {"processingTime": "5 seconds"}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        name = query_id(table.spark, checkpoint)
-        writer = batch_writer(table, name, replace(quarantine, query_id=name), preview, preview_path, merge, alive_at)
-        writer(batch, batch_id)
+        name = query_id(sinks[0].table.spark, checkpoint)
+        named = [replace(sink, quarantine=replace(sink.quarantine, query_id=name)) for sink in sinks]
+        feed_writer(named, name, preview, preview_path)(batch, batch_id)
 
     return (
         stream.writeStream.foreachBatch(write_batch)
@@ -165,6 +188,21 @@ def start_ingest(
     )
 
 
+def start_ingest(
+    stream: DataFrame,
+    table: SnapshotTable,
+    checkpoint: str,
+    quarantine: Quarantine,
+    trigger: dict | None = None,
+    preview: bool = True,
+    preview_path: str | None = None,
+    merge: Callable | None = None,
+    alive_at: datetime | str | None = None,
+) -> StreamingQuery:
+    """Start a stream that keeps one table current; see :func:`start_feed` and :class:`Sink`."""
+    return start_feed(stream, [Sink(table, quarantine, merge, alive_at)], checkpoint, trigger, preview, preview_path)
+
+
 @dataclass
 class IngestRun:
     """A started ingest: the table it writes and its streaming query."""

@@ -13,7 +13,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from keyflow.plans import items, racks, topics, traffic, visits
+from keyflow.plans import feeds, items, racks, topics, traffic, visits
 from tests.conftest import data_dir
 
 TABLES = ["visit_messages", "stock_messages", "visit_state", "stock_state", "rack_state", "erase_requests"]
@@ -86,6 +86,9 @@ PAIRS = [
     (visits.visit_erasure_job, visits.VISIT_ERASURE_JOB_SQL),
     (traffic.visit_sessions, traffic.VISIT_SESSIONS_SQL),
     (traffic.hourly_site_traffic, traffic.HOURLY_SITE_TRAFFIC_SQL),
+    (feeds.stock_feed_job, feeds.STOCK_FEED_JOB_SQL),
+    (feeds.visit_table_changes, feeds.VISIT_TABLE_CHANGES_SQL),
+    (feeds.erasure_report, feeds.ERASURE_REPORT_SQL),
 ]
 
 

@@ -22,7 +22,7 @@ def _publish(spark, folder, *lines):
 
 
 def _ingest(spark, table, folder, checkpoint):
-    stream = read_topic_stream(spark, folder, landing=True)
+    stream = read_topic_stream(spark, folder)
     run_until_caught_up(start_ingest(stream, table, checkpoint, Quarantine(), ONCE, preview=False))
     return {r.user_id for r in table.rows().collect()}
 
