@@ -18,11 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Possessive repeats never go back, so tags of any length take linear time; the last line takes those with a stray quote.
+#: Possessive repeats never go back, so tags of any length take linear time.  The last lines take tags with a stray quote.
+ATTRIBUTES = r"(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+"
+HIDDEN = "script|style|noscript|template|title|svg|iframe|select|textarea|button"
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|svg|iframe|select|textarea|button)\b[^<>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
+    r"|<svg\b(?:[^<>\"'/]++|/(?!>)|\"[^\"]*+\"|'[^']*+')*+/>"
+    rf"|<(?P<hidden>{HIDDEN})\b(?:{ATTRIBUTES}>|[^<>]*>).*?(?:</(?P=hidden)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attributes>{ATTRIBUTES})>"
     r"|</?[a-z!?][^<>]*>",
     re.DOTALL | re.IGNORECASE,
 )
@@ -32,9 +35,20 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong"
     " sub sup time tt u var wbr".split()
 )
-#: Elements without an end tag, or whose end tag is often left out.
-OPEN = frozenset("area base col dd dt embed hr input li link meta option p param source td th tr track".split())
+#: Elements without an end tag.
+EMPTY = frozenset("area base col embed hr input link meta param source track".split())
+#: Elements whose end tag may be left out: those that each one ends, and the elements that they can't reach beyond.
+ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "td": ({"td", "th"}, {"table"}),
+    "th": ({"td", "th"}, {"table"}),
+    "tr": ({"tr"}, {"table"}),
+}
 FURNITURE = frozenset("aside dialog fieldset footer form menu nav".split())
+#: Words in names that tell the state of a page, as in has-sidebar and comments-open, and not what an element is.
+STATES = frozenset("has no with without is not show hide open closed enabled disabled on off layout template theme".split())
 #: Words in class, id and role that mark furniture.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments consent"
@@ -93,8 +107,12 @@ def _marks(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if tag in ("html", "body", "main") or "=" not in attributes:
         return False
-    names = {word for value in NAMES.findall(attributes) for word in re.findall("[a-z]+", value.lower())}
-    return bool(names & ({"comment", "comments", "reply"} if tag == "article" else FURNITURE_NAMES))
+    marks = {"comment", "comments", "reply"} if tag == "article" else FURNITURE_NAMES
+    for name in " ".join(NAMES.findall(attributes)).lower().split():
+        words = set(re.findall("[a-z]+", name))
+        if words & marks and not words & STATES:
+            return True
+    return False
 
 
 def text_blocks(page: str) -> list[tuple[str, int, int, int, int]]:
@@ -105,6 +123,16 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int, int]]:
     parts: list[str] = []
     words = linked = furniture = article = links = 0
 
+    def leave(tag: str) -> None:
+        """Close the innermost element of this name, and those in it."""
+        nonlocal furniture, article
+        name = None
+        while name != tag:
+            name, marked = stack.pop()
+            is_open[name] -= 1
+            furniture -= marked
+            article -= name in ("article", "main")
+
     def end_block() -> None:
         nonlocal words, linked
         text = " ".join("".join(parts).split())
@@ -125,30 +153,31 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int, int]]:
     for match in MARKUP.finditer(page):
         add(page[at : match.start()])
         at = match.end()
-        tag = (match[3] or "").lower()
+        tag = (match["tag"] or "").lower()
         if tag == "a":
-            links = 0 if match[2] else 1
+            links = 0 if match["end"] else 1
         if tag == "br":
             parts.append(" ")
         if not tag or tag in INLINE:
             continue
         end_block()
-        if tag in OPEN or match[4].endswith("/"):
+        if tag in EMPTY or match["attributes"].endswith("/"):
             continue
-        if not match[2]:
-            marked = _marks(tag, match[4], article > 0)
+        if not match["end"]:
+            if stack and stack[-1][0] == "p":
+                leave("p")
+            ended, scope = ENDS.get(tag, ((), ()))
+            if any(is_open[name] for name in ended):
+                within = next((name for name, _ in reversed(stack) if name in ended or name in scope), None)
+                if within in ended:
+                    leave(within)
+            marked = _marks(tag, match["attributes"], article > 0)
             stack.append((tag, marked))
             is_open[tag] += 1
             furniture += marked
             article += tag in ("article", "main")
         elif is_open[tag]:
-            while True:
-                name, marked = stack.pop()
-                is_open[name] -= 1
-                furniture -= marked
-                article -= name in ("article", "main")
-                if name == tag:
-                    break
+            leave(tag)
             links = 0
     add(page[at:])
     end_block()
