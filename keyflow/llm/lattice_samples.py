@@ -220,12 +220,14 @@ def top_samples(lattice: Lattice, words: np.ndarray, first: np.ndarray, keys: np
             yield text, rank, total, values[text][rank], chance, ids[ragged(drawn[3][path], drawn[2][path])]
 
 
-def sampled_segmentations(docs: DataFrame, k: int = SAMPLES, tokenizer: str | None = None) -> DataFrame:
+def sampled_segmentations(docs: DataFrame, k: int = SAMPLES, tokenizer: str | None = None, decoded: bool = False) -> DataFrame:
     """Up to ``k`` different segmentations of each text, best first.
 
     Columns: doc_id, sample (from 0), log_prob, perturbed, inclusion (the chance
-    to be among the k, given the rest) and piece_ids.  A text with fewer ways to
+    to be among the k, given the rest) and piece_ids; with ``decoded`` also text,
+    which is read back from the ids.  A text with fewer ways to
     be cut has fewer rows; a null or empty text has the single piece of its leading space.
+    Rows without an id draw like those with the id 0.
     """
     folder = tokenizer_folder(tokenizer)
 
@@ -240,19 +242,20 @@ def sampled_segmentations(docs: DataFrame, k: int = SAMPLES, tokenizer: str | No
                 hashes = span_hashes(prefix_sums(data), starts, starts + lengths)
                 _, example, words = np.unique(hashes, return_index=True, return_inverse=True)
                 lattice = Lattice(pieces, data[ragged(starts[example], lengths[example])], lengths[example])
-                keys = batch.column(0)[low:high].to_numpy(zero_copy_only=False)
-                rows = list(top_samples(lattice, words, np.searchsorted(starts, offsets), keys.astype(np.int64), k))
+                keys = batch.column(0)[low:high]
+                seeds = keys.fill_null(0).to_numpy()
+                rows = list(top_samples(lattice, words, np.searchsorted(starts, offsets), seeds, k))
                 text, rank, logp, value, chance, ids = zip(*rows, strict=True)
                 cuts = np.concatenate([[0], np.cumsum([len(x) for x in ids])])
+                texts = [pa.array([decode(x.tolist(), pieces) for x in ids], pa.string())] if decoded else []
                 yield pa.record_batch(
-                    [pa.array(keys[list(text)], pa.int64()), pa.array(rank, pa.int32()), pa.array(logp), pa.array(value), pa.array(chance),
-                     pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.concatenate(ids), pa.int32()))],
-                    ["doc_id", "sample", "log_prob", "perturbed", "inclusion", "piece_ids"],
+                    [keys.take(pa.array(text, pa.int32())), pa.array(rank, pa.int32()), pa.array(logp), pa.array(value), pa.array(chance),
+                     pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.concatenate(ids), pa.int32())), *texts],
+                    ["doc_id", "sample", "log_prob", "perturbed", "inclusion", "piece_ids", "text"][: 6 + len(texts)],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sample, "doc_id long, sample int, log_prob double, perturbed double, inclusion double, piece_ids array<int>"
-    )
+    schema = "doc_id long, sample int, log_prob double, perturbed double, inclusion double, piece_ids array<int>"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sample, schema + (", text string" if decoded else ""))
 
 
 def decode(ids: list[int], pieces: Pieces) -> str:

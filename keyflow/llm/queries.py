@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyflow.llm.best_fit import pack
 from keyflow.llm.curve_packing import pack_along_curve
 from keyflow.llm.exact_dedup import exact_duplicates
-from keyflow.llm.lattice_samples import decoded_texts, sampled_segmentations
+from keyflow.llm.lattice_samples import sampled_segmentations
 from keyflow.llm.lexical_search import ranked_documents
 from keyflow.llm.line_rules import quality_rules
 from keyflow.llm.near_duplicates import near_duplicates
@@ -89,7 +89,7 @@ def extracted_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two sampled segmentations of each document: their piece ids, and the text decoded from these."""
-    samples = decoded_texts(sampled_segmentations(read_table(spark, sf_dir, "documents")))
+    samples = sampled_segmentations(read_table(spark, sf_dir, "documents"), decoded=True)
     return samples.withColumns({"n_pieces": F.size("piece_ids"), "pieces_hash": F.xxhash64("piece_ids")})
 
 
