@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from keyflow.llm import exact_dedup, flat, lattice_samples, queries, tokens
+from keyflow.llm import exact_dedup, flat, lattice_samples, line_rules, queries, tokens
 from keyflow.llm.best_fit import fit_runs, pack
 from keyflow.llm.exact_dedup import combine, drop_exact_duplicates, exact_duplicates, fingerprint
 from keyflow.llm.line_rules import clean_documents, quality_rules
@@ -314,3 +314,17 @@ def test_spans_stay_within_texts():
     starts, ends, first = flat.spans(~flat.SPACE[data], offsets)
     assert [bytes(data[a:b]) for a, b in zip(starts, ends)] == [b"ab", b"c", b"d"]
     assert first.tolist() == [0, 1, 1, 1, 3, 3]
+
+
+@pytest.mark.parametrize("held", [line_rules.HELD_LINES, 0])
+def test_pages_that_are_mostly_template_are_rejected(spark, monkeypatch, held):
+    """Pages of a host with 100 words of template and 12 or 400 of their own, and a row whose columns clash with inner names."""
+    monkeypatch.setattr(line_rules, "HELD_LINES", held)
+    template = prose(100, 70)
+    rows = [(i, f"{template}\n{prose(12 if i < 60 else 400, i + 1000)}", "s", i) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row_key int").repartition(3)
+    found = {r.doc_id: r for r in quality_rules(docs).collect()}
+    assert [found[i].kept for i in range(90)] == [i >= 60 for i in range(90)]
+    assert {r.boilerplate_words for r in found.values()} == {100}
+    cleaned = clean_documents(docs).collect()
+    assert {(r.row_key, r.text) for r in cleaned} == {(i, text[len(template) + 1 :]) for i, text, *_ in rows[60:]}
