@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from keyflow.llm.flat import RUN_BYTES, mix, prefix_sums, span_hashes, text_runs
+from keyflow.llm.flat import mix, prefix_sums, span_hashes, text_runs
 from keyflow.llm.tokens import ragged, tokenizer_folder
 
 MODEL_FILE = "piece_bpe_32k.model"
 SAMPLES = 2
 SLOTS = 1 << 22
+#: Bytes of text that are sampled at once.
+RUN = 1 << 19
 #: Weights follow Zipf's law over the order in which pieces were merged; each byte without a piece costs as a rare piece.
 OFFSET, FALLBACK = 100.0, -3.0
 #: The power that flattens the weights, as in subword regularisation.
@@ -44,6 +46,8 @@ class Pieces:
         self.byte_ids = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
         for b, i in enumerate(self.byte_ids):
             self.bytes[i] = bytes([b])
+        self.spelled = np.frombuffer(b"".join(self.bytes), np.uint8)
+        self.sizes = np.array([len(x) for x in self.bytes])
         lengths = np.array([len(self.bytes[i]) for i in plain])
         data = np.frombuffer(b"".join(self.bytes[i] for i in plain), np.uint8)
         ends = np.cumsum(lengths)
@@ -234,7 +238,7 @@ def sampled_segmentations(docs: DataFrame, k: int = SAMPLES, tokenizer: str | No
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(folder)
         for batch in batches:
-            for low, high, data, offsets in text_runs(batch.column(1), RUN_BYTES // 4):
+            for low, high, data, offsets in text_runs(batch.column(1), RUN):
                 data = np.insert(data, offsets[:-1], 32)
                 offsets = offsets + np.arange(len(offsets))
                 starts = np.flatnonzero(data == 32)
@@ -247,10 +251,11 @@ def sampled_segmentations(docs: DataFrame, k: int = SAMPLES, tokenizer: str | No
                 rows = list(top_samples(lattice, words, np.searchsorted(starts, offsets), seeds, k))
                 text, rank, logp, value, chance, ids = zip(*rows, strict=True)
                 cuts = np.concatenate([[0], np.cumsum([len(x) for x in ids])])
-                texts = [pa.array([decode(x.tolist(), pieces) for x in ids], pa.string())] if decoded else []
+                ids = np.concatenate(ids)
+                texts = [spelled_texts(ids, cuts, pieces)] if decoded else []
                 yield pa.record_batch(
                     [keys.take(pa.array(text, pa.int32())), pa.array(rank, pa.int32()), pa.array(logp), pa.array(value), pa.array(chance),
-                     pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.concatenate(ids), pa.int32())), *texts],
+                     pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids, pa.int32())), *texts],
                     ["doc_id", "sample", "log_prob", "perturbed", "inclusion", "piece_ids", "text"][: 6 + len(texts)],
                 )
 
@@ -258,6 +263,16 @@ def sampled_segmentations(docs: DataFrame, k: int = SAMPLES, tokenizer: str | No
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sample, schema + (", text string" if decoded else ""))
 
 
+def spelled_texts(ids: np.ndarray, cuts: np.ndarray, pieces: Pieces) -> pa.Array:
+    """The texts of many segmentations, whose ids lie end to end between ``cuts``, as ``decode`` gives them."""
+    sizes = pieces.sizes[ids]
+    data = pieces.spelled[ragged((np.cumsum(pieces.sizes) - pieces.sizes)[ids], sizes)]
+    ends = np.concatenate([[0], np.cumsum(sizes)])[cuts]
+    data = np.delete(data, ends[:-1])  # the space before each text
+    offsets = (ends - np.arange(len(ends))).astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
+
+
 def decode(ids: list[int], pieces: Pieces) -> str:
     """The text of a segmentation, without the space that was put before it."""
     return b"".join(pieces.bytes[i] for i in ids).decode()[1:]
