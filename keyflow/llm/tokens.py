@@ -89,7 +89,7 @@ class Encoder:
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Runs of whole texts: first and end row, all their ids, and the offsets of each text's ids."""
-        for low, high, data, offsets in text_runs(column, 2 * RUN_BYTES):
+        for low, high, data, offsets in text_runs(column, RUN_BYTES // 2):
             starts = part_starts(data, offsets)
             ends = np.append(starts[1:], len(data)) if len(starts) else starts
             hashes = span_hashes(prefix_sums(data), starts, ends)
