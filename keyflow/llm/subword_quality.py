@@ -24,6 +24,8 @@ BUCKETS = 1 << 17
 GRAMS = (2, 4)
 SAMPLE_PER_LABEL = 1500
 SAMPLE_CHARS = 6000
+#: Bytes of text that are scored at once.
+RUN = 1 << 19
 DIMENSIONS, EPOCHS, BATCH, RATE = 6, 8, 50, 4.0
 
 
@@ -86,7 +88,7 @@ def _scorer(docs: DataFrame, labels: DataFrame, per_label: int) -> Callable[[pa.
 
     def score(texts: pa.Array) -> np.ndarray:
         scores = np.zeros(len(texts))
-        for low, high, data, offsets in text_runs(texts):
+        for low, high, data, offsets in text_runs(texts, RUN):
             total, n = np.zeros(high - low), np.zeros(high - low)
             for buckets, first in hashed_features(data, offsets):
                 total += sum_by_text(model.value[buckets], first)
