@@ -26,6 +26,8 @@ PRIME = (1 << 31) - 1
 BASES = (1_000_003, 805_306_457, 402_653_189, 1_610_612_741)
 #: Bytes of a hashed chunk: 2**12 products below 2**39 add up exactly in a double.
 CHUNK = 1 << 12
+#: Bytes of a text that are digested at once.
+PART = 1 << 20
 COMPARED_BYTES = 1 << 16
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 PRINT = ["print_high", "print_low", "n_bytes"]
@@ -41,7 +43,7 @@ def combine(left: tuple[int, ...], right: tuple[int, ...], right_length: int) ->
 
 
 def fingerprint(data: np.ndarray) -> tuple[int, ...]:
-    """Polynomial hashes of a byte array, one for each base."""
+    """Polynomial hashes of a byte array, one for each base; it takes eight times the array's memory."""
     rows = -(-len(data) // CHUNK)
     padded = np.zeros(rows * CHUNK, np.float64)  # leading zeros add nothing
     padded[len(padded) - len(data) :] = data
@@ -51,18 +53,26 @@ def fingerprint(data: np.ndarray) -> tuple[int, ...]:
     return total
 
 
+def digest_of(text: np.ndarray) -> tuple[str, tuple[int, ...]]:
+    """SHA-256 and fingerprint of a normalised text, taken in parts so that its length doesn't matter."""
+    sha, total = hashlib.sha256(), (0,) * len(BASES)
+    for start in range(0, len(text), PART):
+        part = LOWER[text[start : start + PART]]
+        sha.update(part)
+        total = combine(total, fingerprint(part), len(part))
+    return sha.hexdigest(), total
+
+
 def text_digests(docs: DataFrame, bits: int = 62) -> DataFrame:
     """Row number, doc_id, SHA-256, length and fingerprint of each normalised text; ``bits`` weakens each half for tests."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = flat_texts(batch.column(2))
-            data = LOWER[data]
             shas, high, low = [], [], []
             for start, end in zip(offsets[:-1], offsets[1:], strict=True):
-                text = data[start:end]
-                a, b, c, d = fingerprint(text)
-                shas.append(hashlib.sha256(text).hexdigest())
+                sha, (a, b, c, d) = digest_of(data[start:end])
+                shas.append(sha)
                 high.append((a << 31 | b) & ((1 << bits) - 1))
                 low.append((c << 31 | d) & ((1 << bits) - 1))
             yield pa.record_batch(

@@ -21,18 +21,20 @@ SPACE[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_powers = {_BASE: np.ones(1, np.uint64), _BASE_INVERSE: np.ones(1, np.uint64)}
+_BASE = 0x9E3779B97F4A7C15
+_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+_BLOCK = 1 << 12
 
 
-def _power(base: np.uint64, n: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for i below ``n``, kept between calls."""
-    if len(_powers[base]) < n:
-        factors = np.full(max(n, RUN_BYTES), base, np.uint64)
-        factors[0] = 1
-        _powers[base] = np.multiply.accumulate(factors)
-    return _powers[base][:n]
+def _powers(base: int, n: int) -> np.ndarray:
+    """``base ** i`` modulo 2**64 for i below ``n``.
+
+    They are products of two short tables, which is quick enough to keep none
+    between calls: tasks would carry a kept table along, and workers collect copies of it.
+    """
+    within, blocks = (np.full(k, b, np.uint64) for k, b in ((_BLOCK, base), (n // _BLOCK + 1, pow(base, _BLOCK, 1 << 64))))
+    within[0] = blocks[0] = 1
+    return np.multiply.outer(np.multiply.accumulate(blocks), np.multiply.accumulate(within)).ravel()[:n]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -86,13 +88,15 @@ def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def prefix_sums(data: np.ndarray) -> np.ndarray:
     """What ``span_hashes`` needs to hash any byte range of ``data``."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * _power(_BASE, len(data)), out=sums[1:])
+    terms = _powers(_BASE, len(data))
+    terms *= data + np.uint64(1)
+    np.cumsum(terms, out=sums[1:])
     return sums
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the byte ranges; equal bytes have equal hashes wherever they stand."""
-    return mix((sums[ends] - sums[starts]) * _power(_BASE_INVERSE, len(sums))[starts])
+    return mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(sums))[starts])
 
 
 def window_hashes(values: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,7 +109,7 @@ def window_hashes(values: np.ndarray, first: np.ndarray, width: int) -> tuple[np
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     total = np.zeros(n, np.uint64)
     for k in range(width):
-        total = total * _BASE + values[k : k + n]
+        total = total * np.uint64(_BASE) + values[k : k + n]
     whole = np.ones(n, bool)
     for k in range(1, width):  # windows that would reach into the next text
         edge = first[1:-1] - k

@@ -9,6 +9,7 @@ import time
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from keyflow.llm import exact_dedup, flat, lattice_samples, line_rules, queries, tokens
 from keyflow.llm.best_fit import fit_runs, pack
@@ -77,6 +78,20 @@ def test_fingerprints_of_parts_combine():
     assert plain == fingerprint(data)[0]
 
 
+def test_long_texts_are_digested_in_parts(monkeypatch):
+    text = np.frombuffer(b"Some TEXT, " * 5000, np.uint8)
+    whole = exact_dedup.digest_of(text)
+    monkeypatch.setattr(exact_dedup, "PART", 1000)
+    assert exact_dedup.digest_of(text) == whole
+    assert whole[0] == hashlib.sha256(text.tobytes().lower()).hexdigest()
+
+
+def test_used_hash_functions_stay_small_in_tasks():
+    data = np.frombuffer(b"a few words " * 9000, np.uint8)
+    flat.span_hashes(flat.prefix_sums(data), np.array([0]), np.array([5]))
+    assert len(cloudpickle.dumps(flat.span_hashes)) < 100_000
+
+
 def test_text_statistics_match_plain_python(docs):
     found = {r.doc_id: r for r in quality_rules(docs).collect()}
     for i, text in enumerate(TEXTS):
