@@ -17,7 +17,7 @@ which range a row falls in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.sources import files
@@ -70,3 +70,20 @@ def number_within_groups(
         .withColumn(out, (F.col(_LOCAL) + F.col(_BEFORE)).cast(kind))
         .drop(_PIECE, _LOCAL, _BEFORE)
     )
+
+
+def neighbours(df: DataFrame, group: list[str], stretch: Column, order: list[str], values: list[str]) -> DataFrame:
+    """Each pair of rows that follow one another in their group: ``group``, ``before`` and ``after``.
+
+    The structs ``before`` and ``after`` hold the columns ``order`` and ``values``.  ``stretch``
+    cuts the order into stretches, a null one first.  Rows are put in order within a stretch, and of each
+    stretch only the first and the last row meet those of the others, so a large group is spread over its stretches.
+    """
+    rows = df.select(*group, stretch.alias("_stretch"), F.struct(*order, *values).alias("after"))
+    within = Window.partitionBy(*group, "_stretch").orderBy("after")
+    ends = rows.groupBy(*group, "_stretch").agg(F.min("after").alias("after"), F.max("after").alias("_last"))
+    across = Window.partitionBy(*group).orderBy("_stretch")
+    pairs = rows.withColumn("before", F.lag("after").over(within)).unionByName(
+        ends.withColumn("before", F.lag("_last").over(across)).drop("_last")
+    )
+    return pairs.where("before is not null").select(*group, "before", "after")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from keyflow.operators import decode as dec
 from keyflow.operators.deletes import delete_columns, delete_where
 from keyflow.operators.encode import encode_items
+from keyflow.operators.ranking import neighbours
 from keyflow.operators.reads import clustering_rank, first_n_per_partition, lookup, read
 from keyflow.operators.writes import conform, expire, stamp_messages, upsert
 from keyflow.plans import common as c
@@ -492,6 +493,48 @@ WHERE follows IS NULL OR follows > valid_from
 """
 
 
+def stock_movements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units that came in and went out per item and UTC day, from each key's successive stock levels.
+
+    All prices of an item count together.  The stored level comes before those of the
+    messages; levels that are null, NaN or infinite are left out.
+    """
+    key, order = list(ITEMS.primary_key), ["msg_ts", "msg_partition", "msg_offset"]
+    decoded = conform(dec.decode_items(distinct_messages(c.messages(spark, base_dir, c.STOCK_TOPIC))), ITEMS)
+    messages = dec.accepted(decoded).select(*key, *order, "available_units")
+    stored = _stored(spark, base_dir).select(*key, "available_units")
+    levels = normalize_keys(messages.unionByName(stored, allowMissingColumns=True), ITEMS).where(
+        F.abs("available_units") < float("inf")  # NaN is above all numbers
+    )
+    hour = F.floor(F.unix_seconds("msg_ts") / 3600)  # null, and so the first, for the stored level
+    moved = F.col("after.available_units") - F.col("before.available_units")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("after.msg_ts") / 86400).cast("int"))
+    return (
+        neighbours(levels, key, hour, order, ["available_units"])
+        .groupBy("item_brand_name", "item_name", day.alias("day"))
+        .agg(
+            F.sum(F.greatest(moved, F.lit(0.0))).alias("units_in"),
+            F.sum(F.greatest(-moved, F.lit(0.0))).alias("units_out"),
+            F.count(F.lit(1)).alias("movements"),
+        )
+    )
+
+
+STOCK_MOVEMENTS_SQL = f"""
+SELECT item_brand_name, item_name, CAST(msg_ts AS DATE) AS day, sum(greatest(moved, 0)) AS units_in,
+       sum(greatest(-moved, 0)) AS units_out, count(*) AS movements
+FROM (SELECT *, available_units - lag(available_units) OVER (
+          PARTITION BY item_brand_name, item_name, item_price
+          ORDER BY msg_ts NULLS FIRST, msg_partition, msg_offset) AS moved
+      FROM (SELECT item_brand_name, item_name, {c.sql_price_key()} AS item_price, available_units, msg_ts, msg_partition, msg_offset
+            FROM {c.CONFORMING_ITEMS_SQL}
+            UNION ALL
+            SELECT item_brand_name, item_name, {c.sql_price_key()}, available_units, NULL, NULL, NULL FROM stock_state)
+      WHERE isfinite(available_units))
+WHERE moved IS NOT NULL GROUP BY ALL
+"""
+
+
 def rebuild_itemdata_from_topic(spark: SparkSession, base_dir: str, as_of: str = REBUILD_AS_OF) -> DataFrame:
     """Backfill from the whole stock topic with no stored rows, alive at ``as_of``."""
     empty = empty_table(spark, ITEMS)

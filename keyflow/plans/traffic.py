@@ -1,7 +1,7 @@
-"""Site traffic from the page-visit topic: sessions per user, and visits per site and hour.
+"""Site traffic from the page-visit topic: sessions, moves between sites, busiest hours, return visits, hourly counts.
 
 Messages that decode to the same five fields are one visit sent again, so
-both jobs work on the distinct visits.  Only a visit's own ``time`` counts
+these jobs work on the distinct visits.  Only a visit's own ``time`` counts
 here, never the message's.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.operators import decode as dec
+from keyflow.operators.ranking import neighbours
 from keyflow.plans import common as c
 from keyflow.sources import files
 from keyflow.sources.topic import read_topic_stream
@@ -20,13 +21,24 @@ from keyflow.spec import VISITS
 from keyflow.streaming.ingest import Quarantine, batch_path, query_id, run_until_caught_up
 
 SESSION_GAP_MS = 30 * 60 * 1000
+MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
+DAY_MS = 24 * HOUR_MS
 
 
 def _remainder_below_zero(time: str, width: int) -> Column:
     return F.when(F.col(time) % width < 0, 1).otherwise(0)
 
 
+def _stretch(time: str, width: int) -> Column:
+    """The number of the stretch of ``width`` milliseconds that ``time`` lies in, rounded down below zero too."""
+    return F.expr(f"{time} div {width}") - _remainder_below_zero(time, width)
+
+
+def _distinct_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dec.accepted(dec.decode_visits(c.messages(spark, base_dir, c.VISIT_TOPIC))).select(*VISITS.columns).distinct()
+
+
 def visit_sessions(spark: SparkSession, base_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Each user's visits grouped into sessions that end after more than ``gap_ms`` without a visit.
 
@@ -37,12 +49,10 @@ def visit_sessions(spark: SparkSession, base_dir: str, gap_ms: int = SESSION_GAP
     """
     if gap_ms < 1:
         raise ValueError("the gap must be at least one millisecond")
-    visits = dec.accepted(dec.decode_visits(c.messages(spark, base_dir, c.VISIT_TOPIC)))
     place = F.struct("time", "event_id", "site", "ip")
-    stretch = F.expr(f"time div {gap_ms}") - _remainder_below_zero("time", gap_ms)
     by_site = (
-        visits.select(*VISITS.columns).distinct()
-        .groupBy("user_id", stretch.alias("stretch"), "site")
+        _distinct_visits(spark, base_dir)
+        .groupBy("user_id", _stretch("time", gap_ms).alias("stretch"), "site")
         .agg(F.count(F.lit(1)).alias("visits"), F.min(place).alias("first"), F.max(place).alias("last"))
     )
     stretches = by_site.groupBy("user_id", "stretch").agg(
@@ -85,6 +95,115 @@ GROUP BY user_id, session
 """
 
 
+def site_transitions(spark: SparkSession, base_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """How often, by how many users and with what share visitors move from one site to the next within a session.
+
+    Two visits in a row to one site are a move too.  Visits are put in order per user and
+    minute, so a crawler's visits don't meet in one task.
+    """
+    order = ["time", "event_id", "site", "ip"]
+    steps = neighbours(_distinct_visits(spark, base_dir), ["user_id"], _stretch("time", MINUTE_MS), order, [])
+    return (
+        # A pause too long for a bigint is null, and no move.
+        steps.where(F.try_subtract("after.time", "before.time") <= gap_ms)
+        .groupBy(F.col("before.site").alias("from_site"), F.col("after.site").alias("to_site"), "user_id")
+        .agg(F.count(F.lit(1)).alias("moves"))
+        .groupBy("from_site", "to_site")
+        .agg(F.sum("moves").alias("moves"), F.count(F.lit(1)).alias("users"))
+        .withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_site")))
+    )
+
+
+SITE_TRANSITIONS_SQL = f"""
+SELECT from_site, to_site, count(*) AS moves, count(DISTINCT user_id) AS users,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_site) AS share
+FROM (SELECT user_id, time, site AS to_site, lag(site) OVER in_order AS from_site, lag(time) OVER in_order AS earlier
+      FROM {_DISTINCT_VISITS_SQL}
+      WINDOW in_order AS (PARTITION BY user_id ORDER BY time, event_id, site, ip))
+WHERE time::HUGEINT - earlier::HUGEINT <= {SESSION_GAP_MS}
+GROUP BY from_site, to_site
+"""
+
+
+def user_visit_peaks(spark: SparkSession, base_dir: str, window_ms: int = HOUR_MS) -> DataFrame:
+    """Each user's visits, and the stretch of ``window_ms`` from one of them that holds the most, the earliest of equals.
+
+    Visits are first counted per user and millisecond.  A window reaches into the next
+    stretch of its length at most, so each stretch is counted apart, with the counts of the next one beside it.
+    """
+    if window_ms < 1:
+        raise ValueError("the window must be at least one millisecond")
+    visits = _distinct_visits(spark, base_dir).withColumn("stretch", _stretch("time", window_ms))
+    instants = visits.groupBy("user_id", "stretch", "time").agg(F.count(F.lit(1)).alias("n"))
+    into = F.pmod("time", F.lit(window_ms))
+    seen = instants.withColumn("ahead", F.explode(F.array(F.lit(0), F.lit(1)))).select(
+        "user_id", "time", "n", "ahead", (F.col("stretch") - F.col("ahead")).alias("stretch"),
+        (into + F.col("ahead") * F.lit(window_ms)).alias("place"),
+    )
+    ahead = Window.partitionBy("user_id", "stretch").orderBy("place").rangeBetween(0, window_ms - 1)
+    peaks = (
+        seen.withColumn("held", F.sum("n").over(ahead))
+        .where("ahead = 0")
+        .groupBy("user_id")
+        # The complement puts the least time first, and can't overflow.
+        .agg(F.sum("n").alias("visits"), F.max(F.struct("held", F.bitwise_not("time").alias("late"))).alias("peak"))
+        .select("user_id", "visits", F.col("peak.held").alias("peak_visits"), F.bitwise_not("peak.late").alias("peak_start"))
+    )
+    first = _stretch("peak_start", window_ms)
+    covered = peaks.withColumn("stretch", F.explode(F.array(first, first + 1)))
+    into_peak = F.try_subtract("time", "peak_start")
+    return (
+        visits.select("user_id", "stretch", "time", "ip")
+        .join(covered, ["user_id", "stretch"])
+        .where((into_peak >= 0) & (into_peak < window_ms))
+        .select(*peaks.columns, "ip")
+        .distinct()
+        .groupBy(*peaks.columns)
+        .agg(F.count(F.lit(1)).alias("peak_ips"))
+    )
+
+
+USER_VISIT_PEAKS_SQL = f"""
+WITH visits AS MATERIALIZED {_DISTINCT_VISITS_SQL},
+     windows AS (SELECT a.user_id, a.time, count(*) AS held, count(DISTINCT b.ip) AS ips
+                 FROM (SELECT DISTINCT user_id, time FROM visits) a JOIN visits b
+                   ON b.user_id = a.user_id AND b.time >= a.time AND b.time::HUGEINT < a.time::HUGEINT + {HOUR_MS}
+                 GROUP BY a.user_id, a.time)
+SELECT user_id, (SELECT count(*) FROM visits v WHERE v.user_id = w.user_id) AS visits,
+       held AS peak_visits, time AS peak_start, ips AS peak_ips
+FROM windows w QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY held DESC, time) = 1
+"""
+
+
+def visitor_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the users first seen on a UTC day, how many have visits one, two or more days later.
+
+    Stored visits count beside those of the topic.  Every task reduces its visits to users and days first.
+    """
+    visits = dec.accepted(dec.decode_visits(c.messages(spark, base_dir, c.VISIT_TOPIC))).select("user_id", "time")
+    stored = c.stored(spark, base_dir, c.VISIT_STATE, VISITS).select("user_id", "time").where("time is not null")
+    days = visits.unionByName(stored).select("user_id", _stretch("time", DAY_MS).alias("day")).distinct()
+    first = F.min("day").over(Window.partitionBy("user_id"))
+    return (
+        days.withColumn("cohort_day", first)
+        .groupBy("cohort_day", (F.col("day") - F.col("cohort_day")).alias("days_later"))
+        .agg(F.count(F.lit(1)).alias("users"))
+        # All users of a cohort have a visit on its first day.
+        .withColumn("cohort_users", F.max(F.when(F.col("days_later") == 0, F.col("users"))).over(Window.partitionBy("cohort_day")))
+    )
+
+
+VISITOR_RETENTION_SQL = f"""
+WITH days AS (SELECT DISTINCT user_id, ((time::HUGEINT - ((time % {DAY_MS}) + {DAY_MS}) % {DAY_MS}) // {DAY_MS})::BIGINT AS day
+              FROM (SELECT user_id, time FROM {c.ACCEPTED_VISITS_SQL} UNION ALL SELECT user_id, time FROM visit_state)
+              WHERE time IS NOT NULL),
+     cohorts AS (SELECT user_id, min(day) AS cohort_day FROM days GROUP BY user_id)
+SELECT cohort_day, day - cohort_day AS days_later, count(*) AS users,
+       (SELECT count(*) FROM cohorts o WHERE o.cohort_day = c.cohort_day) AS cohort_users
+FROM days JOIN cohorts c USING (user_id) GROUP BY cohort_day, days_later
+"""
+
+
 def site_hours(visits: DataFrame) -> DataFrame:
     """Visits and distinct users per site and UTC hour; copies of a visit count once.
 

@@ -86,6 +86,10 @@ PAIRS = [
     (visits.visit_erasure_job, visits.VISIT_ERASURE_JOB_SQL),
     (traffic.visit_sessions, traffic.VISIT_SESSIONS_SQL),
     (traffic.hourly_site_traffic, traffic.HOURLY_SITE_TRAFFIC_SQL),
+    (traffic.site_transitions, traffic.SITE_TRANSITIONS_SQL),
+    (traffic.user_visit_peaks, traffic.USER_VISIT_PEAKS_SQL),
+    (traffic.visitor_retention, traffic.VISITOR_RETENTION_SQL),
+    (items.stock_movements, items.STOCK_MOVEMENTS_SQL),
     (feeds.stock_feed_job, feeds.STOCK_FEED_JOB_SQL),
     (feeds.visit_table_changes, feeds.VISIT_TABLE_CHANGES_SQL),
     (feeds.erasure_report, feeds.ERASURE_REPORT_SQL),

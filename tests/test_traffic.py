@@ -49,6 +49,45 @@ def test_sessions_end_after_more_than_the_gap(spark, scratch):
         traffic.visit_sessions(spark, scratch, gap_ms=0)
 
 
+def test_moves_and_peaks_reach_over_the_edges_of_stretches(spark, scratch):
+    hour, minute = traffic.HOUR_MS, traffic.MINUTE_MS
+    lines = [
+        f"0|0|1,{minute - 1},a,i,u",
+        f"1|1|1,{minute},b,j,u",  # the next minute
+        f"2|2|2,{minute},b,j,u",
+        f"3|3|3,{minute + GAP},a,i,u",  # exactly the gap
+        f"4|4|4,{minute + hour - 2},c,k,u",  # the last millisecond of the first visit's hour
+        f"5|5|5,{2 * minute + GAP + hour},c,k,u",
+        f"6|6|1,{-2**63},x,i,v",
+        f"7|7|1,{2**63 - 1},y,i,v",
+    ]
+    _write(topic_rows(spark, [*lines, "8|8" + lines[0][3:]]), scratch, "visit_messages")
+    moves = sorted(map(tuple, traffic.site_transitions(spark, scratch).collect()))
+    assert moves == [("a", "b", 1, 1, 0.5), ("a", "c", 1, 1, 0.5), ("b", "a", 1, 1, 0.5), ("b", "b", 1, 1, 0.5)]
+    peaks = sorted(map(tuple, traffic.user_visit_peaks(spark, scratch).collect()))
+    assert peaks == [("u", 6, 5, minute - 1, 3), ("v", 2, 1, -(2**63), 1)]
+
+
+def test_retention_counts_stored_visits_and_days_before_zero(spark, scratch):
+    day = traffic.DAY_MS
+    _write(topic_rows(spark, [f"0|0|1,{day},a,i,u", f"1|1|1,{day},a,i,u", "2|2|1,-1,a,i,v", "3|3|1,0,a,i,v"]), scratch, "visit_messages")
+    stored = [("u", 1, "i", "a", -day, at(0)), ("w", 1, "i", "a", None, at(0))]
+    _write(spark.createDataFrame(stored, VISIT_ROW), scratch, "visit_state")
+    got = sorted(map(tuple, traffic.visitor_retention(spark, scratch).collect()))
+    assert got == [(-1, 0, 2, 2), (-1, 1, 1, 2), (-1, 2, 1, 2)]
+
+
+def test_movements_follow_the_stored_level_and_pass_over_odd_ones(spark, scratch):
+    lines = [
+        "0|100|B,n,1.5,10,true,1", "1|200|B,n,1.50,NaN,true,1", "2|90000|B,n,1.5,4,true,1",  # the next day
+        "3|100|B,n,2,7,true,1", "4|50|B,n,2,7,true,1", "5|9|B,m,1,7,true,1",
+    ]
+    _write(topic_rows(spark, lines), scratch, "stock_messages")
+    _write(spark.createDataFrame([("B", "n", 1.5, 2.0, True, 1, at(5000))], STOCK_ROW), scratch, "stock_state")
+    got = sorted((r["item_name"], str(r["day"]), r["units_in"], r["units_out"], r["movements"]) for r in items.stock_movements(spark, scratch).collect())
+    assert got == [("n", "1970-01-01", 8.0, 0.0, 2), ("n", "1970-01-02", 0.0, 6.0, 1)]
+
+
 def test_hourly_traffic_takes_in_late_visits_on_the_next_call(spark, scratch):
     feed = f"{scratch}/feed"
     _write(topic_rows(spark, ["0|0|1,5,a,i,u", "1|1|2,6,a,i,v", "2|2|bad", "3|3|1,-1,,i,u"]), feed, "visit_messages")
