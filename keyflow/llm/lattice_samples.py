@@ -32,6 +32,8 @@ RUN = 1 << 19
 OFFSET, FALLBACK = 100.0, -3.0
 #: The power that flattens the weights, as in subword regularisation.
 SMOOTHING = 0.25
+#: Bytes before a word's end from which a draw looks at short steps only.
+NEAR = 6
 SPACE_MARK = "▁"
 
 
@@ -117,6 +119,8 @@ class Lattice:
                 self.rest[low : low + n] = np.log(share[-1]) + top
             self.mass[low : low + n, : len(near)] = share.T
             self.mass[low : low + n, len(near) :] = share[-1][:, None]
+        # Near a word's end only short steps are left, which fill a narrower table.
+        self.near_mass = np.ascontiguousarray(self.mass[:, : np.searchsorted(self.steps, NEAR, "right")])
 
     def draw(self, words: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """One segmentation of each word: log-probability, a hash of its cuts, its number of ids, and all ids."""
@@ -126,9 +130,11 @@ class Lattice:
         while len(active):
             turn += 1
             at = self.group[left] + rank
-            mass = self.mass[at]
             random = (mix(seeds[active] + np.uint64(turn)) >> np.uint64(11)) / 2.0**53
-            choice = (mass > random[:, None] * mass[:, -1:]).argmax(1)
+            choice, near = np.empty(len(at), np.int64), left <= NEAR
+            for rows, table in ((np.flatnonzero(near), self.near_mass), (np.flatnonzero(~near), self.mass)):
+                mass = table[at[rows]]
+                choice[rows] = (mass > random[rows, None] * mass[:, -1:]).argmax(1)
             step, found = self.steps[choice], self.found[choice, at]
             logp[active] += np.where(found >= 0, self.pieces.weights[found], FALLBACK * step)
             key[active] = mix(key[active] + step.astype(np.uint64))
