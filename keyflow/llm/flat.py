@@ -94,9 +94,14 @@ def prefix_sums(data: np.ndarray) -> np.ndarray:
     return sums
 
 
+def start_factors(sums: np.ndarray) -> np.ndarray:
+    """For each place the factor that makes a byte range's difference of ``sums`` the same wherever it stands."""
+    return _powers(_BASE_INVERSE, len(sums))
+
+
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the byte ranges; equal bytes have equal hashes wherever they stand."""
-    return mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(sums))[starts])
+    return mix((sums[ends] - sums[starts]) * start_factors(sums)[starts])
 
 
 def window_hashes(values: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
