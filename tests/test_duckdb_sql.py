@@ -13,7 +13,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from keyflow.plans import feeds, items, racks, topics, traffic, visits
+from keyflow.plans import feeds, items, racks, shortages, topics, traffic, visits
 from tests.conftest import data_dir
 
 TABLES = ["visit_messages", "stock_messages", "visit_state", "stock_state", "rack_state", "erase_requests"]
@@ -90,6 +90,7 @@ PAIRS = [
     (traffic.user_visit_peaks, traffic.USER_VISIT_PEAKS_SQL),
     (traffic.visitor_retention, traffic.VISITOR_RETENTION_SQL),
     (items.stock_movements, items.STOCK_MOVEMENTS_SQL),
+    (shortages.low_stock_spells, shortages.LOW_STOCK_SPELLS_SQL),
     (feeds.stock_feed_job, feeds.STOCK_FEED_JOB_SQL),
     (feeds.visit_table_changes, feeds.VISIT_TABLE_CHANGES_SQL),
     (feeds.erasure_report, feeds.ERASURE_REPORT_SQL),
