@@ -3,7 +3,9 @@
 Each shingle of a text is a Poisson process whose rate is its weight.  Every
 arrival falls into one of the signature's registers, which keeps the shingle that
 came first; shingles stop once no register can still be won.  Two texts agree in
-a register with the probability Jaccard similarity of their shingles.
+a register with the probability Jaccard similarity of their shingles.  Every shingle
+weighs the same here, however often a text repeats it, which makes that the Jaccard
+similarity of the shingle sets, the one that decides whether texts are linked.
 
 Texts that agree in a band of registers share a bucket.  A bucket compares all
 its texts with one hub, the text that shares most buckets with others, by the exact
@@ -11,7 +13,9 @@ Jaccard similarity of their shingle sets.  Pairs are left out only where the set
 parities prove that too many shingles differ.  Those that don't end up in the
 hub's class get new hubs in the next round, four times as many as before, until
 no bucket has two of them left.  A bucket of copies of any size is thus done
-after one comparison for each text.
+after one comparison for each text.  Where a bucket still holds several classes, its
+texts are at last compared with all those of other classes, as a text can be unlike
+the hub and yet like another text of the hub's class.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.flat import LOWER, SPACE, mix, prefix_sums, span_hashes, spans, sum_by_text, text_of, text_runs, window_hashes
@@ -67,13 +71,12 @@ def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return hashes[at], np.diff(np.append(at, len(hashes))), np.searchsorted(texts[at], np.arange(len(offsets)))
 
 
-def signatures(hashes: np.ndarray, counts: np.ndarray, first: np.ndarray) -> np.ndarray:
+def signatures(hashes: np.ndarray, weights: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The shingle that holds each register, one row per text; a text without shingles has zeros."""
     n_texts, sizes = len(first) - 1, np.diff(first)
     when = np.full(n_texts * REGISTERS, np.inf)
     what = np.zeros(n_texts * REGISTERS, np.uint64)
     element, texts = np.arange(len(hashes)), text_of(first)
-    rate = 1 + np.log(np.maximum(counts, 1))
     time, step = np.zeros(len(hashes)), np.zeros(len(hashes), np.int64)
     burst = -(-ARRIVALS // np.maximum(sizes, 1))[texts]  # a text of few shingles needs many arrivals of each
     while len(element):
@@ -81,7 +84,7 @@ def signatures(hashes: np.ndarray, counts: np.ndarray, first: np.ndarray) -> np.
         begins = np.cumsum(burst) - burst
         number = np.arange(len(owner)) - begins[owner] + step[owner]
         random = mix(hashes[element][owner] + (number.astype(np.uint64) + np.uint64(1)) * _STEP)
-        waits = -np.log(((random >> np.uint64(12)).astype(np.float64) + 0.5) / 2.0**52) / rate[element][owner]
+        waits = -np.log(((random >> np.uint64(12)).astype(np.float64) + 0.5) / 2.0**52) / weights[element][owner]
         passed = np.cumsum(waits)
         arrival = passed - (passed[begins] - waits[begins])[owner] + time[owner]
         register = texts[element][owner] * REGISTERS + (random & np.uint64(REGISTERS - 1)).astype(np.int64)
@@ -106,9 +109,9 @@ def text_bands(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, data, offsets in text_runs(batch.column(1), RUN):
-                hashes, counts, first = shingles(data, offsets)
+                hashes, _, first = shingles(data, offsets)
                 whole = mix(sum_by_text(mix(hashes).view(np.int64), first).view(np.uint64) + np.diff(first).astype(np.uint64))
-                signed = signatures(hashes, counts, first)
+                signed = signatures(hashes, np.ones(len(hashes)), first)
                 bands = np.zeros((high - low, BANDS), np.uint64)
                 for band in range(BANDS):
                     key = np.full(high - low, band, np.uint64)
@@ -169,6 +172,57 @@ def _unsettled(members: DataFrame, hubs: DataFrame, links: DataFrame | None) ->
     return stored(rest.join(several, "bucket", "left_semi"), "bucket-members")
 
 
+def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose doc_id, a row's number, is among the wanted ones.
+
+    These become one bit for each row, little enough to send to all tasks, so that no texts move.
+    """
+    number, place = F.bitmap_bucket_number("doc_id"), F.bitmap_bit_position("doc_id")
+    marks = wanted.groupBy(number.alias("_range")).agg(F.bitmap_construct_agg(place).alias("_marks"))
+    byte = F.expr("cast(conv(hex(substring(_marks, cast(bitmap_bit_position(doc_id) div 8 as int) + 1, 1)), 16, 10) as int)")
+    bit = F.expr("cast(shiftleft(1, cast(bitmap_bit_position(doc_id) % 8 as int)) as int)")
+    return rows.join(F.broadcast(marks), number == F.col("_range")).where(byte.bitwiseAND(bit) != 0).select(*rows.columns)
+
+
+def _may_link(bits: str, n_shingles: str, other_bits: str, other_n: str, similarity: float) -> Column:
+    """Whether two texts can still be alike enough, judged by their parities and numbers of shingles."""
+    differ = sum(F.bit_count(F.col(bits)[i].bitwiseXOR(F.col(other_bits)[i])) for i in range(PARITIES // 64))
+    return differ <= (1 - similarity) / (1 + similarity) * (F.col(n_shingles) + F.col(other_n)) + 1e-6
+
+
+def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose shingle sets are at least that similar."""
+    common = F.size(F.array_intersect("a_shingles", "b_shingles"))
+    return (
+        pairs.join(texts.toDF("b", "b_shingles"), "b")
+        .join(texts.toDF("a", "a_shingles"), "a")
+        .where(common >= similarity * (F.size("a_shingles") + F.size("b_shingles") - common))
+        .select("a", "b")
+    )
+
+
+def _across_classes(members: DataFrame, links: DataFrame | None, similarity: float) -> DataFrame:
+    """Pairs (a, b) of texts that share a bucket but no class, and may be alike.
+
+    The texts outside a bucket's largest class meet all others; those within it needn't meet each other.
+    """
+    placed = members.select("bucket", "node")
+    if links is not None:
+        placed = placed.join(links, "node", "left")
+        placed = placed.select("bucket", "node", F.coalesce("class", "node").alias("class"))
+    else:
+        placed = placed.withColumn("class", F.col("node"))
+    sizes = placed.groupBy("bucket", "class").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("bucket").agg(F.count("*").alias("classes"), F.max_by("class", F.struct("n", "class")).alias("main"))
+    mixed = mixed.where("classes > 1").select("bucket", "main")
+    placed = stored(placed.join(mixed, "bucket").join(members.select("bucket", "node", "n_shingles", "bits"), ["bucket", "node"]), "mixed-buckets")
+    a = placed.where("class <> main").select("bucket", *(F.col(c).alias(f"a_{c}") for c in ("node", "class", "n_shingles", "bits")))
+    b = placed.select("bucket", "main", *(F.col(c).alias(f"b_{c}") for c in ("node", "class", "n_shingles", "bits")))
+    once = F.expr("a_class <> b_class and (b_class = main or a_node < b_node)")
+    near = _may_link("a_bits", "a_n_shingles", "b_bits", "b_n_shingles", similarity)
+    return a.join(b, "bucket").where(once & near).select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: class_id, the smallest doc_id of its class, class_size and kept.
 
@@ -194,8 +248,9 @@ def _classed(docs: DataFrame, similarity: float = SIMILARITY, carried: tuple[str
     reach = reach.join(sets.select(F.col("doc_id").alias("node"), "n_shingles", "bits"), "node")
     members = stored(members.drop("size").join(reach, "node"), "bucket-members")
     candidates = members.select(F.col("node").alias("doc_id")).distinct()
-    texts = stored(signed.select("doc_id", "shingles").join(candidates.hint("merge"), "doc_id"), "shingles")
+    texts = stored(_only(signed.select("doc_id", "shingles"), candidates), "shingles")
 
+    together = members
     members = members.withColumn("class", F.col("node"))
     links, seats = None, 1
     while not members.isEmpty():
@@ -203,22 +258,17 @@ def _classed(docs: DataFrame, similarity: float = SIMILARITY, carried: tuple[str
         hub = F.struct("node", "class", "n_shingles", "bits")
         hubs = members.groupBy("bucket", seat).agg(F.max_by(hub, F.struct("reach", -F.col("node"))).alias("h"))
         hubs = stored(hubs.select("bucket", F.col("h.node").alias("hub"), "h"), "hubs")
-        differ = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("h.bits")[i])) for i in range(PARITIES // 64))
-        most = (1 - similarity) / (1 + similarity) * (F.col("n_shingles") + F.col("h.n_shingles"))
-        alike = (F.col("class") != F.col("h.class")) & (differ <= most + 1e-6)
-        pairs = members.join(hubs, "bucket").where(alike).select("hub", "node").distinct()
-        common = F.size(F.array_intersect("shingles", "hub_shingles"))
-        found = (
-            pairs.join(texts.toDF("node", "shingles"), "node")
-            .join(texts.toDF("hub", "hub_shingles"), "hub")
-            .where(common >= similarity * (F.size("shingles") + F.size("hub_shingles") - common))
-            .select(F.col("hub").alias("a"), F.col("node").alias("b"))
-        )
+        alike = (F.col("class") != F.col("h.class")) & _may_link("bits", "n_shingles", "h.bits", "h.n_shingles", similarity)
+        pairs = members.join(hubs, "bucket").where(alike).select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+        found = _alike(pairs, texts, similarity)
         found = stored(found, "links")
         if not found.isEmpty():
             links = connected(found if links is None else found.unionByName(links.toDF("a", "b")))
         members = _unsettled(members, hubs, links)
         seats *= 4
+    found = stored(_alike(_across_classes(together, links, similarity), texts, similarity), "links")
+    if not found.isEmpty():
+        links = connected(found if links is None else found.unionByName(links.toDF("a", "b")))
 
     named = sets.select("shingle_set", F.col("doc_id").alias("node"))
     if links is not None:

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from keyflow.llm import exact_dedup, flat, lattice_samples, line_rules, queries, tokens
 from keyflow.llm.best_fit import fit_runs, pack
@@ -248,6 +249,33 @@ def test_texts_that_repeat_a_section_are_still_compared(spark):
     assert len(met) > 20 and all(found[i + 1] == i for i in met)
 
 
+def test_a_repeated_section_hides_no_link(spark):
+    """Made-up pairs of 85 % common shingles, of which one text has a tenth of its own twenty times."""
+    rows = []
+    for i in range(60):
+        words = [f"w{random.Random(i * 1000 + k).getrandbits(40)}" for k in range(240)]
+        own = [f"y{i}x{k}" for k in range(36)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words + own * 20))]
+    found = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[i + 1] == found[i] == i for i in range(0, 120, 2))
+
+
+def test_a_text_unlike_the_hub_joins_through_another_of_its_class(spark, monkeypatch):
+    """All share one bucket: 0 to 4 are like the hub, 5 is like 4 only."""
+    words = [f"w{k}" for k in range(204)]
+
+    def text(changed):
+        return " ".join(words[: 204 - changed] + [f"x{k}" for k in range(204 - changed, 204)])
+
+    def one_bucket(docs, carried=()):
+        return text_bands(docs, carried).withColumn("buckets", F.array(F.lit(1).cast("long")))
+
+    monkeypatch.setattr("keyflow.llm.near_duplicates.text_bands", one_bucket)
+    rows = list(enumerate([text(0), text(1), text(2), text(3), text(16), text(32)]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert {r.class_id for r in near_duplicates(docs).collect()} == {0}
+
+
 def test_one_row_of_each_text_stays_where_ids_are_null_or_repeated(spark):
     a, b, c, d = (prose(60, i + 800) for i in range(4))
     rows = [(1, a), (1, a), (2, b), (None, b), (None, c), (None, c), (1, d), (None, prose(60, 810))]
