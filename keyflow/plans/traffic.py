@@ -35,8 +35,20 @@ def _stretch(time: str, width: int) -> Column:
     return F.expr(f"{time} div {width}") - _remainder_below_zero(time, width)
 
 
+def _visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dec.accepted(dec.decode_visits(c.messages(spark, base_dir, c.VISIT_TOPIC))).select(*VISITS.columns)
+
+
 def _distinct_visits(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dec.accepted(dec.decode_visits(c.messages(spark, base_dir, c.VISIT_TOPIC))).select(*VISITS.columns).distinct()
+    return _visits(spark, base_dir).distinct()
+
+
+def _distinct_by_stretch(visits: DataFrame, width: int) -> DataFrame:
+    """Distinct visits with their ``stretch`` of ``width`` milliseconds.
+
+    Those of one user and stretch are in one task, so grouping them further moves nothing.
+    """
+    return visits.withColumn("stretch", _stretch("time", width)).repartition("user_id", "stretch").distinct()
 
 
 def visit_sessions(spark: SparkSession, base_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
@@ -49,14 +61,15 @@ def visit_sessions(spark: SparkSession, base_dir: str, gap_ms: int = SESSION_GAP
     """
     if gap_ms < 1:
         raise ValueError("the gap must be at least one millisecond")
-    place = F.struct("time", "event_id", "site", "ip")
+    visits = _visits(spark, base_dir)
+    place = F.struct("time", "event_id")  # visits of one site that are equal in these needn't be told apart
     by_site = (
-        _distinct_visits(spark, base_dir)
-        .groupBy("user_id", _stretch("time", gap_ms).alias("stretch"), "site")
+        _distinct_by_stretch(visits, gap_ms)
+        .groupBy("user_id", "stretch", "site")
         .agg(F.count(F.lit(1)).alias("visits"), F.min(place).alias("first"), F.max(place).alias("last"))
     )
-    stretches = by_site.groupBy("user_id", "stretch").agg(
-        F.min("first.time").alias("begins"), F.max("last.time").alias("ends")
+    stretches = visits.groupBy("user_id", _stretch("time", gap_ms).alias("stretch")).agg(
+        F.min("time").alias("begins"), F.max("time").alias("ends")
     )
     in_order = Window.partitionBy("user_id").orderBy("stretch")
     # A pause too long for a bigint is null, as is the one before the first visit.
@@ -74,8 +87,8 @@ def visit_sessions(spark: SparkSession, base_dir: str, gap_ms: int = SESSION_GAP
             F.max("last.time").alias("session_end"),
             F.sum("visits").alias("visits"),
             F.count(F.lit(1)).alias("sites"),
-            F.min("first").getField("site").alias("entry_site"),
-            F.max("last").getField("site").alias("exit_site"),
+            F.min(F.struct("first", "site")).getField("site").alias("entry_site"),
+            F.max(F.struct("last", "site")).getField("site").alias("exit_site"),
         )
         .select("user_id", "session_start", "session_end", "visits", "sites", "entry_site", "exit_site")
     )

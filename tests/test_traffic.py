@@ -68,6 +68,13 @@ def test_moves_and_peaks_reach_over_the_edges_of_stretches(spark, scratch):
     assert peaks == [("u", 6, 5, minute - 1, 3), ("v", 2, 1, -(2**63), 1)]
 
 
+def test_sessions_move_each_visit_once(spark, scratch, capsys):
+    """One shuffle for the visits, two for their stretches and two for the sessions."""
+    _write(topic_rows(spark, ["0|0|1,0,a,i,u"]), scratch, "visit_messages")
+    traffic.visit_sessions(spark, scratch).explain()
+    assert capsys.readouterr().out.count(" Exchange hashpartitioning") <= 5
+
+
 def test_retention_counts_stored_visits_and_days_before_zero(spark, scratch):
     day = traffic.DAY_MS
     _write(topic_rows(spark, [f"0|0|1,{day},a,i,u", f"1|1|1,{day},a,i,u", "2|2|1,-1,a,i,v", "3|3|1,0,a,i,v"]), scratch, "visit_messages")
