@@ -143,23 +143,28 @@ def user_visit_peaks(spark: SparkSession, base_dir: str, window_ms: int = HOUR_M
 
     Visits are first counted per user and millisecond.  A window reaches into the next
     stretch of its length at most, so each stretch is counted apart, with the counts of the next one beside it.
+    Running sums give what each window holds, so a crawler's full windows cost no more than others.
     """
     if window_ms < 1:
         raise ValueError("the window must be at least one millisecond")
-    visits = _distinct_visits(spark, base_dir).withColumn("stretch", _stretch("time", window_ms))
+    visits = _distinct_by_stretch(_visits(spark, base_dir), window_ms)
     instants = visits.groupBy("user_id", "stretch", "time").agg(F.count(F.lit(1)).alias("n"))
-    into = F.pmod("time", F.lit(window_ms))
     seen = instants.withColumn("ahead", F.explode(F.array(F.lit(0), F.lit(1)))).select(
         "user_id", "time", "n", "ahead", (F.col("stretch") - F.col("ahead")).alias("stretch"),
-        (into + F.col("ahead") * F.lit(window_ms)).alias("place"),
+        F.pmod("time", F.lit(window_ms)).alias("place"),
     )
-    ahead = Window.partitionBy("user_id", "stretch").orderBy("place").rangeBetween(0, window_ms - 1)
+    # As a window moves on, it loses visits of its own stretch and gains those at earlier places of the next one.
+    so_far = Window.partitionBy("user_id", "stretch").orderBy("place", "ahead").rowsBetween(Window.unboundedPreceding, -1)
+    moved = F.coalesce(F.sum(F.when(F.col("ahead") == 0, -F.col("n")).otherwise(F.col("n"))).over(so_far), F.lit(0))
     peaks = (
-        seen.withColumn("held", F.sum("n").over(ahead))
+        seen.withColumn("moved", moved)
         .where("ahead = 0")
-        .groupBy("user_id")
+        .groupBy("user_id", "stretch")
         # The complement puts the least time first, and can't overflow.
-        .agg(F.sum("n").alias("visits"), F.max(F.struct("held", F.bitwise_not("time").alias("late"))).alias("peak"))
+        .agg(F.sum("n").alias("visits"), F.max(F.struct("moved", F.bitwise_not("time").alias("late"))).alias("peak"))
+        .select("user_id", "visits", F.struct((F.col("visits") + F.col("peak.moved")).alias("held"), "peak.late").alias("peak"))
+        .groupBy("user_id")
+        .agg(F.sum("visits").alias("visits"), F.max("peak").alias("peak"))
         .select("user_id", "visits", F.col("peak.held").alias("peak_visits"), F.bitwise_not("peak.late").alias("peak_start"))
     )
     first = _stretch("peak_start", window_ms)

@@ -3,6 +3,7 @@
 All messages and stored rows here are made up for the tests.
 """
 
+import time
 from datetime import timedelta
 
 import pytest
@@ -68,6 +69,19 @@ def test_moves_and_peaks_reach_over_the_edges_of_stretches(spark, scratch):
     assert peaks == [("u", 6, 5, minute - 1, 3), ("v", 2, 1, -(2**63), 1)]
 
 
+def test_a_crawlers_full_hours_take_linear_time(spark, scratch):
+    """Ten visits in every 90 milliseconds, so that a window holds 400,000 of them."""
+    line = F.concat_ws(",", F.col("id"), F.expr("id div 10 * 90 + id % 10"), F.lit("a"), F.lit("i"), F.lit("u"))
+    rows = spark.range(450_000).select(
+        F.lit(0).alias("msg_partition"), F.col("id").alias("msg_offset"), F.lit(at(0)).alias("msg_ts"),
+        F.lit(None).cast("string").alias("msg_key"), line.alias("value"),
+    )
+    _write(rows, scratch, "visit_messages")
+    began = time.monotonic()
+    assert [tuple(r) for r in traffic.user_visit_peaks(spark, scratch).collect()] == [("u", 450_000, 400_000, 0, 1)]
+    assert time.monotonic() - began < 30
+
+
 def test_sessions_move_each_visit_once(spark, scratch, capsys):
     """One shuffle for the visits, two for their stretches and two for the sessions."""
     _write(topic_rows(spark, ["0|0|1,0,a,i,u"]), scratch, "visit_messages")
