@@ -7,7 +7,8 @@ a register with the probability Jaccard similarity of their shingles.  Every shi
 weighs the same here, however often a text repeats it, which makes that the Jaccard
 similarity of the shingle sets, the one that decides whether texts are linked.
 
-Texts that agree in a band of registers share a bucket.  A bucket compares all
+Texts that agree in a band of registers share a bucket.  Of pairs with similarity 0.8
+one in 4,800 shares none, with 0.85 one in a million; such a link isn't seen.  A bucket compares all
 its texts with one hub, the text that shares most buckets with others, by the exact
 Jaccard similarity of their shingle sets.  Pairs are left out only where the sets'
 parities prove that too many shingles differ.  Those that don't end up in the

@@ -260,6 +260,16 @@ def test_a_repeated_section_hides_no_link(spark):
     assert all(found[i + 1] == found[i] == i for i in range(0, 120, 2))
 
 
+def test_one_text_of_each_pair_stays_where_one_repeats_a_section(spark):
+    """Made-up pairs as above."""
+    rows = []
+    for i in range(30):
+        words = [f"v{random.Random(i * 1000 + k).getrandbits(40)}" for k in range(240)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words + [f"y{i}x{k}" for k in range(36)] * 20))]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in kept) == list(range(0, 60, 2))
+
+
 def test_a_text_unlike_the_hub_joins_through_another_of_its_class(spark, monkeypatch):
     """All share one bucket: 0 to 4 are like the hub, 5 is like 4 only."""
     words = [f"w{k}" for k in range(204)]
