@@ -192,7 +192,13 @@ def _may_link(bits: str, n_shingles: str, other_bits: str, other_n: str, similar
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are at least that similar."""
+    """The pairs (a, b) whose shingle sets are at least that similar.
+
+    Later rounds have few pairs left, so only the shingles of texts in a pair move to the comparison.
+    The hint keeps them from being sent to every task, as their size is underestimated.
+    """
+    pairs = stored(pairs, "pairs")
+    texts = _only(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))).hint("merge")
     common = F.size(F.array_intersect("a_shingles", "b_shingles"))
     return (
         pairs.join(texts.toDF("b", "b_shingles"), "b")
@@ -240,8 +246,8 @@ def _classed(docs: DataFrame, similarity: float = SIMILARITY, carried: tuple[str
     """The columns of ``near_duplicates`` and those named in ``carried``."""
     rows = docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", F.col("doc_id").cast("long").alias(NAMED), *carried)
     signed = stored(text_bands(rows, (NAMED, *carried)), "text-bands")  # from here on doc_id is a row's number
-    sets = signed.groupBy("shingle_set").agg(F.min_by(F.struct("doc_id", "buckets", "n_shingles", "bits"), "doc_id").alias("one"))
-    sets = stored(sets.select("shingle_set", "one.*"), "shingle-sets")
+    firsts = signed.groupBy("shingle_set").agg(F.min("doc_id").alias("doc_id"))
+    sets = stored(_only(signed.select("shingle_set", "doc_id", "buckets", "n_shingles", "bits"), firsts), "shingle-sets")
     in_bucket = sets.select(F.col("doc_id").alias("node"), F.explode("buckets").alias("bucket"))
     sizes = stored(in_bucket.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket-sizes")
     members = stored(in_bucket.join(sizes, "bucket"), "bucket-members")

@@ -16,7 +16,7 @@ from keyflow.llm import exact_dedup, flat, lattice_samples, line_rules, queries,
 from keyflow.llm.best_fit import fit_runs, pack
 from keyflow.llm.exact_dedup import combine, drop_exact_duplicates, exact_duplicates, fingerprint
 from keyflow.llm.line_rules import clean_documents, quality_rules
-from keyflow.llm.near_duplicates import drop_near_duplicates, near_duplicates, text_bands
+from keyflow.llm.near_duplicates import _alike, drop_near_duplicates, near_duplicates, text_bands
 from keyflow.llm.page_text import page_texts, text_blocks
 from keyflow.llm.size_shards import size_shards
 from keyflow.llm.subword_quality import drop_low_quality, quality_scores
@@ -286,6 +286,31 @@ def test_a_text_unlike_the_hub_joins_through_another_of_its_class(spark, monkeyp
     assert {r.class_id for r in near_duplicates(docs).collect()} == {0}
 
 
+def shuffled_rows(plan):
+    """How many rows the shuffles of a finished plan have written."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_rows(plan.plan())
+    written = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return written + sum(shuffled_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_only_shingles_of_compared_texts_move(spark):
+    rows = [(i, [i // 2 * 10 + k for k in range(9)] + [-i]) for i in range(1, 1001)]
+    texts = spark.createDataFrame(rows, "doc_id long, shingles array<int>")
+    pairs = spark.createDataFrame([(2, 3), (4, 6)], "a long, b long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with texts too many to send to every task
+    try:
+        alike = _alike(pairs, texts, 0.8)
+        assert [tuple(r) for r in alike.collect()] == [(2, 3)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert 0 < shuffled_rows(alike._jdf.queryExecution().executedPlan()) < 50
+
+
 def test_one_row_of_each_text_stays_where_ids_are_null_or_repeated(spark):
     a, b, c, d = (prose(60, i + 800) for i in range(4))
     rows = [(1, a), (1, a), (2, b), (None, b), (None, c), (None, c), (1, d), (None, prose(60, 810))]
