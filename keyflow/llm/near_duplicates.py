@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.flat import LOWER, SPACE, mix, prefix_sums, span_hashes, spans, sum_by_text, text_of, text_runs, window_hashes
@@ -173,18 +173,29 @@ def _unsettled(members: DataFrame, hubs: DataFrame, links: DataFrame | None) ->
     return stored(rest.join(several, "bucket", "left_semi"), "bucket-members")
 
 
-def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose doc_id, a row's number, is among the wanted ones.
-
-    These become one bit for each row, little enough to send to all tasks, so that no texts move.
-    """
+def _marks(wanted: DataFrame) -> DataFrame:
+    """One bit for each row's number, set where doc_id has it: little enough to send to all tasks."""
     number, place = F.bitmap_bucket_number("doc_id"), F.bitmap_bit_position("doc_id")
-    marks = wanted.groupBy(number.alias("_range")).agg(F.bitmap_construct_agg(place).alias("_marks"))
+    return wanted.groupBy(number.alias("_range")).agg(F.bitmap_construct_agg(place).alias("_marks"))
+
+
+def _marked(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """The rows whose doc_id, a row's number, is marked; they stay where they are."""
+    number = F.bitmap_bucket_number("doc_id")
     byte = F.expr("cast(conv(hex(substring(_marks, cast(bitmap_bit_position(doc_id) div 8 as int) + 1, 1)), 16, 10) as int)")
     bit = F.expr("cast(shiftleft(1, cast(bitmap_bit_position(doc_id) % 8 as int)) as int)")
     return rows.join(F.broadcast(marks), number == F.col("_range")).where(byte.bitwiseAND(bit) != 0).select(*rows.columns)
 
 
+def _shared_buckets(sets: DataFrame) -> DataFrame:
+    """node, bucket and the bucket's size, for buckets of two or more texts.
+
+    Nearly all buckets hold a single text, so each text's buckets move once, to be counted and picked in one go.
+    """
+    in_bucket = sets.select(F.col("doc_id").alias("node"), F.explode("buckets").alias("bucket"))
+    return in_bucket.withColumn("size", F.count("*").over(Window.partitionBy("bucket"))).where("size > 1")
+
+
 def _may_link(bits: str, n_shingles: str, other_bits: str, other_n: str, similarity: float) -> Column:
     """Whether two texts can still be alike enough, judged by their parities and numbers of shingles."""
     differ = sum(F.bit_count(F.col(bits)[i].bitwiseXOR(F.col(other_bits)[i])) for i in range(PARITIES // 64))
@@ -198,7 +209,7 @@ def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     The hint keeps them from being sent to every task, as their size is underestimated.
     """
     pairs = stored(pairs, "pairs")
-    texts = _only(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))).hint("merge")
+    texts = _marked(texts, _marks(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))).hint("merge")
     common = F.size(F.array_intersect("a_shingles", "b_shingles"))
     return (
         pairs.join(texts.toDF("b", "b_shingles"), "b")
@@ -247,15 +258,13 @@ def _classed(docs: DataFrame, similarity: float = SIMILARITY, carried: tuple[str
     rows = docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", F.col("doc_id").cast("long").alias(NAMED), *carried)
     signed = stored(text_bands(rows, (NAMED, *carried)), "text-bands")  # from here on doc_id is a row's number
     firsts = signed.groupBy("shingle_set").agg(F.min("doc_id").alias("doc_id"))
-    sets = stored(_only(signed.select("shingle_set", "doc_id", "buckets", "n_shingles", "bits"), firsts), "shingle-sets")
-    in_bucket = sets.select(F.col("doc_id").alias("node"), F.explode("buckets").alias("bucket"))
-    sizes = stored(in_bucket.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket-sizes")
-    members = stored(in_bucket.join(sizes, "bucket"), "bucket-members")
+    sets = _marked(signed, stored(_marks(firsts), "first-texts"))
+    members = stored(_shared_buckets(sets), "bucket-members")
+    candidates = _marked(signed, stored(_marks(members.select(F.col("node").alias("doc_id"))), "candidates"))
+    texts = stored(candidates.select("doc_id", "shingles"), "shingles")
     reach = members.groupBy("node").agg(F.sum("size").alias("reach"))
-    reach = reach.join(sets.select(F.col("doc_id").alias("node"), "n_shingles", "bits"), "node")
+    reach = reach.join(candidates.select(F.col("doc_id").alias("node"), "n_shingles", "bits"), "node")
     members = stored(members.drop("size").join(reach, "node"), "bucket-members")
-    candidates = members.select(F.col("node").alias("doc_id")).distinct()
-    texts = stored(_only(signed.select("doc_id", "shingles"), candidates), "shingles")
 
     together = members
     members = members.withColumn("class", F.col("node"))

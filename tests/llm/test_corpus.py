@@ -16,10 +16,11 @@ from keyflow.llm import exact_dedup, flat, lattice_samples, line_rules, queries,
 from keyflow.llm.best_fit import fit_runs, pack
 from keyflow.llm.exact_dedup import combine, drop_exact_duplicates, exact_duplicates, fingerprint
 from keyflow.llm.line_rules import clean_documents, quality_rules
-from keyflow.llm.near_duplicates import _alike, drop_near_duplicates, near_duplicates, text_bands
+from keyflow.llm.near_duplicates import BANDS, _alike, drop_near_duplicates, near_duplicates, text_bands
 from keyflow.llm.page_text import page_texts, text_blocks
 from keyflow.llm.size_shards import size_shards
 from keyflow.llm.subword_quality import drop_low_quality, quality_scores
+from keyflow.llm.tables import stored
 from keyflow.llm.token_lengths import length_histogram
 from keyflow.llm.toxicity import toxicity_scores
 
@@ -311,6 +312,28 @@ def test_only_shingles_of_compared_texts_move(spark):
     assert 0 < shuffled_rows(alike._jdf.queryExecution().executedPlan()) < 50
 
 
+def test_buckets_move_once_to_be_compared(spark, monkeypatch):
+    """All but two texts are alone in their buckets, which are too many to send to every task."""
+    moved = []
+
+    def counted(df, purpose):
+        if purpose.startswith("bucket"):
+            df.collect()
+            moved.append(shuffled_rows(df._jdf.queryExecution().executedPlan()))
+        return stored(df, purpose)
+
+    monkeypatch.setattr("keyflow.llm.near_duplicates.stored", counted)
+    texts = [prose(60, i + 900) for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0] + " more"])), "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect()} == {i: i % 200 for i in range(201)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert 201 * BANDS <= sum(moved) < 1.5 * 201 * BANDS
+
+
 def test_one_row_of_each_text_stays_where_ids_are_null_or_repeated(spark):
     a, b, c, d = (prose(60, i + 800) for i in range(4))
     rows = [(1, a), (1, a), (2, b), (None, b), (None, c), (None, c), (1, d), (None, prose(60, 810))]
