rekey_visit_topic: read and decode the topic once

Symptom: The job read the whole visit topic twice and parsed its messages three times for one output.
Evidence: Writing the quarantine, sampling the new order and moving the messages into it each worked out the decoded messages anew; over 2,537,396 messages that made 7,569,253 rows read, the written topic's included, and 702 MB shuffled.
Fix: The distinct, decoded messages are checkpointed once, with only the columns that are needed later, and all three steps read that copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1183 -> 828 s, shuffle 7.26 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 2.83 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5281 -> 3233 s, shuffle 43.64 -> 32.63 GB, spill 0.44 -> 0.44 GB, read 22.94 -> 17.01 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1090 -> 949 s, shuffle 7.23 -> 5.41 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.82 GB, longest task 15 -> 27 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -70,10 +70,13 @@ def rekey_visit_topic(
 
     The new topic is written under ``run_dir/topic`` with the topic's columns and each
     message's old position; a topic stream can read it.  Messages that don't decode go to
-    ``run_dir/quarantine``.
+    ``run_dir/quarantine``.  The decoded messages are checkpointed once, as the quarantine, the sampling
+    of the new order and the move into it all read them.
     """
     run = run_dir or files.new_run_dir(spark, "visit-rekey")
     decoded = dec.decode_visits(distinct_messages(c.messages(spark, base_dir, c.VISIT_TOPIC)), keep=("value",))
+    files.work_root(spark)
+    decoded = decoded.select(*dec.POSITION, "value", "user_id", dec.REASON).checkpoint()
     old = {"msg_partition": "source_partition", "msg_offset": "source_offset", "user_id": "msg_key"}
     accepted = Quarantine(f"{run}/quarantine").handle(decoded).withColumnsRenamed(old)
     columns = ["source_partition", "source_offset", *TOPIC_SCHEMA.names]

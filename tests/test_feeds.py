@@ -11,7 +11,7 @@ from keyflow.plans.items import run_items_job
 from keyflow.plans.racks import run_racks_job
 from keyflow.plans.visits import run_visits_job
 from keyflow.sources.tables import SnapshotTable, empty_table
-from keyflow.sources.topic import MESSAGE_ID, first_deliveries, publish, read_topic, read_topic_stream
+from keyflow.sources.topic import MESSAGE_ID, first_deliveries, publish, read_topic, read_topic_stream, routed
 from keyflow.spec import ITEMS, RACKS, VISITS
 from keyflow.streaming.ingest import Quarantine, Sink, feed_writer, run_until_caught_up, start_ingest
 from tests.conftest import at, data_dir, topic_rows
@@ -172,3 +172,23 @@ def test_rekeyed_topic_gives_the_same_table(spark, scratch):
     os.symlink(f"{scratch}/topic", f"{scratch}/base/visit_messages.parquet")
     again, before = (visits.rebuild_visits_from_topic(spark, b) for b in (f"{scratch}/base", base))
     assert again.exceptAll(before).count() == 0 and before.exceptAll(again).count() == 0
+
+
+def test_rekeying_decodes_the_topic_once(spark, scratch, monkeypatch):
+    """Made-up messages: one sent again, one sent anew with the same text, and three that don't decode."""
+    lines = ["0|5|1,5,a,i,u", "1|3|2,6,b,i,u", "2|9|1,5,a,i,u", "3|1|1,5,a,i,", "4|1|x,5,a,i,u"]
+    messages = topic_rows(spark, [*lines, lines[0], lines[4]])
+    unsent = spark.createDataFrame([(1, 0, at(0), "k", None)], messages.schema)
+    messages.unionByName(unsent).write.parquet(f"{scratch}/visit_messages.parquet")
+    plans = []
+
+    def planned(rows, *arguments):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return routed(rows, *arguments)
+
+    monkeypatch.setattr(feeds, "routed", planned)
+    topic = feeds.rekey_visit_topic(spark, scratch, 4, f"{scratch}/run")
+    assert "Scan ExistingRDD" in plans[0] and "Scan parquet" not in plans[0]
+    assert [(r.source_offset, r.msg_offset, r.msg_key) for r in topic.orderBy("msg_offset").collect()] == [(1, 0, "u"), (0, 1, "u"), (2, 2, "u")]
+    refused = spark.read.parquet(f"{scratch}/run/quarantine").orderBy("msg_partition", "msg_offset").collect()
+    assert [(r.msg_partition, r.msg_offset, r.reason) for r in refused] == [(0, 3, "fewer than 5 fields"), (0, 4, "bad event_id"), (1, 0, "null value")]
