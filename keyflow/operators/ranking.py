site_transitions: put each visit in its place with one shuffle

Symptom: The job shuffled six times as many bytes as the topic has, 597 MB over 2,537,396 messages.
Evidence: The topic was read twice, and each time all visits were shuffled to drop copies and again to put them in order per user and minute. Most minutes hold a single visit, so the step that joins the minutes moved nearly all visits too.
Fix: Visits go straight to their user's stretch of eight session gaps, where sorting them once both drops copies and gives their order. Visits of a stretch's last gap are repeated in the next one, so stretches needn't be joined. neighbours takes such rows through a new option; its other callers plan as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 808 -> 430 s, shuffle 6.08 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 0.67 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 436 -> 271 MB; at 6 GB of input CPU 3495 -> 1619 s, shuffle 37.50 -> 9.48 GB, spill 0.00 -> 0.00 GB, read 8.01 -> 4.00 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 470 -> 338 MB; with hot keys, at 1 GB of input CPU 778 -> 477 s, shuffle 6.08 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 0.67 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 436 -> 271 MB.

@@ -72,18 +72,28 @@ def number_within_groups(
     )
 
 
-def neighbours(df: DataFrame, group: list[str], stretch: Column, order: list[str], values: list[str]) -> DataFrame:
+def neighbours(
+    df: DataFrame, group: list[str], stretch: Column, order: list[str], values: list[str], repeated: str | None = None
+) -> DataFrame:
     """Each pair of rows that follow one another in their group: ``group``, ``before`` and ``after``.
 
     The structs ``before`` and ``after`` hold the columns ``order`` and ``values``.  ``stretch``
     cuts the order into stretches, a null one first.  Rows are put in order within a stretch, and of each
     stretch only the first and the last row meet those of the others, so a large group is spread over its stretches.
+
+    If only rows close to one another matter, ``df`` may hold the last rows of a stretch again in the next one, with
+    the column ``repeated`` true.  They are then all that a stretch knows of earlier ones, and its ends needn't be moved.
     """
-    rows = df.select(*group, stretch.alias("_stretch"), F.struct(*order, *values).alias("after"))
-    within = Window.partitionBy(*group, "_stretch").orderBy("after")
-    ends = rows.groupBy(*group, "_stretch").agg(F.min("after").alias("after"), F.max("after").alias("_last"))
-    across = Window.partitionBy(*group).orderBy("_stretch")
-    pairs = rows.withColumn("before", F.lag("after").over(within)).unionByName(
-        ends.withColumn("before", F.lag("_last").over(across)).drop("_last")
-    )
+    row = F.struct(*order, *values)
+    if repeated:
+        within = Window.partitionBy(*group, stretch).orderBy(*order, *values)
+        pairs = df.select(*group, F.lag(row).over(within).alias("before"), row.alias("after"), repeated).where(~F.col(repeated))
+    else:
+        rows = df.select(*group, stretch.alias("_stretch"), row.alias("after"))
+        within = Window.partitionBy(*group, "_stretch").orderBy("after")
+        ends = rows.groupBy(*group, "_stretch").agg(F.min("after").alias("after"), F.max("after").alias("_last"))
+        across = Window.partitionBy(*group).orderBy("_stretch")
+        pairs = rows.withColumn("before", F.lag("after").over(within)).unionByName(
+            ends.withColumn("before", F.lag("_last").over(across)).drop("_last")
+        )
     return pairs.where("before is not null").select(*group, "before", "after")

@@ -20,10 +20,13 @@ from keyflow.sources.topic import read_topic_stream
 from keyflow.spec import VISITS
 from keyflow.streaming.ingest import Quarantine, batch_path, query_id, run_until_caught_up
 
-SESSION_GAP_MS = 30 * 60 * 1000
 MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
+SESSION_GAP_MS = 30 * MINUTE_MS
+#: Longer stretches repeat fewer visits, shorter ones spread a crawler's visits over more tasks.
+GAPS_IN_STRETCH = 8
+VISIT_ORDER = ["time", "event_id", "site", "ip"]
 
 
 def _remainder_below_zero(time: str, width: int) -> Column:
@@ -39,8 +42,20 @@ def _visits(spark: SparkSession, base_dir: str) -> DataFrame:
     return dec.accepted(dec.decode_visits(c.messages(spark, base_dir, c.VISIT_TOPIC))).select(*VISITS.columns)
 
 
-def _distinct_visits(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _visits(spark, base_dir).distinct()
+def _distinct_visits(spark: SparkSession, base_dir: str, gap_ms: int) -> DataFrame:
+    """Distinct visits with their ``stretch`` of several gaps; those of its last ``gap_ms`` are ``repeated`` in the next one.
+
+    Those of one user and stretch are in one task, with all earlier visits that are within the gap of one of them.
+    """
+    width = min(GAPS_IN_STRETCH * max(gap_ms, 1), 2**63 - 1)  # a bigint holds no longer stretch
+    near_end = F.pmod("time", F.lit(width)) >= width - gap_ms
+    places = F.when(near_end, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    placed = _visits(spark, base_dir).withColumn("repeated", F.explode(places))
+    placed = placed.withColumn("stretch", _stretch("time", width) + F.col("repeated").cast("int"))
+    # Later steps need the visits in order anyway, and sorting takes less memory than a hash table of them all.
+    copies = Window.partitionBy("user_id", "stretch", *VISIT_ORDER).orderBy("repeated")
+    numbered = placed.repartition("user_id", "stretch").withColumn("copy", F.row_number().over(copies))
+    return numbered.where("copy = 1").drop("copy")
 
 
 def _distinct_by_stretch(visits: DataFrame, width: int) -> DataFrame:
@@ -112,10 +127,10 @@ def site_transitions(spark: SparkSession, base_dir: str, gap_ms: int = SESSION_G
     """How often, by how many users and with what share visitors move from one site to the next within a session.
 
     Two visits in a row to one site are a move too.  Visits are put in order per user and
-    minute, so a crawler's visits don't meet in one task.
+    stretch of several gaps, so a crawler's visits don't meet in one task.
     """
-    order = ["time", "event_id", "site", "ip"]
-    steps = neighbours(_distinct_visits(spark, base_dir), ["user_id"], _stretch("time", MINUTE_MS), order, [])
+    visits = _distinct_visits(spark, base_dir, gap_ms)
+    steps = neighbours(visits, ["user_id"], F.col("stretch"), VISIT_ORDER, [], "repeated")
     return (
         # A pause too long for a bigint is null, and no move.
         steps.where(F.try_subtract("after.time", "before.time") <= gap_ms)

@@ -69,6 +69,24 @@ def test_moves_and_peaks_reach_over_the_edges_of_stretches(spark, scratch):
     assert peaks == [("u", 6, 5, minute - 1, 3), ("v", 2, 1, -(2**63), 1)]
 
 
+def test_moves_put_each_visit_in_one_place_and_reach_the_next_stretch(spark, scratch, capsys):
+    """Visits on both sides of where stretches meet, some sent again; one shuffle moves them, three the counts."""
+    edge = traffic.GAPS_IN_STRETCH * GAP
+    times = [-edge - 1, -edge, -2, -1, -1 + GAP, 2 * GAP, edge - 1, edge, edge + GAP, 2 * edge - 1, 2 * edge + GAP]
+    lines = [f"{i}|0|{i},{t},s{i},i,u" for i, t in enumerate(times)]
+    _write(topic_rows(spark, [*lines, *lines[2:8], "20|0|3,-1,,i,u", f"21|0|1,{-2**63},x,i,v", f"22|0|1,{2**63 - 1},y,i,v"]), scratch, "visit_messages")
+    moves = traffic.site_transitions(spark, scratch)
+    assert sorted((r["from_site"], r["to_site"], r["moves"], r["users"]) for r in moves.collect()) == [
+        ("", "s3", 1, 1), ("s0", "s1", 1, 1), ("s2", "", 1, 1), ("s3", "s4", 1, 1), ("s6", "s7", 1, 1), ("s7", "s8", 1, 1)
+    ]
+    assert traffic.site_transitions(spark, scratch, gap_ms=2**62).agg(F.sum("moves")).first()[0] == len(times)
+    assert traffic.site_transitions(spark, scratch, gap_ms=0).count() == 1
+    capsys.readouterr()
+    traffic.site_transitions(spark, scratch).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") <= 4 and plan.count("FileScan") == 1
+
+
 def test_a_crawlers_full_hours_take_linear_time(spark, scratch):
     """Ten visits in every 90 milliseconds, so that a window holds 400,000 of them."""
     line = F.concat_ws(",", F.col("id"), F.expr("id div 10 * 90 + id % 10"), F.lit("a"), F.lit("i"), F.lit("u"))
