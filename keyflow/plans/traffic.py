visit_sessions: move only sessions that may reach over a stretch

Symptom: The job shuffled nearly six times as many bytes as the topic has, 557 MB over 2,537,396 messages, and read the topic twice.
Evidence: Visits were reduced to half hours and sites, but most half hours hold a single visit. So nearly as many rows as there are visits were moved four more times: to find the sessions' starts, to join them back, and to group by site and by session.
Fix: Visits are put in order per user and stretch of eight gaps, with the visits of the last gap before it at hand. Sessions inside a stretch are complete there. Only those that may reach over its ends are moved again, as one row per stretch and site.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1041 -> 810 s, shuffle 5.86 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 0.67 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 638 -> 470 MB; at 6 GB of input CPU 4460 -> 3314 s, shuffle 35.33 -> 9.79 GB, spill 0.00 -> 0.00 GB, read 8.01 -> 4.00 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 705 -> 470 MB; with hot keys, at 1 GB of input CPU 977 -> 791 s, shuffle 5.86 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 0.67 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 638 -> 470 MB.

@@ -43,14 +43,28 @@ def _visits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _distinct_visits(spark: SparkSession, base_dir: str, gap_ms: int) -> DataFrame:
-    """Distinct visits with their ``stretch`` of several gaps; those of its last ``gap_ms`` are ``repeated`` in the next one.
+    return _distinct_by_stretch(_visits(spark, base_dir), _session_stretch(gap_ms), gap_ms)
 
-    Those of one user and stretch are in one task, with all earlier visits that are within the gap of one of them.
+
+def _session_stretch(gap_ms: int) -> int:
+    return min(GAPS_IN_STRETCH * max(gap_ms, 1), 2**63 - 1)  # a bigint holds no longer stretch
+
+
+def _near_end(time: str, width: int, gap_ms: int) -> Column:
+    """Whether ``time`` lies in the last ``gap_ms`` of its stretch, so that a visit of the next one may follow within the gap."""
+    return F.pmod(time, F.lit(width)) >= width - gap_ms
+
+
+def _distinct_by_stretch(visits: DataFrame, width: int, gap_ms: int | None = None) -> DataFrame:
+    """Distinct visits with their ``stretch`` of ``width`` milliseconds.
+
+    Those of one user and stretch are in one task, so grouping them further moves nothing.  With ``gap_ms``, visits
+    of a stretch's last ``gap_ms`` are ``repeated`` in the next one, so that its own can be told to follow on them or not.
     """
-    width = min(GAPS_IN_STRETCH * max(gap_ms, 1), 2**63 - 1)  # a bigint holds no longer stretch
-    near_end = F.pmod("time", F.lit(width)) >= width - gap_ms
-    places = F.when(near_end, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
-    placed = _visits(spark, base_dir).withColumn("repeated", F.explode(places))
+    if gap_ms is None:
+        return visits.withColumn("stretch", _stretch("time", width)).repartition("user_id", "stretch").distinct()
+    places = F.when(_near_end("time", width, gap_ms), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    placed = visits.withColumn("repeated", F.explode(places))
     placed = placed.withColumn("stretch", _stretch("time", width) + F.col("repeated").cast("int"))
     # Later steps need the visits in order anyway, and sorting takes less memory than a hash table of them all.
     copies = Window.partitionBy("user_id", "stretch", *VISIT_ORDER).orderBy("repeated")
@@ -58,55 +72,60 @@ def _distinct_visits(spark: SparkSession, base_dir: str, gap_ms: int) -> DataFra
     return numbered.where("copy = 1").drop("copy")
 
 
-def _distinct_by_stretch(visits: DataFrame, width: int) -> DataFrame:
-    """Distinct visits with their ``stretch`` of ``width`` milliseconds.
+def _visits_by_site(visits: DataFrame, session: list[str]) -> DataFrame:
+    place = F.struct("time", "event_id")  # visits of one site that are equal in these needn't be told apart
+    return visits.groupBy(*session, "site").agg(
+        F.count(F.lit(1)).alias("visits"), F.min(place).alias("first"), F.max(place).alias("last")
+    )
 
-    Those of one user and stretch are in one task, so grouping them further moves nothing.
-    """
-    return visits.withColumn("stretch", _stretch("time", width)).repartition("user_id", "stretch").distinct()
+
+def _sessions(sites: DataFrame, session: list[str]) -> DataFrame:
+    """One row per ``session`` from one row for each of its sites."""
+    return sites.groupBy(*session).agg(
+        F.max("last.time").alias("session_end"),
+        F.sum("visits").alias("visits"),
+        F.count(F.lit(1)).alias("sites"),
+        F.min(F.struct("first", "site")).getField("site").alias("entry_site"),
+        F.max(F.struct("last", "site")).getField("site").alias("exit_site"),
+    ).select("user_id", "session_start", "session_end", "visits", "sites", "entry_site", "exit_site")
 
 
 def visit_sessions(spark: SparkSession, base_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Each user's visits grouped into sessions that end after more than ``gap_ms`` without a visit.
 
-    Visits of one user in the same stretch of ``gap_ms`` always share a session,
-    so they are reduced to one row per stretch first.  A user then has at most
-    one row per stretch of time, however many visits a crawler makes, and only
-    these rows are put in order.
+    Visits are put in order per user and stretch of several gaps, so a crawler's visits don't meet in one task.  Most
+    sessions lie within a stretch and are complete there.  Those that may reach over its ends are
+    reduced to one row per stretch and site, and only these rows are moved again, to their user's other ones.
     """
     if gap_ms < 1:
         raise ValueError("the gap must be at least one millisecond")
-    visits = _visits(spark, base_dir)
-    place = F.struct("time", "event_id")  # visits of one site that are equal in these needn't be told apart
-    by_site = (
-        _distinct_by_stretch(visits, gap_ms)
-        .groupBy("user_id", "stretch", "site")
-        .agg(F.count(F.lit(1)).alias("visits"), F.min(place).alias("first"), F.max(place).alias("last"))
-    )
-    stretches = visits.groupBy("user_id", _stretch("time", gap_ms).alias("stretch")).agg(
-        F.min("time").alias("begins"), F.max("time").alias("ends")
-    )
-    in_order = Window.partitionBy("user_id").orderBy("stretch")
+    width = _session_stretch(gap_ms)
+    visits = _distinct_by_stretch(_visits(spark, base_dir), width, gap_ms)
+    in_order = Window.partitionBy("user_id", "stretch").orderBy(*VISIT_ORDER)
     # A pause too long for a bigint is null, as is the one before the first visit.
-    pause = F.try_subtract(F.col("begins"), F.lag("ends").over(in_order))
-    opened = F.when(F.coalesce(pause > gap_ms, F.lit(True)), F.col("begins"))
-    sessions = stretches.withColumn("opened", opened).select(
-        "user_id", "stretch", F.last("opened", ignorenulls=True).over(in_order).alias("session_start")
+    pause = F.try_subtract(F.col("time"), F.lag("time").over(in_order))
+    opens = ~F.col("repeated") & F.coalesce(pause > gap_ms, F.lit(True))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_all = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    visits = visits.withColumn("opened", F.when(opens, F.col("time"))).select(
+        "user_id", "stretch", "time", "event_id", "site", "repeated",
+        F.last("opened", ignorenulls=True).over(so_far).alias("session_start"),  # null if an earlier stretch has it
+        F.max("opened").over(in_all).alias("last_start"),
+        F.max("time").over(in_all).alias("last_time"),
     )
-    return (
-        by_site.join(sessions, ["user_id", "stretch"])
+    may_go_on = (F.col("session_start") == F.col("last_start")) & _near_end("last_time", width, gap_ms)
+    reaches_over = F.col("session_start").isNull() | may_go_on
+    visits = visits.where("not repeated")
+    in_stretch = ["user_id", "stretch", "session_start"]
+    within = _sessions(_visits_by_site(visits.where(~reaches_over), in_stretch), in_stretch)
+    by_stretch = Window.partitionBy("user_id").orderBy("stretch", "session_start")
+    joined = (
+        _visits_by_site(visits.where(reaches_over), in_stretch)
+        .withColumn("session_start", F.last("session_start", ignorenulls=True).over(by_stretch))
         .groupBy("user_id", "session_start", "site")
         .agg(F.sum("visits").alias("visits"), F.min("first").alias("first"), F.max("last").alias("last"))
-        .groupBy("user_id", "session_start")
-        .agg(
-            F.max("last.time").alias("session_end"),
-            F.sum("visits").alias("visits"),
-            F.count(F.lit(1)).alias("sites"),
-            F.min(F.struct("first", "site")).getField("site").alias("entry_site"),
-            F.max(F.struct("last", "site")).getField("site").alias("exit_site"),
-        )
-        .select("user_id", "session_start", "session_end", "visits", "sites", "entry_site", "exit_site")
     )
+    return within.unionByName(_sessions(joined, ["user_id", "session_start"]))
 
 
 _DISTINCT_VISITS_SQL = f"(SELECT DISTINCT event_id, time, site, ip, user_id FROM {c.ACCEPTED_VISITS_SQL})"

@@ -3,8 +3,10 @@
 All messages and stored rows here are made up for the tests.
 """
 
+import random
 import time
 from datetime import timedelta
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +71,31 @@ def test_moves_and_peaks_reach_over_the_edges_of_stretches(spark, scratch):
     assert peaks == [("u", 6, 5, minute - 1, 3), ("v", 2, 1, -(2**63), 1)]
 
 
+def test_sessions_reach_over_stretches_and_move_only_what_does(spark, scratch):
+    """Random visits around where stretches meet, some sent again, and a user who never pauses; compared with a plain count."""
+    draw, edge = random.Random(5), traffic.GAPS_IN_STRETCH * GAP
+    visits = [(n % 2, n * (GAP - 1) - 2 * edge, f"s{n % 3}", "i", "always") for n in range(50)]
+    for user in range(40):
+        for _ in range(draw.randrange(1, 12)):
+            time = draw.choice([-1, 0, 1, 2]) * edge + draw.choice([-GAP, -1, 0, 1, GAP, draw.randrange(-edge, edge)])
+            visits.append((draw.randrange(2), time, draw.choice(["", "a", "b"]), draw.choice("ij"), f"u{user}"))
+    lines = [f"{n}|0|" + ",".join(map(str, v)) for n, v in enumerate([*visits, *visits[::3]])]
+    _write(topic_rows(spark, lines).repartition(3), scratch, "visit_messages")
+    expected = []
+    for user, group in groupby(sorted(set(visits), key=lambda v: (v[4], v[1], v[0], v[2], v[3])), key=lambda v: v[4]):
+        sessions = []
+        for _, at_ms, site, _, _ in group:
+            if not sessions or at_ms - sessions[-1][-1][0] > GAP:
+                sessions.append([])
+            sessions[-1].append((at_ms, site))
+        expected += [(user, x[0][0], x[-1][0], len(x), len({site for _, site in x}), x[0][1], x[-1][1]) for x in sessions]
+    got = traffic.visit_sessions(spark, scratch)
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+    plan = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # The visits, moved once for both kinds of sessions, and the rows of sessions that reach over.
+    assert plan.count("- Exchange hashpartitioning") == 2 and plan.count("ReusedExchange") == 1
+
+
 def test_moves_put_each_visit_in_one_place_and_reach_the_next_stretch(spark, scratch, capsys):
     """Visits on both sides of where stretches meet, some sent again; one shuffle moves them, three the counts."""
     edge = traffic.GAPS_IN_STRETCH * GAP
@@ -101,10 +128,10 @@ def test_a_crawlers_full_hours_take_linear_time(spark, scratch):
 
 
 def test_sessions_move_each_visit_once(spark, scratch, capsys):
-    """One shuffle for the visits, two for their stretches and two for the sessions."""
+    """One shuffle for the visits, shown for both kinds of sessions, and one for the sessions that reach over."""
     _write(topic_rows(spark, ["0|0|1,0,a,i,u"]), scratch, "visit_messages")
     traffic.visit_sessions(spark, scratch).explain()
-    assert capsys.readouterr().out.count(" Exchange hashpartitioning") <= 5
+    assert capsys.readouterr().out.count(" Exchange hashpartitioning") <= 3
 
 
 def test_retention_counts_stored_visits_and_days_before_zero(spark, scratch):
